@@ -104,7 +104,7 @@ def parse_day_first_date(text: Column | str, months: Sequence[str] = DUTCH_MONTH
 def _checked_date(year: Column, month: Column, day: Column) -> Column:
     """The date with these parts, or NULL when they name no real day."""
     iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    parsed = F.try_to_date(iso, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(iso, "yyyy-MM-dd")
     return F.when(
         (F.year(parsed) == year) & (F.month(parsed) == month) & (F.dayofmonth(parsed) == day), parsed
     )
@@ -127,5 +127,5 @@ def recode(text: Column | str, codes: Mapping[str, int], default: int = 0) -> Co
 def iso_date(text: Column | str) -> Column:
     """Read a strict ISO ``yyyy-mm-dd`` date that exists; anything else is NULL."""
     c = _col(text)
-    parsed = F.try_to_date(c, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(c, "yyyy-MM-dd")
     return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$") & (F.date_format(parsed, "yyyy-MM-dd") == c), parsed)
