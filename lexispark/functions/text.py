@@ -85,20 +85,20 @@ def parse_day_first_date(text: Column | str, months: Sequence[str] = DUTCH_MONTH
     """Parse ``d-m-yyyy``, ``dd/mm/yyyy`` or ``d mon yyyy`` (mon an abbreviation).
 
     Anything else, an impossible date, a two-digit year, empty text or NULL
-    gives NULL.  Only four-digit years are read.
+    gives NULL.  Only four-digit years are read.  One pattern captures day,
+    numeric month or month name, and year, and the month name is looked up
+    by its position in ``months``, so the expression stays small enough for
+    whole-stage code generation.
     """
     c = F.trim(_col(text))
-    numeric = F.regexp_extract(c, r"^(\d{1,2})[-/](\d{1,2})[-/](\d{4})$", 0) != ""
-    named = F.regexp_extract(c, r"^(\d{1,2}) ([a-z]{3}) (\d{4})$", 0) != ""
-    day = F.when(numeric, F.regexp_extract(c, r"^(\d{1,2})[-/]", 1)).when(
-        named, F.regexp_extract(c, r"^(\d{1,2}) ", 1)
-    )
-    month_num = F.lit(None).cast("int")
-    for i, m in reversed(list(enumerate(months, start=1))):
-        month_num = F.when(F.regexp_extract(c, r"^\d{1,2} ([a-z]{3}) \d{4}$", 1) == m, F.lit(i)).otherwise(month_num)
-    month = F.when(numeric, F.regexp_extract(c, r"^\d{1,2}[-/](\d{1,2})[-/]", 1).cast("int")).when(named, month_num)
-    year = F.when(numeric | named, F.regexp_extract(c, r"(\d{4})$", 1).cast("int"))
-    return _checked_date(year, month, day.cast("int"))
+    pattern = r"^(\d{1,2})(?:[-/](\d{1,2})[-/]| ([a-z]{3}) )(\d{4})$"
+    day = F.regexp_extract(c, pattern, 1)
+    month_num = F.regexp_extract(c, pattern, 2)
+    month_name = F.regexp_extract(c, pattern, 3)
+    year = F.regexp_extract(c, pattern, 4)
+    by_name = F.nullif(F.array_position(F.array(*[F.lit(m) for m in months]), month_name), F.lit(0))
+    month = F.when(month_num != "", month_num.cast("int")).when(month_name != "", by_name.cast("int"))
+    return F.when(year != "", _checked_date(year.cast("int"), month, day.cast("int")))
 
 
 def _checked_date(year: Column, month: Column, day: Column) -> Column:

@@ -1,5 +1,5 @@
 -- The 5 most repeated cleaned texts within valid and invalid rows, ties kept.
-WITH c AS (SELECT regexp_replace(regexp_replace(lower(substring(review_text, 3, greatest(length(review_text) - 3, 0))), '\\\\n|[.,;]', ' ', 'g'), '[\p{P}\p{S}]+', '', 'g') AS cleaned FROM resto_reviews),
+WITH c AS (SELECT regexp_replace(regexp_replace(lower(substring(review_text, 3, greatest(length(review_text) - 3, 0))), '\\n|[.,;]', ' ', 'g'), '[\p{P}\p{S}]+', '', 'g') AS cleaned FROM resto_reviews),
 v AS (SELECT cleaned, (CASE WHEN contains(cleaned, 'recensie is momenteel in behandeling') THEN 0
             WHEN length(cleaned) < 2 THEN 0
             WHEN length(cleaned) = 2 AND NOT contains(cleaned, 'ok') THEN 0
