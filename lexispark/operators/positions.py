@@ -90,3 +90,35 @@ def sections(df: DataFrame, size: int, position: str = "linenumber", out: str =
     if drop_first:
         out_df = out_df.filter(F.col(out) > 0)
     return out_df
+
+
+def global_index(df: DataFrame, order_by: str, out: str = "index", partitions: int | None = None) -> DataFrame:
+    """Add the 0-based position of each row in the whole table, by ``order_by`` (unique values).
+
+    A window without a partition key would pull every row into one task.
+    Instead the rows are range-partitioned on the key, sorted inside each
+    partition and checkpointed to the shared folder, so their placement is
+    fixed; each row's place inside its partition comes from
+    ``monotonically_increasing_id`` and the partition's offset from a table of
+    per-partition counts (one row per partition).  Every step is distributed.
+    """
+    from lexispark.session import shared_dir
+
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(max(1, n), F.col(order_by)).sortWithinPartitions(order_by).checkpoint()
+    tagged = placed.select(
+        "*",
+        F.spark_partition_id().alias("__part"),
+        F.monotonically_increasing_id().alias("__mid"),
+    )
+    local = F.col("__mid") - F.shiftleft(F.col("__part").cast("long"), 33)
+    sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    return (
+        tagged.join(F.broadcast(offsets), "__part")
+        .withColumn(out, (F.col("__offset") + local).cast("long"))
+        .drop("__part", "__mid", "__offset")
+    )
