@@ -69,6 +69,8 @@ def read_call_export(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

@@ -17,6 +17,7 @@ from lexispark.operators.cleaning import latest_per_key, prepared_reviews, repea
 from lexispark.operators.stopwords import remove_stop_words
 from lexispark.operators.tokens import words
 from lexispark.session import new_output_dir
+from lexispark.sources.snapshots import merge_latest, read_current
 from lexispark.sources.tables import read_table, spread, stop_words
 
 REVIEW_COLUMNS = [
@@ -117,3 +118,38 @@ def review_length_quantiles(
     return per_year.select("year", F.inline(pairs), "reviews").select(
         F.col("year").cast("int").alias("year"), F.col("p").cast("double").alias("p"), F.col("value").cast("int").alias("value"), "reviews"
     )
+
+
+def apply_scrape_batches(
+    spark: SparkSession, raw: DataFrame, table_dir: str, days_per_merge: int = 90
+) -> DataFrame:
+    """Merge scrape batches (one per calendar day of ``scraped_at``) into the review table in day order.
+
+    Runs of ``days_per_merge`` consecutive batches are applied as one atomic
+    merge each; since the newest scrape of a review wins whatever the order,
+    this gives the same table as one merge per day with far fewer rewrites.
+    The list of batch days is bounded by the calendar.
+    """
+    day = F.to_date("scraped_at")
+    days = [r[0] for r in raw.select(day.alias("d")).distinct().orderBy("d").collect()]
+    stored = read_current(spark, table_dir)
+    for i in range(0, len(days), max(1, days_per_merge)):
+        chunk = days[i : i + days_per_merge]
+        batch = raw.filter(day.isin(chunk))
+        stored = merge_latest(spark, table_dir, batch, ["review_id"], "scraped_at")
+    return stored
+
+
+def review_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None, days_per_merge: int = 90) -> DataFrame:
+    """The current review table after merging every scrape batch, newest scrape per review winning.
+
+    The last run of batches is applied a second time, as a rerun after a
+    failure would, and must leave the table unchanged.
+    """
+    table_dir = table_dir or new_output_dir(spark, "review_upsert")
+    raw = read_table(spark, data_dir, "resto_reviews", REVIEW_COLUMNS)
+    apply_scrape_batches(spark, raw, table_dir, days_per_merge)
+    last_day = raw.select(F.max(F.to_date("scraped_at"))).scalar()
+    replay = raw.filter(F.to_date("scraped_at") > F.date_sub(last_day, days_per_merge))
+    stored = merge_latest(spark, table_dir, replay, ["review_id"], "scraped_at")
+    return stored.select(*REVIEW_COLUMNS)
