@@ -22,27 +22,30 @@ def write_graph(edges: DataFrame, src: str, dst: str, out_dir: str) -> DataFrame
     return stored
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 100, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """``(word, cluster, size)``: each vertex labelled with the smallest vertex of its component.
 
     Edges are taken as undirected.  Each round gives every vertex the
     smallest label among itself and its neighbours, then jumps each label to
     its own label (pointer jumping), which roughly halves the remaining
-    distance per round.  Labels are checkpointed to the shared folder every
-    round, so lineage stays short and a lost executor recomputes one round
-    only.
+    distance per round.  Rounds go on until no label changes, which always
+    happens since labels only decrease.  Labels are checkpointed to the
+    shared folder every round, so lineage stays short and a lost executor
+    recomputes one round only.
     """
     shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
     und = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = und.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "v").checkpoint()
-    for i in range(max_rounds):
+    while True:
         spread = und.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
-        relaxed = spread.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
-        hop = relaxed.alias("x").join(relaxed.alias("y"), F.col("x.label") == F.col("y.v"), "left").select(
-            F.col("x.v").alias("v"), F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label")
+        relaxed = spread.unionByName(labels).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
+        parents = relaxed.select(F.col("v").alias("label"), F.col("label").alias("parent"))
+        new_labels = (
+            relaxed.join(parents, "label", "left")
+            .select("v", F.least(F.col("label"), F.coalesce(F.col("parent"), F.col("label"))).alias("label"))
+            .checkpoint()
         )
-        new_labels = hop.checkpoint() if (i + 1) % checkpoint_every == 0 else hop
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), "v").filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new_labels
         if changed == 0:
