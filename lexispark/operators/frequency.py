@@ -14,10 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexispark.session import materialize
+
 
 def term_counts(tokens: DataFrame, by: Sequence[str], term: str = "word", out: str = "n", above: int | None = None) -> DataFrame:
     """Occurrences of each term, overall (``by=[]``) or per group; ``above`` keeps ``n > above``."""
-    counts = tokens.groupBy(*by, term).agg(F.count(F.lit(1)).alias(out))
+    counts = tokens.filter(F.col(term).isNotNull()).groupBy(*by, term).agg(F.count(F.lit(1)).alias(out))
     if above is not None:
         counts = counts.filter(F.col(out) > F.lit(above))
     return counts
@@ -26,6 +28,7 @@ def term_counts(tokens: DataFrame, by: Sequence[str], term: str = "word", out: s
 def term_frequency(counts: DataFrame, doc: Sequence[str], n: str = "n", total: str = "total", tf: str = "tf") -> DataFrame:
     """Add each document's total and ``tf = n / total``."""
     doc = list(doc)
+    counts = materialize(counts)
     totals = counts.groupBy(*doc).agg(F.sum(n).alias(total))
     return counts.join(totals, on=doc, how="inner").withColumn(tf, F.col(n) / F.col(total))
 
@@ -37,9 +40,11 @@ def tf_idf(counts: DataFrame, doc: Sequence[str], term: str, n: str = "n") -> Da
     the term)``, natural log and unsmoothed, so a term in every document
     scores 0.  Documents are those present in ``counts``; the weights use
     exactly the rows given, so filter before calling if totals should exclude
-    something.
+    something.  The counts are materialized once (see ``materialize``) since
+    three branches read them.
     """
     doc = list(doc)
+    counts = materialize(counts)
     totals = counts.groupBy(*doc).agg(F.sum(n).alias("__total"))
     doc_freq = counts.groupBy(term).agg(F.count(F.lit(1)).alias("__docs"))
     n_docs = totals.select(F.count(F.lit(1))).scalar()

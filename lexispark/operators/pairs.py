@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexispark.session import materialize
+
 
 def presence(tokens: DataFrame, item: str = "word", feature: str = "section") -> DataFrame:
     """Distinct ``(feature, item)`` rows: which items each section holds."""
@@ -71,7 +73,7 @@ def pair_correlation(
     caller keeps positive correlations only (pairs that never meet score at
     most 0).
     """
-    p = pres.join(kept.select("item"), "item", "left_semi")
+    p = materialize(pres.join(kept.select("item"), "item", "left_semi"))
     n_sections = p.select(F.count_distinct("feature")).scalar()
     sizes = p.groupBy("item").agg(F.count(F.lit(1)).alias("sections"))
     met = pair_counts(p).withColumnRenamed("n", "n11")

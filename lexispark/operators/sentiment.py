@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexispark.session import materialize
 from lexispark.sources.tables import bounded_broadcast
 
 
@@ -104,6 +105,7 @@ def comparison_weights(counts: DataFrame, max_words: int = 100, first: str = "ne
     word's mean rate decides, ties going to ``first``.  Returns the
     ``max_words`` words with the largest n in their label (ties by word).
     """
+    counts = materialize(counts)
     wide = counts.groupBy("word").pivot("sentiment", [first, second]).agg(F.sum("n")).fillna(0, [first, second])
     tot_first = counts.filter(F.col("sentiment") == first).select(F.sum("n")).scalar()
     tot_second = counts.filter(F.col("sentiment") == second).select(F.sum("n")).scalar()

@@ -17,7 +17,7 @@ from lexispark.operators.graph import connected_components, write_graph
 from lexispark.operators.positions import DEFAULT_ROWS_PER_BLOCK, number_rows, sections
 from lexispark.operators.stopwords import remove_stop_words
 from lexispark.operators.tokens import words
-from lexispark.session import new_output_dir
+from lexispark.session import materialize, new_output_dir
 from lexispark.sources.tables import book_lines, stop_words
 
 
@@ -26,7 +26,7 @@ def section_tokens(spark: SparkSession, data_dir: str, book_id: int = 7, size: i
     lines = book_lines(spark, data_dir).filter(F.col("book_id") == F.lit(book_id))
     numbered = sections(number_rows(lines, ["book_id"], "line_no", rows_per_block=rows_per_block), size, drop_first=True)
     toks = words(numbered.select("section", "text"), "text")
-    return remove_stop_words(toks, stop_words(spark, data_dir))
+    return materialize(remove_stop_words(toks, stop_words(spark, data_dir)))
 
 
 def _kept_words(toks: DataFrame, min_n: int) -> DataFrame:

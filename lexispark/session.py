@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _FALLBACK_SUBDIR = "lexispark-work"
 
@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", app_name: str = "lexispark", **conf:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
@@ -58,3 +59,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's output tables, under the shared folder."""
     return f"{shared_dir(spark)}/tables/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder and continue from the stored copy.
+
+    Used where one costly intermediate (a token count table, say) feeds
+    several branches of a plan: Spark would otherwise tokenize the text once
+    per branch.  The stored copy also cuts the lineage, so a lost executor
+    never reaches back to the raw text.  Checkpoint files are removed when
+    the frame is garbage-collected (``cleanCheckpoints``).
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -54,14 +54,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFr
 
 
 def book_lines(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("book_id", "line_no", "text")) -> DataFrame:
-    """Distinct book lines: re-ingested copies of a (book_id, line_no) count once.
+    """Distinct book lines: re-ingested copies count once.
 
-    Rows equal in book_id and line_no are copies of each other, so dropping
-    duplicates on the two keys is the same as on the whole row and hashes only
-    two longs.
+    Rows equal in book_id and line_no are copies of each other, so a plain
+    ``distinct`` over the selected columns removes them.  It is a hash
+    aggregate with a map-side partial step (no sort), and the explicit
+    not-NULL filter on the keys (which never are NULL) keeps every use of the
+    table in one plan identical, so Spark can reuse one shuffle for them.
     """
     df = read_table(spark, data_dir, "book_lines", columns)
-    return df.dropDuplicates(["book_id", "line_no"])
+    keys = F.col("book_id").isNotNull() & F.col("line_no").isNotNull()
+    return df.filter(keys).distinct()
 
 
 def book_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
