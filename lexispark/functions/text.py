@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lexispark.functions.patterns import BREAKS, PUNCT, WORD
+from lexispark.functions.patterns import BREAKS, LETTERS, PUNCT, WORD
 
 
 def _col(c: Column | str) -> Column:
@@ -31,6 +31,19 @@ def word_count(text: Column | str, pattern: str = WORD) -> Column:
     return F.coalesce(F.size(word_array(text, pattern)), F.lit(0)).cast("long")
 
 
+def keep_letters(term: Column | str, pattern: str = LETTERS) -> Column:
+    """The first run of lower-case letters and apostrophes of a term; NULL when there is none.
+
+    Strips emphasis marks such as ``_any_`` down to ``any`` before counting.
+    """
+    return F.regexp_substr(_col(term), F.lit(pattern))
+
+
+def remove_marks(term: Column | str, marks: str = "_") -> Column:
+    """The term with every occurrence of ``marks`` (a regex) deleted, such as emphasis underscores."""
+    return F.regexp_replace(_col(term), F.lit(marks), F.lit(""))
+
+
 def clean_review(text: Column | str, breaks: str = BREAKS, punct: str = PUNCT) -> Column:
     """Clean a scraped review stored as a bytes literal such as ``b'Goed,snel\\nLekker!'``.
 

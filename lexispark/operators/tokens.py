@@ -161,3 +161,20 @@ def segment_counts(
         - ((F.col("__lines") == 1) & F.col("__only_empty")).cast("long")
     )
     return agg.select(*by, n.cast("long").alias(out))
+
+
+def characters(df: DataFrame, text: str = "text", out: str = "character", to_lower: bool = True, drop_text: bool = True) -> DataFrame:
+    """One row per letter or digit of the text, in order; punctuation and spaces give no row."""
+    keep = _keep(df, text, drop_text)
+    return df.select(*keep, F.explode(word_array(text, r"[\p{L}\p{N}]", to_lower)).alias(out))
+
+
+def lines(df: DataFrame, text: str = "text", out: str = "line", pos: str | None = "line_pos", to_lower: bool = True, drop_text: bool = True) -> DataFrame:
+    """One row per line of a text cut at line breaks; empty lines are dropped."""
+    keep = _keep(df, text, drop_text)
+    c = F.lower(F.col(text)) if to_lower else F.col(text)
+    pieces = F.filter(F.split(c, F.lit(r"\r?\n"), -1), lambda s: s != F.lit(""))
+    exploded = df.select(*keep, F.posexplode(pieces).alias("__p", out))
+    if pos:
+        return exploded.select(*keep, (F.col("__p") + 1).cast("int").alias(pos), out)
+    return exploded.drop("__p")

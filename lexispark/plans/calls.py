@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexispark.functions.patterns import LETTERS
 from lexispark.functions.stats import pearson_aggs, pearson_test
-from lexispark.functions.text import iso_date, word_count
+from lexispark.functions.text import iso_date, keep_letters, word_count
 from lexispark.operators import frequency as fq
 from lexispark.operators.stopwords import remove_stop_words
 from lexispark.operators.tokens import words
@@ -130,7 +129,7 @@ def speaker_shares(
     chosen = list(speakers) if speakers is not None else default_speakers(calls)
     picked = spread(calls.filter(F.col("speaker").isin(chosen)))
     toks = remove_stop_words(words(picked, "aggregated_text"), stop_words(spark, data_dir))
-    normal = toks.select("speaker", F.regexp_substr(F.col("word"), F.lit(LETTERS)).alias("word"))
+    normal = toks.select("speaker", keep_letters("word").alias("word"))
     counts = normal.groupBy("speaker", "word").agg(F.count(F.lit(1)).alias("n"))
     shares = fq.term_frequency(counts, ["speaker"], tf="share").select("speaker", "word", "share")
     return shares, chosen

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexispark.operators import frequency as fq
-from lexispark.operators.cleaning import latest_per_key, prepared_reviews, repeatable_sample, with_clean_text
+from lexispark.operators.cleaning import latest_per_key, prepared_reviews, repeatable_sample, typed_reviews, with_clean_text
 from lexispark.operators.stopwords import remove_stop_words
 from lexispark.operators.tokens import words
-from lexispark.session import new_output_dir
+from lexispark.session import materialize, new_output_dir
 from lexispark.sources.snapshots import merge_latest, read_current
 from lexispark.sources.tables import read_table, spread, stop_words
 
@@ -45,6 +45,8 @@ def read_review_export(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("nullValue", "NA")
         .option("timestampFormat", CSV_TIMESTAMP)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -72,15 +74,23 @@ def frequent_clean_texts(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 
 
 def prepare_review_export(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Write the prepared review table and a quarantine of invalid current reviews; return the stored table."""
+    """Write the prepared review table and a quarantine of invalid current reviews; return the stored table.
+
+    The latest scrape per review is cleaned once and stored in the shared
+    folder; both tables are written from that copy.
+    """
     spark = raw.sparkSession
-    latest = with_clean_text(latest_per_key(raw, ["review_id"], "scraped_at")).cache()
+    latest = materialize(with_clean_text(latest_per_key(raw, ["review_id"], "scraped_at")))
     latest.filter(F.col("valid") == 0).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    prepared_reviews(raw).write.mode("overwrite").parquet(f"{out_dir}/reviews")
-    latest.unpersist()
+    typed_reviews(latest.filter(F.col("valid") == 1)).write.mode("overwrite").parquet(f"{out_dir}/reviews")
     return spark.read.parquet(f"{out_dir}/reviews")
 
 
+def review_preparation_from_export(spark: SparkSession, export_path: str, out_dir: str | None = None) -> DataFrame:
+    """Read raw review CSV exports and prepare them (see :func:`prepare_review_export`)."""
+    return prepare_review_export(read_review_export(spark, export_path), out_dir or new_output_dir(spark, "review_preparation"))
+
+
 def review_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current valid reviews, typed: parsed day, year-month, recoded labels, numeric scores."""
     return prepared_reviews(raw_reviews(spark, data_dir))

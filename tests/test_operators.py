@@ -220,3 +220,19 @@ def test_day_first_dates(spark, text, want):
 def test_word_array_of_null_is_null(spark):
     df = spark.createDataFrame([(None,)], "t string")
     assert df.select(word_array("t").alias("w")).first().w is None
+
+
+def test_characters_and_lines(spark):
+    from lexispark.operators.tokens import characters, lines
+
+    df = spark.createDataFrame([(1, "Ab, c1!\nSecond line\n\nthird"), (2, None)], "id int, text string")
+    assert [r.character for r in characters(df).collect()] == list("abc1secondlinethird")
+    assert [(r.line_pos, r.line) for r in lines(df).orderBy("line_pos").collect()] == [(1, "ab, c1!"), (2, "second line"), (3, "third")]
+
+
+def test_emphasis_marks_are_stripped(spark):
+    from lexispark.functions.text import keep_letters, remove_marks
+
+    df = spark.createDataFrame([("_any_",), ("2019",), ("don't",), (None,)], "w string")
+    got = df.select(keep_letters("w").alias("a"), remove_marks("w").alias("b")).collect()
+    assert [(r.a, r.b) for r in got] == [("any", "any"), (None, "2019"), ("don't", "don't"), (None, None)]
