@@ -14,11 +14,11 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The SQL statement that states what analysis ``name`` returns."""
     return (_SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     """Names of the analyses that have a SQL statement."""
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
