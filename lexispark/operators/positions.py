@@ -5,7 +5,7 @@ one task.  When one book holds a third of all lines that task alone reads a
 third of the data.  ``number_rows`` instead cuts each group into blocks of
 neighbouring order keys, numbers rows inside each block, and adds the block's
 offset, found from a small table of per-block counts.  No task ever sees more
-than about ``rows_per_block`` rows of one group.
+than ``rows_per_block`` rows of one group.
 """
 
 from __future__ import annotations
@@ -34,28 +34,16 @@ def number_rows(
     rows of the group up to and including this one have ``flag`` true (a
     running count, such as the chapter number of a line).
 
-    Blocks are ranges of ``order_by``; their width is chosen per group so that
-    a group with evenly spread keys gets about ``rows_per_block`` rows per
-    block.
+    Blocks are ranges of ``rows_per_block`` consecutive key values, so a
+    block never holds more rows than that, whatever the size of its group.
+    Two passes over the input: one aggregate of block sizes (partial per
+    task), then the numbering, which joins the per-block offsets back.
     """
     by = list(by)
     o = F.col(order_by)
     flag_val = F.coalesce(flag.cast("int"), F.lit(0)) if flag is not None else F.lit(0)
-    base = df.withColumn("__flag", flag_val)
-
-    stats = base.groupBy(*by).agg(
-        F.min(o).alias("__lo"),
-        F.max(o).alias("__hi"),
-        F.count(F.lit(1)).alias("__cnt"),
-    )
-    n_blocks = F.ceil(F.col("__cnt") / F.lit(rows_per_block))
-    stats = stats.select(
-        *by,
-        "__lo",
-        F.greatest(F.lit(1), F.ceil((F.col("__hi") - F.col("__lo") + 1) / n_blocks)).cast("long").alias("__width"),
-    )
-    blocked = base.join(stats, on=by, how="inner").withColumn(
-        "__block", F.floor((o - F.col("__lo")) / F.col("__width")).cast("long")
+    blocked = df.withColumn("__flag", flag_val).withColumn(
+        "__block", F.floor(o / F.lit(int(rows_per_block))).cast("long")
     )
 
     block_sizes = blocked.groupBy(*by, "__block").agg(
@@ -78,7 +66,7 @@ def number_rows(
         out_df = out_df.withColumn(
             flag_out or "running", (F.sum("__flag").over(running) + F.col("__flag_offset")).cast("long")
         )
-    return out_df.drop("__flag", "__lo", "__width", "__block", "__row_offset", "__flag_offset")
+    return out_df.drop("__flag", "__block", "__row_offset", "__flag_offset")
 
 
 def sections(df: DataFrame, size: int, position: str = "linenumber", out: str = "section", drop_first: bool = False) -> DataFrame:

@@ -37,6 +37,7 @@ def book_line_ingest(
     data_dir: str,
     out_dir: str | None = None,
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    rows_per_file: int = 2_000_000,
 ) -> DataFrame:
     """Load raw lines with their catalogue entry and number lines and chapters.
 
@@ -54,7 +55,16 @@ def book_line_ingest(
     numbered = numbered_lines(known, rows_per_block).select(
         "book_id", "line_no", "linenumber", "chapter", "title", "author", "language", "text"
     )
-    numbered.sortWithinPartitions("book_id").write.mode("overwrite").partitionBy("book_id").parquet(f"{out_dir}/lines")
+    # One shuffle groups each book's lines into chunks of neighbouring lines, so every task writes a
+    # few large files; a book's chunks spread over tasks, so a large book is written in parallel.
+    chunk = F.floor(F.col("linenumber") / F.lit(int(rows_per_file))).cast("long")
+    (
+        numbered.repartition(F.col("book_id"), chunk)
+        .sortWithinPartitions("book_id", "linenumber")
+        .write.mode("overwrite")
+        .partitionBy("book_id")
+        .parquet(f"{out_dir}/lines")
+    )
     stored = spark.read.parquet(f"{out_dir}/lines")
     return stored.select(
         F.col("book_id").cast("long").alias("book_id"),
