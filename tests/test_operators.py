@@ -236,3 +236,25 @@ def test_emphasis_marks_are_stripped(spark):
     df = spark.createDataFrame([("_any_",), ("2019",), ("don't",), (None,)], "w string")
     got = df.select(keep_letters("w").alias("a"), remove_marks("w").alias("b")).collect()
     assert [(r.a, r.b) for r in got] == [("any", "any"), (None, "2019"), ("don't", "don't"), (None, None)]
+
+
+def test_text_files_become_numbered_lines(spark):
+    from lexispark.session import new_output_dir
+    from lexispark.sources.text_files import read_text_lines
+
+    # Made-up books written as plain text files; the second is read in several splits.
+    folder = new_output_dir(spark, "text_files_test")
+    import os
+
+    os.makedirs(folder, exist_ok=True)
+    books = {11: ["CHAPTER I", "", "It was a dark night.", "  indented"], 12: [f"line {i}" for i in range(5000)]}
+    for book, rows in books.items():
+        with open(f"{folder}/book-{book}.txt", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(rows) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_text_lines(spark, folder).select("book_id", "line_no", "text").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {(b, i + 1, t) for b, rows in books.items() for i, t in enumerate(rows)}
+    assert {tuple(r) for r in got} == want
