@@ -19,8 +19,10 @@ def build_session(master: str = "local[*]", app_name: str = "lexispark", **conf:
     """A session with the settings these jobs are tuned for.
 
     Adaptive execution re-plans joins at run time (broadcasting a side that
-    turns out small, splitting skewed partitions), and the session time zone is
-    UTC so dates cut from timestamps do not depend on the machine.
+    turns out small, splitting skewed partitions) and merges small shuffle
+    partitions; the session time zone is UTC so dates cut from timestamps do
+    not depend on the machine.  Streaming state lives in RocksDB, off the JVM
+    heap, since the review stream keeps one entry per review.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -31,6 +33,11 @@ def build_session(master: str = "local[*]", app_name: str = "lexispark", **conf:
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
