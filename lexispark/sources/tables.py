@@ -102,3 +102,10 @@ def extend_stop_words(stop: DataFrame, words: Sequence[str]) -> DataFrame:
     spark = stop.sparkSession
     extra = spark.createDataFrame([(w,) for w in words], "word string")
     return stop.select("word").unionByName(extra).distinct()
+
+
+def default_stop_words(spark: SparkSession, language: str = "english") -> DataFrame:
+    """Spark ML's built-in stop list for ``language``, for corpora that bring no stop list of their own."""
+    from pyspark.ml.feature import StopWordsRemover
+
+    return spark.createDataFrame([(w,) for w in StopWordsRemover.loadDefaultStopWords(language)], "word string")

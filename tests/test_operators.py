@@ -258,3 +258,11 @@ def test_text_files_become_numbered_lines(spark):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     want = {(b, i + 1, t) for b, rows in books.items() for i, t in enumerate(rows)}
     assert {tuple(r) for r in got} == want
+
+
+def test_default_stop_words_remove_common_words(spark):
+    from lexispark.operators.stopwords import remove_stop_words
+    from lexispark.sources.tables import default_stop_words
+
+    toks = spark.createDataFrame([("the",), ("whale",), ("and",), ("sea",)], "word string")
+    assert sorted(r.word for r in remove_stop_words(toks, default_stop_words(spark)).collect()) == ["sea", "whale"]
