@@ -26,6 +26,7 @@ def number_rows(
     flag: Column | None = None,
     flag_out: str | None = None,
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    copies: bool = False,
 ) -> DataFrame:
     """Add the 1-based position of each row within its group, by ``order_by``.
 
@@ -38,6 +39,12 @@ def number_rows(
     block never holds more rows than that, whatever the size of its group.
     Two passes over the input: one aggregate of block sizes (partial per
     task), then the numbering, which joins the per-block offsets back.
+
+    With ``copies``, the input may hold exact copies of a row; the result
+    holds each row once.  The block sizes then count distinct
+    ``(group, order_by, flag)`` keys, a shuffle of a few numbers per row, so
+    only the numbering pass shuffles whole rows (a ``distinct``).  Copies
+    must agree on ``flag``, which holds when it is computed from the row.
     """
     by = list(by)
     o = F.col(order_by)
@@ -46,7 +53,11 @@ def number_rows(
         "__block", F.floor(o / F.lit(int(rows_per_block))).cast("long")
     )
 
-    block_sizes = blocked.groupBy(*by, "__block").agg(
+    keyed = blocked.select(*by, "__block", order_by, "__flag")
+    if copies:
+        keyed = keyed.distinct()
+        blocked = blocked.distinct()
+    block_sizes = keyed.groupBy(*by, "__block").agg(
         F.count(F.lit(1)).alias("__n"), F.sum("__flag").alias("__f")
     )
     before = Window.partitionBy(*by).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)

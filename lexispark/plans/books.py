@@ -21,14 +21,16 @@ from lexispark.sources.tables import book_catalog, book_lines, bounded_broadcast
 
 
 def numbered_lines(lines: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, chapter_pattern: str = CHAPTER) -> DataFrame:
-    """Add ``linenumber`` (1-based position in the book by line_no) and ``chapter``.
+    """Distinct lines with ``linenumber`` (1-based position in the book by line_no) and ``chapter``.
 
+    ``lines`` may still hold re-ingested copies; each line is kept once.
     ``chapter`` counts the book's lines up to and including this one that
     start with a chapter heading; lines before the first heading are chapter 0.
     """
     heading = F.coalesce(F.col("text").rlike(chapter_pattern), F.lit(False))
     return number_rows(
-        lines, ["book_id"], "line_no", out="linenumber", flag=heading, flag_out="chapter", rows_per_block=rows_per_block
+        lines, ["book_id"], "line_no", out="linenumber", flag=heading, flag_out="chapter", rows_per_block=rows_per_block,
+        copies=True,
     )
 
 
@@ -47,10 +49,10 @@ def book_line_ingest(
     as read back from storage.
     """
     out_dir = out_dir or new_output_dir(spark, "book_line_ingest")
-    lines = book_lines(spark, data_dir)
+    lines = book_lines(spark, data_dir, distinct=False)
     catalog = bounded_broadcast(book_catalog(spark, data_dir).select("book_id", "title", "author", "language"))
     known = lines.join(catalog, "book_id", "inner")
-    orphans = lines.join(catalog.select("book_id"), "book_id", "left_anti")
+    orphans = lines.join(catalog.select("book_id"), "book_id", "left_anti").distinct()
     orphans.write.mode("overwrite").parquet(f"{out_dir}/orphan_lines")
     numbered = numbered_lines(known, rows_per_block).select(
         "book_id", "line_no", "linenumber", "chapter", "title", "author", "language", "text"
@@ -143,9 +145,11 @@ def book_paragraphs(spark: SparkSession, data_dir: str, rows_per_block: int = DE
     before them, and two paragraphs never have, so that running count is the
     paragraph key; no line has to look at its neighbour.
     """
-    lines = book_lines(spark, data_dir)
+    lines = book_lines(spark, data_dir, distinct=False)
     blank = F.col("text").isNull() | F.col("text").rlike(BLANK)
-    counted = number_rows(lines, ["book_id"], "line_no", out="linenumber", flag=blank, flag_out="blanks_before", rows_per_block=rows_per_block)
+    counted = number_rows(
+        lines, ["book_id"], "line_no", out="linenumber", flag=blank, flag_out="blanks_before", rows_per_block=rows_per_block, copies=True
+    )
     runs = (
         counted.filter(~blank)
         .groupBy("book_id", "blanks_before")

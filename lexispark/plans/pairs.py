@@ -23,8 +23,8 @@ from lexispark.sources.tables import book_lines, stop_words
 
 def section_tokens(spark: SparkSession, data_dir: str, book_id: int = 7, size: int = 10, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """``(section, word)`` for every non-stop word of one book, section 0 dropped."""
-    lines = book_lines(spark, data_dir).filter(F.col("book_id") == F.lit(book_id))
-    numbered = sections(number_rows(lines, ["book_id"], "line_no", rows_per_block=rows_per_block), size, drop_first=True)
+    lines = book_lines(spark, data_dir, distinct=False).filter(F.col("book_id") == F.lit(book_id))
+    numbered = sections(number_rows(lines, ["book_id"], "line_no", rows_per_block=rows_per_block, copies=True), size, drop_first=True)
     toks = words(numbered.select("section", "text"), "text")
     return materialize(remove_stop_words(toks, stop_words(spark, data_dir)))
 

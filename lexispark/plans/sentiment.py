@@ -25,7 +25,7 @@ NEGATORS = ("not", "no", "never", "without")
 
 def _section_words(spark: SparkSession, data_dir: str, size: int, rows_per_block: int) -> DataFrame:
     """``(book_id, section, word)`` with ``section = floor(linenumber / size)``."""
-    lines = numbered_lines(book_lines(spark, data_dir), rows_per_block)
+    lines = numbered_lines(book_lines(spark, data_dir, distinct=False), rows_per_block)
     lines = lines.select("book_id", F.floor(F.col("linenumber") / F.lit(size)).cast("long").alias("section"), "text")
     return words(lines, "text")
 
@@ -79,7 +79,7 @@ def sentiment_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 def most_negative_chapter(spark: SparkSession, data_dir: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Per book, the chapter (front matter left out) with the largest share of negative words, ties kept."""
-    lines = numbered_lines(book_lines(spark, data_dir), rows_per_block).filter(F.col("chapter") > 0)
+    lines = numbered_lines(book_lines(spark, data_dir, distinct=False), rows_per_block).filter(F.col("chapter") > 0)
     toks = words(lines.select("book_id", "chapter", "text"), "text")
     negative = bounded_broadcast(
         lexicon(spark, data_dir, "binary", labels=["negative"]).select(F.col("word").alias("__neg")).distinct()

@@ -53,18 +53,25 @@ def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFr
     return df
 
 
-def book_lines(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("book_id", "line_no", "text")) -> DataFrame:
-    """Distinct book lines: re-ingested copies count once.
+def book_lines(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = ("book_id", "line_no", "text"),
+    distinct: bool = True,
+) -> DataFrame:
+    """Book lines; with ``distinct`` (the default) re-ingested copies count once.
 
     Rows equal in book_id and line_no are copies of each other, so a plain
     ``distinct`` over the selected columns removes them.  It is a hash
     aggregate with a map-side partial step (no sort), and the explicit
     not-NULL filter on the keys (which never are NULL) keeps every use of the
-    table in one plan identical, so Spark can reuse one shuffle for them.
+    table in one plan identical.  Analyses that remove copies themselves
+    more cheaply (see ``number_rows``) ask for ``distinct=False``.
     """
     df = read_table(spark, data_dir, "book_lines", columns)
     keys = F.col("book_id").isNotNull() & F.col("line_no").isNotNull()
-    return df.filter(keys).distinct()
+    df = df.filter(keys)
+    return df.distinct() if distinct else df
 
 
 def book_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

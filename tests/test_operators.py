@@ -266,3 +266,20 @@ def test_default_stop_words_remove_common_words(spark):
 
     toks = spark.createDataFrame([("the",), ("whale",), ("and",), ("sea",)], "word string")
     assert sorted(r.word for r in remove_stop_words(toks, default_stop_words(spark)).collect()) == ["sea", "whale"]
+
+
+def test_number_rows_counts_copies_once(spark):
+    rng = random.Random(9)
+    base = [(g, k, f"t{k % 4}") for g in range(2) for k in rng.sample(range(100), 30)]
+    rows = base + rng.sample(base, 12)
+    df = spark.createDataFrame(rows, "g int, k long, text string")
+    flag = F.col("text") == "t0"
+    got = number_rows(df, ["g"], "k", out="pos", flag=flag, flag_out="running", rows_per_block=7, copies=True)
+    got = sorted((r.g, r.k, r.pos, r.running) for r in got.collect())
+    want = []
+    for g in range(2):
+        running = 0
+        for i, (_, k, text) in enumerate(sorted(r for r in base if r[0] == g), start=1):
+            running += text == "t0"
+            want.append((g, k, i, running))
+    assert got == sorted(want)
