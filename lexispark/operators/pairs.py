@@ -2,8 +2,9 @@
 
 Pairs are formed inside each section only (a self-join on the section key),
 from distinct (section, word) rows, so a word repeated in a section adds
-nothing.  Sections are short by construction (a few lines), so the pairs of
-one section stay small however large the corpus grows.
+nothing.  Sections are short by construction (a few lines), but a few very
+long lines can still give one section millions of pairs; such sections are
+split over several join keys (see ``pair_counts``).
 """
 
 from __future__ import annotations
@@ -19,17 +20,33 @@ def presence(tokens: DataFrame, item: str = "word", feature: str = "section") ->
     return tokens.select(F.col(feature).alias("feature"), F.col(item).alias("item")).distinct()
 
 
-def pair_counts(pres: DataFrame) -> DataFrame:
+def pair_counts(pres: DataFrame, pairs_per_task: int = 4_000_000) -> DataFrame:
     """``(item1, item2, n)``: sections holding both items, for every pair that meets.
 
     Each unordered pair is formed once per section (``item1 < item2``),
     counted with a partial aggregate, then mirrored, so both orders appear
     with the same n and no item pairs with itself.
+
+    A section with d items makes about d*d/2 pairs, all from one join key.
+    The skew is in the join's output, which adaptive execution cannot see, so
+    each section is cut up front: a section expected to make more than
+    ``pairs_per_task`` pairs is split into that many parts by a hash of the
+    first item, and its rows on the second side are copied to every part.
+    Each part is its own join key, so the pairs of one huge section spread
+    over many tasks; ordinary sections stay one part and are not copied.
     """
-    a = pres.select("feature", F.col("item").alias("item1"))
-    b = pres.select("feature", F.col("item").alias("item2"))
-    once = a.join(b, "feature").filter(F.col("item1") < F.col("item2")).groupBy("item1", "item2").agg(
-        F.count(F.lit(1)).alias("n")
+    sizes = pres.groupBy("feature").agg(F.count(F.lit(1)).alias("__d"))
+    parts = F.greatest(F.lit(1), F.ceil(F.col("__d") * F.col("__d") / F.lit(2.0 * pairs_per_task))).cast("int")
+    sized = pres.join(sizes.select("feature", parts.alias("__parts")), "feature")
+    a = sized.select("feature", F.col("item").alias("item1"), F.pmod(F.xxhash64("item"), F.col("__parts")).cast("int").alias("__part"))
+    b = sized.select(
+        "feature", F.col("item").alias("item2"), F.explode(F.sequence(F.lit(0), F.col("__parts") - 1)).alias("__part")
+    )
+    once = (
+        a.join(b, ["feature", "__part"])
+        .filter(F.col("item1") < F.col("item2"))
+        .groupBy("item1", "item2")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     return once.unionByName(once.select(F.col("item2").alias("item1"), F.col("item1").alias("item2"), "n"))
 

@@ -113,6 +113,8 @@ def test_pair_counts_and_phi_match_brute_force(spark):
     toks = spark.createDataFrame(rows, "section long, word string")
     pres = pr.presence(toks)
     got = {(r.item1, r.item2): r.n for r in pr.pair_counts(pres).collect()}
+    split = {(r.item1, r.item2): r.n for r in pr.pair_counts(pres, pairs_per_task=2).collect()}
+    assert split == got
     want = {}
     for ws in sections.values():
         for a in ws:
