@@ -107,10 +107,13 @@ def book_vocabulary_estimate(spark: SparkSession, data_dir: str, rsd: float = 0.
     """Distinct words per book, estimated with HyperLogLog++ sketches.
 
     Sketches merge map-side, so a book's vocabulary is never gathered in one
-    place.  With ``rsd = 0.01`` a 5% error is five standard errors away.
+    place.  With ``rsd = 0.01`` a 5% error is five standard errors away.  A
+    sketch ignores repeats, so re-ingested copies of a line need not be
+    removed first, and the text is never shuffled.
     """
+    raw = book_lines(spark, data_dir, distinct=False)
     return (
-        book_words(spark, data_dir)
+        words(raw, "text")
         .groupBy("book_id")
         .agg(F.approx_count_distinct("word", rsd).cast("long").alias("distinct_words"))
     )
