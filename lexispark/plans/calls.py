@@ -191,3 +191,23 @@ def speaker_tf_histogram(spark: SparkSession, data_dir: str, upper: float = 0.00
     counts = fq.term_counts(words(calls, "aggregated_text"), ["speaker"])
     tf = fq.term_frequency(counts, ["speaker"])
     return fq.frequency_histogram(tf, ["speaker"], "tf", upper, bins).select("speaker", "bin", "words")
+
+
+def speaker_word_counts(spark: SparkSession, data_dir: str, speakers: Sequence[str] | None = None) -> DataFrame:
+    """``(speaker, word, n)`` over all calls of the chosen speakers (default: the 3 with most calls); stop words kept."""
+    calls = read_table(spark, data_dir, "call_transcripts", ["speaker", "aggregated_text"])
+    chosen = list(speakers) if speakers is not None else default_speakers(calls)
+    picked = spread(calls.filter(F.col("speaker").isin(chosen)))
+    return fq.term_counts(words(picked, "aggregated_text"), ["speaker"])
+
+
+def speaker_distinctive_terms(spark: SparkSession, data_dir: str, speakers: Sequence[str] | None = None, k: int = 15) -> DataFrame:
+    """Top k words per chosen speaker by tf-idf, speakers as documents, ties kept."""
+    weighted = fq.tf_idf(speaker_word_counts(spark, data_dir, speakers), ["speaker"], "word")
+    return fq.top_k_per_group(weighted, ["speaker"], "tf_idf", k).select("speaker", "word", "n", "tf", "idf", "tf_idf")
+
+
+def speaker_zipf_fit(spark: SparkSession, data_dir: str, speakers: Sequence[str] | None = None, lo: int = 10, hi: int = 500) -> DataFrame:
+    """One power law of term frequency on rank, pooled over the chosen speakers, on ranks strictly between lo and hi."""
+    counts = fq.term_frequency(speaker_word_counts(spark, data_dir, speakers), ["speaker"])
+    return fq.zipf_fit(fq.word_ranks(counts, ["speaker"]), lo, hi)
