@@ -16,7 +16,7 @@ from lexispark.functions.stats import pearson_aggs, pearson_test
 from lexispark.functions.text import iso_date, keep_letters, word_count
 from lexispark.operators import frequency as fq
 from lexispark.operators.stopwords import remove_stop_words
-from lexispark.operators.tokens import words
+from lexispark.operators.tokens import ngrams, words
 from lexispark.session import new_output_dir
 from lexispark.sources.tables import read_table, spread, stop_words
 
@@ -211,3 +211,18 @@ def speaker_zipf_fit(spark: SparkSession, data_dir: str, speakers: Sequence[str]
     """One power law of term frequency on rank, pooled over the chosen speakers, on ranks strictly between lo and hi."""
     counts = fq.term_frequency(speaker_word_counts(spark, data_dir, speakers), ["speaker"])
     return fq.zipf_fit(fq.word_ranks(counts, ["speaker"]), lo, hi)
+
+
+def speaker_bigram_tf_idf(spark: SparkSession, data_dir: str, speakers: Sequence[str] | None = None, k: int = 15) -> DataFrame:
+    """Top k non-stop-word bigrams per chosen speaker (default: the 4 with most calls) by tf-idf, ties kept.
+
+    Bigrams are consecutive words of one call; a bigram holding a stop word
+    is dropped whole before counting.  Speakers are the documents.
+    """
+    calls = read_table(spark, data_dir, "call_transcripts", ["speaker", "aggregated_text"])
+    chosen = list(speakers) if speakers is not None else default_speakers(calls, 4)
+    picked = spread(calls.filter(F.col("speaker").isin(chosen)))
+    grams = remove_stop_words(ngrams(picked, "aggregated_text", 2), stop_words(spark, data_dir), ["word1", "word2"])
+    joined = grams.select("speaker", F.concat_ws(" ", "word1", "word2").alias("bigram"))
+    weighted = fq.tf_idf(fq.term_counts(joined, ["speaker"], "bigram"), ["speaker"], "bigram")
+    return fq.top_k_per_group(weighted, ["speaker"], "tf_idf", k).select("speaker", "bigram", "n", "tf", "idf", "tf_idf")
