@@ -143,3 +143,4 @@ def test_topic_model_gives_every_article_a_mixture(spark, small_dir):
         assert row.weight == max(row.mixture) and 0 <= row.topic < 4
         assert 0 < len(row.topic_words) <= 10
     assert with_topic > len(out) / 2
+
