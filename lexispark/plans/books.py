@@ -17,7 +17,7 @@ from lexispark.operators.positions import DEFAULT_ROWS_PER_BLOCK, number_rows
 from lexispark.operators.stopwords import remove_stop_words
 from lexispark.operators.tokens import ngrams, segment_counts, sentences, words
 from lexispark.session import new_output_dir
-from lexispark.sources.tables import book_catalog, book_lines, bounded_broadcast, stop_words
+from lexispark.sources.tables import book_catalog, book_lines, bounded_broadcast, spread, stop_words
 
 
 def numbered_lines(lines: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, chapter_pattern: str = CHAPTER) -> DataFrame:
@@ -111,7 +111,7 @@ def book_vocabulary_estimate(spark: SparkSession, data_dir: str, rsd: float = 0.
     sketch ignores repeats, so re-ingested copies of a line need not be
     removed first, and the text is never shuffled.
     """
-    raw = book_lines(spark, data_dir, distinct=False)
+    raw = spread(book_lines(spark, data_dir, distinct=False))
     return (
         words(raw, "text")
         .groupBy("book_id")
