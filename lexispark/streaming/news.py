@@ -21,12 +21,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lexispark.operators.stopwords import remove_stop_words
 from lexispark.operators.tokens import words
+from lexispark.plans.news import FEED_SCHEMA
 from lexispark.streaming.deltas import delta_writer, run_until_caught_up, summed_deltas
 
-FEED_SCHEMA = (
-    "feed_id bigint, company string, symbol string, fetched_at timestamp, "
-    "articles array<struct<id: string, heading: string, datetimestamp: timestamp, text: string>>"
-)
 ARTICLE_SCHEMA = "sign int, company string, datetimestamp timestamp, text string"
 STATE_SCHEMA = "fetched_at timestamp, feed_id bigint, company string"
 DELTA_SCHEMA = "company string, day date, word string, n bigint"

@@ -285,3 +285,17 @@ def test_number_rows_counts_copies_once(spark):
             running += text == "t0"
             want.append((g, k, i, running))
     assert got == sorted(want)
+
+
+def test_feeds_read_from_json_flatten_like_parquet(spark, odd_dir):
+    from lexispark.plans.news import flatten_feeds, read_feed_json
+    from lexispark.session import new_output_dir
+
+    feeds = spark.read.parquet(f"{odd_dir}/news_feeds.parquet")
+    path = new_output_dir(spark, "feeds_json_test")
+    feeds.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+    from_json = sorted(map(tuple, flatten_feeds(read_feed_json(spark, path)).collect()))
+    from_parquet = sorted(map(tuple, flatten_feeds(feeds).collect()))
+    assert len(from_json) == len(from_parquet) > 0
+    for a, b in zip(from_json, from_parquet):
+        assert a == b, (a, b)
