@@ -45,34 +45,38 @@ def scored_scrapes(raw: DataFrame) -> DataFrame:
     )
 
 
-def _contribution(resto_id, yearmonth, overall, sign: int) -> dict:
+def _contribution(resto_id, yearmonth, overall, sign: int) -> tuple:
     has = overall is not None and not pd.isna(overall)
-    return {
-        "resto_id": resto_id,
-        "yearmonth": yearmonth,
-        "reviews": sign,
-        "overall_sum": sign * float(overall) if has else 0.0,
-        "overall_n": sign if has else 0,
-    }
+    return (resto_id, yearmonth, sign, sign * float(overall) if has else 0.0, sign if has else 0)
 
 
 def newest_scrape_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Retract the counted scrape of a review and add its newer one, if one arrived."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.sort_values("scraped_at", kind="stable").iloc[-1]
+    """Retract the counted scrape of a review and add its newer one, if one arrived.
+
+    Called once per review per micro-batch, so it touches only a few values:
+    the newest row is found with ``argmax`` on the scrape times, not a sort.
+    """
+    newest = None
+    for pdf in batches:
+        times = pdf["scraped_at"].to_numpy()
+        i = int(times.argmax())
+        if newest is None or times[i] > newest[0]:
+            newest = (times[i], pdf["resto_id"].iat[i], pdf["yearmonth"].iat[i], pdf["counts"].iat[i], pdf["overall"].iat[i])
+    scraped, resto, month, counts, overall = newest
+    scraped = pd.Timestamp(scraped)
     out = []
     if state.exists:
         old_ts, old_resto, old_month, old_counted, old_overall = state.get
-        if pd.Timestamp(newest["scraped_at"]) <= pd.Timestamp(old_ts):
+        if scraped <= pd.Timestamp(old_ts):
             return
         if old_counted:
             out.append(_contribution(old_resto, old_month, old_overall, -1))
-    counted = bool(newest["counts"])
+    counted = bool(counts)
     if counted:
-        out.append(_contribution(int(newest["resto_id"]), newest["yearmonth"], newest["overall"], 1))
-    overall = None if pd.isna(newest["overall"]) else float(newest["overall"])
-    month = None if pd.isna(newest["yearmonth"]) else newest["yearmonth"]
-    state.update((pd.Timestamp(newest["scraped_at"]).to_pydatetime(), int(newest["resto_id"]), month, counted, overall))
+        out.append(_contribution(int(resto), month, overall, 1))
+    overall = None if pd.isna(overall) else float(overall)
+    month = None if pd.isna(month) else month
+    state.update((scraped.to_pydatetime(), int(resto), month, counted, overall))
     if out:
         yield pd.DataFrame(out, columns=["resto_id", "yearmonth", "reviews", "overall_sum", "overall_n"])
 
