@@ -8,6 +8,8 @@ each review.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -145,7 +147,11 @@ def apply_scrape_batches(
     stored = read_current(spark, table_dir)
     for i in range(0, len(days), max(1, days_per_merge)):
         chunk = days[i : i + days_per_merge]
-        batch = raw.filter(day.isin(chunk))
+        # A range on the raw timestamp (whole days, session time zone) reaches the Parquet scan as
+        # min/max pruning, so each merge reads only the files and row groups of its days.
+        start = datetime.datetime.combine(chunk[0], datetime.time())
+        end = datetime.datetime.combine(chunk[-1] + datetime.timedelta(days=1), datetime.time())
+        batch = raw.filter((F.col("scraped_at") >= F.lit(start)) & (F.col("scraped_at") < F.lit(end)))
         stored = merge_latest(spark, table_dir, batch, ["review_id"], "scraped_at")
     return stored
 
