@@ -299,3 +299,27 @@ def test_feeds_read_from_json_flatten_like_parquet(spark, odd_dir):
     assert len(from_json) == len(from_parquet) > 0
     for a, b in zip(from_json, from_parquet):
         assert a == b, (a, b)
+
+
+def test_chapter_headings_follow_the_heading_rule(spark):
+    from lexispark.plans.books import numbered_lines
+
+    # Made-up lines: headings in several styles, and lines that only look like headings.
+    texts = [
+        "Front matter",
+        "CHAPTER XII",
+        "text",
+        "Chapter 4",
+        "  CHAPTER 1",
+        "CHAPTER IX.",
+        "chapter 3 was a lower-case sentence start",
+        "Chapters of a life",
+        "chapter x",
+        None,
+        "CHAPTER Z",
+    ]
+    rows = [(1, i * 3, t) for i, t in enumerate(texts)]
+    rows.append(rows[2])  # a re-ingested copy
+    df = spark.createDataFrame(rows, "book_id long, line_no long, text string")
+    got = [(r.linenumber, r.chapter) for r in numbered_lines(df, rows_per_block=4).orderBy("line_no").collect()]
+    assert got == [(1, 0), (2, 1), (3, 1), (4, 2), (5, 2), (6, 3), (7, 4), (8, 4), (9, 5), (10, 5), (11, 5)]
