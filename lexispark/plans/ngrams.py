@@ -67,9 +67,16 @@ def bigram_tf_idf(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     return fq.top_k_per_group(weighted, ["book_id"], "tf_idf", k).select("book_id", "bigram", "n", "tf", "idf", "tf_idf")
 
 
-def book_bigram_graph(spark: SparkSession, data_dir: str, above: int = 20, out_dir: str | None = None) -> DataFrame:
-    """Directed graph of bigrams seen more than ``above`` times; writes edges and vertices, returns edges."""
+def book_bigram_graph(
+    spark: SparkSession, data_dir: str, above: int = 20, out_dir: str | None = None, drop_digits: bool = False
+) -> DataFrame:
+    """Directed graph of bigrams seen more than ``above`` times; writes edges and vertices, returns edges.
+
+    With ``drop_digits``, bigrams holding a word with a digit are left out.
+    """
     edges = bigram_counts(spark, data_dir).filter(F.col("n") > F.lit(above))
+    if drop_digits:
+        edges = edges.filter(~F.col("word1").rlike(r"\d") & ~F.col("word2").rlike(r"\d"))
     return write_graph(edges, "word1", "word2", out_dir or new_output_dir(spark, "book_bigram_graph"))
 
 
@@ -109,13 +116,18 @@ def call_bigram_network(
     date_range: tuple[str, str] = ("2019-03-01", "2021-04-01"),
     word_range: tuple[int, int] = (25, 5400),
     out_dir: str | None = None,
+    drop_digits: bool = False,
 ) -> DataFrame:
     """Directed network of frequent non-stop-word bigrams of calls in a date and length window.
 
-    Writes the edge and vertex tables; returns the edges.
+    With ``drop_digits``, bigrams holding a word with a digit (figures,
+    years, quarter labels) are dropped too.  Writes the edge and vertex
+    tables; returns the edges.
     """
     calls = spread(selected_calls(spark, data_dir, date_range, word_range, ("call_id", "call_date", "wc", "aggregated_text")))
     grams = ngrams(calls.select("aggregated_text"), "aggregated_text", 2)
+    if drop_digits:
+        grams = grams.filter(~F.col("word1").rlike(r"\d") & ~F.col("word2").rlike(r"\d"))
     kept = remove_stop_words(grams, stop_words(spark, data_dir), ["word1", "word2"])
     edges = kept.groupBy("word1", "word2").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > F.lit(threshold))
     return write_graph(edges, "word1", "word2", out_dir or new_output_dir(spark, "call_bigram_network"))

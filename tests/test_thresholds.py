@@ -31,3 +31,14 @@ def test_lower_threshold_matches_sql(spark, odd_dir, name, call, default, lower)
         sql = sql.replace("HAVING count(*) >= 20", "HAVING count(*) >= 4")
     rows = assert_same(call(spark, odd_dir), sql, odd_dir)
     assert rows > 0
+
+
+def test_bigram_graphs_can_drop_words_with_digits(spark, odd_dir):
+    all_edges = ngrams.book_bigram_graph(spark, odd_dir, above=0).toPandas()
+    no_digits = ngrams.book_bigram_graph(spark, odd_dir, above=0, drop_digits=True).toPandas()
+    has_digit = all_edges.word1.str.contains(r"\d") | all_edges.word2.str.contains(r"\d")
+    assert has_digit.any()
+    want = all_edges[~has_digit].sort_values(["word1", "word2"]).reset_index(drop=True)
+    assert want.equals(no_digits.sort_values(["word1", "word2"]).reset_index(drop=True))
+    calls = ngrams.call_bigram_network(spark, odd_dir, threshold=0, drop_digits=True).toPandas()
+    assert not (calls.word1.str.contains(r"\d") | calls.word2.str.contains(r"\d")).any()
