@@ -17,11 +17,13 @@ def mid_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
-def test_vocabulary_estimate_within_five_percent(spark, small_dir):
-    est = {r.book_id: r.distinct_words for r in books.book_vocabulary_estimate(spark, small_dir).collect()}
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_vocabulary_estimate_within_five_percent(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    est = {r.book_id: r.distinct_words for r in books.book_vocabulary_estimate(spark, data_dir).collect()}
     exact = {
         r.book_id: r.n
-        for r in books.book_words(spark, small_dir).groupBy("book_id").agg(F.count_distinct("word").alias("n")).collect()
+        for r in books.book_words(spark, data_dir).groupBy("book_id").agg(F.count_distinct("word").alias("n")).collect()
     }
     assert est.keys() == exact.keys()
     for book, n in exact.items():
