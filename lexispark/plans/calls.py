@@ -226,3 +226,22 @@ def speaker_bigram_tf_idf(spark: SparkSession, data_dir: str, speakers: Sequence
     joined = grams.select("speaker", F.concat_ws(" ", "word1", "word2").alias("bigram"))
     weighted = fq.tf_idf(fq.term_counts(joined, ["speaker"], "bigram"), ["speaker"], "bigram")
     return fq.top_k_per_group(weighted, ["speaker"], "tf_idf", k).select("speaker", "bigram", "n", "tf", "idf", "tf_idf")
+
+
+def speaker_word_neighbours(spark: SparkSession, data_dir: str, word: str | None = None) -> DataFrame:
+    """Per speaker, the words right before a chosen word in non-stop-word bigrams of calls.
+
+    The default word is the commonest second word of all kept call bigrams
+    (ties by word), found by a distributed top-1 used as a scalar.
+    """
+    calls = spread(read_table(spark, data_dir, "call_transcripts", ["speaker", "aggregated_text"]))
+    grams = remove_stop_words(ngrams(calls, "aggregated_text", 2), stop_words(spark, data_dir), ["word1", "word2"])
+    if word is None:
+        target = (
+            grams.groupBy("word2").agg(F.count(F.lit(1)).alias("n"))
+            .orderBy(F.col("n").desc(), F.col("word2").asc()).limit(1).select("word2").scalar()
+        )
+    else:
+        target = F.lit(word)
+    hits = grams.filter(F.col("word2") == target).select("speaker", F.col("word1").alias("neighbour"))
+    return hits.groupBy("speaker", "neighbour").agg(F.count(F.lit(1)).alias("n"))

@@ -169,3 +169,16 @@ def speaker_lexicon_comparison(spark: SparkSession, data_dir: str, speaker: str
         lexicon(spark, data_dir, "scored"), lexicon(spark, data_dir, "binary"), lexicon(spark, data_dir, "emotions")
     )
     return st.compare_lexicons(toks, weights, ["speaker"]).select("method", "speaker", "sentiment")
+
+
+def call_negated_words(spark: SparkSession, data_dir: str, negators: Sequence[str] = NEGATORS, k: int = 20) -> DataFrame:
+    """Scored words right after a negator in earnings calls, by how much they mislead a naive score.
+
+    Bigrams run over each call's whole text with stop words kept (negators
+    are stop words); the k rows with the largest |n * value| come back.
+    """
+    calls = spread(read_table(spark, data_dir, "call_transcripts", ["aggregated_text"]))
+    grams = ngrams(calls, "aggregated_text", 2)
+    return st.negated_contributions(grams, lexicon(spark, data_dir, "scored"), negators, k).select(
+        "word1", "word2", "value", "n", "contribution"
+    )
