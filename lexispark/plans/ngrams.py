@@ -138,3 +138,10 @@ def call_content_words(spark: SparkSession, data_dir: str, above: int = 1000) ->
     calls = spread(read_table(spark, data_dir, "call_transcripts", ["aggregated_text"]))
     kept = remove_stop_words(words(calls, "aggregated_text"), stop_words(spark, data_dir))
     return fq.term_counts(kept, [], above=above).select("word", "n")
+
+
+def call_trigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each non-stop-word trigram over all earnings calls."""
+    calls = spread(read_table(spark, data_dir, "call_transcripts", ["aggregated_text"]))
+    grams = remove_stop_words(ngrams(calls, "aggregated_text", 3), stop_words(spark, data_dir), ["word1", "word2", "word3"])
+    return grams.groupBy("word1", "word2", "word3").agg(F.count(F.lit(1)).alias("n"))
