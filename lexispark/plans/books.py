@@ -17,7 +17,7 @@ from lexispark.operators.positions import DEFAULT_ROWS_PER_BLOCK, number_rows
 from lexispark.operators.stopwords import remove_stop_words
 from lexispark.operators.tokens import ngrams, segment_counts, sentences, words
 from lexispark.session import new_output_dir
-from lexispark.sources.tables import book_catalog, book_lines, bounded_broadcast, stop_words
+from lexispark.sources.tables import book_catalog, book_lines, bounded_broadcast, extend_stop_words, stop_words
 
 
 def numbered_lines(lines: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, chapter_pattern: str = CHAPTER) -> DataFrame:
@@ -173,9 +173,18 @@ def emphasis_line_search(spark: SparkSession, data_dir: str, pattern: str = EMPH
     return lines.filter(F.col("text").rlike(pattern)).select("book_id", "line_no", "text")
 
 
-def word_cloud_weights(spark: SparkSession, data_dir: str, max_words: int = 100) -> DataFrame:
-    """The commonest non-stop words over all books and their size relative to the commonest."""
-    kept = remove_stop_words(book_words(spark, data_dir), stop_words(spark, data_dir))
+def word_cloud_weights(
+    spark: SparkSession, data_dir: str, max_words: int = 100, extra_stop_words: tuple[str, ...] = ()
+) -> DataFrame:
+    """The commonest non-stop words over all books and their size relative to the commonest.
+
+    ``extra_stop_words`` adds the caller's own words (such as a form of
+    address that dominates a novel) to the stop lists for this cloud.
+    """
+    stop = stop_words(spark, data_dir)
+    if extra_stop_words:
+        stop = extend_stop_words(stop, extra_stop_words)
+    kept = remove_stop_words(book_words(spark, data_dir), stop)
     counts = fq.term_counts(kept, [])
     return fq.cloud_weights(counts, "word", "n", max_words)
 

@@ -42,3 +42,13 @@ def test_bigram_graphs_can_drop_words_with_digits(spark, odd_dir):
     assert want.equals(no_digits.sort_values(["word1", "word2"]).reset_index(drop=True))
     calls = ngrams.call_bigram_network(spark, odd_dir, threshold=0, drop_digits=True).toPandas()
     assert not (calls.word1.str.contains(r"\d") | calls.word2.str.contains(r"\d")).any()
+
+
+def test_word_cloud_with_extra_stop_words_drops_them(spark, odd_dir):
+    from lexispark.plans import books
+
+    plain = books.word_cloud_weights(spark, odd_dir).toPandas()
+    top = plain.sort_values(["n", "word"], ascending=[False, True]).word.iloc[0]
+    extended = books.word_cloud_weights(spark, odd_dir, extra_stop_words=(top,)).toPandas()
+    assert top not in set(extended.word) and len(extended) == len(plain)
+    assert set(plain.word) - {top} <= set(extended.word)
