@@ -323,3 +323,11 @@ def test_chapter_headings_follow_the_heading_rule(spark):
     df = spark.createDataFrame(rows, "book_id long, line_no long, text string")
     got = [(r.linenumber, r.chapter) for r in numbered_lines(df, rows_per_block=4).orderBy("line_no").collect()]
     assert got == [(1, 0), (2, 1), (3, 1), (4, 2), (5, 2), (6, 3), (7, 4), (8, 4), (9, 5), (10, 5), (11, 5)]
+
+
+def test_global_index_with_more_partitions_than_rows(spark):
+    df = spark.createDataFrame([("b",), ("a",), ("c",)], "term string")
+    got = {r["term"]: r["index"] for r in global_index(df, "term", partitions=20).collect()}
+    assert got == {"a": 0, "b": 1, "c": 2}
+    empty = spark.createDataFrame([], "term string")
+    assert global_index(empty, "term", partitions=4).count() == 0
