@@ -142,3 +142,8 @@ def iso_date(text: Column | str) -> Column:
     c = _col(text)
     parsed = F.try_to_date(c, "yyyy-MM-dd")
     return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$") & (F.date_format(parsed, "yyyy-MM-dd") == c), parsed)
+
+
+def level_index(value: Column | str, levels: Sequence[str]) -> Column:
+    """The 1-based position of a value among listed levels; NULL for an unlisted value or NULL."""
+    return F.nullif(F.array_position(F.array(*[F.lit(v) for v in levels]), _col(value)), F.lit(0))

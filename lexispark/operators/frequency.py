@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexispark.operators.positions import global_index
 from lexispark.session import materialize
 
 
@@ -130,3 +131,18 @@ def cloud_weights(counts: DataFrame, term: str = "word", n: str = "n", max_words
     top = counts.orderBy(F.col(n).desc(), F.col(term).asc()).limit(max_words)
     biggest = counts.select(F.max(n)).scalar()
     return top.select(term, n, (F.col(n) / biggest.cast("double")).alias("weight"))
+
+
+def label_order(df: DataFrame, label: str, value: str, stat: str = "mean", out: str = "order") -> DataFrame:
+    """``(label, stat, order)``: each label with the mean or median of ``value`` and its 1-based rank, ascending.
+
+    Ties in the statistic go to the label in ascending order, so orders are
+    distinct.  Labels are numbered by a distributed global index, so a long
+    list of labels (every word of a corpus, say) is never ranked in one task.
+    """
+    agg = F.avg(value) if stat == "mean" else F.median(value) if stat == "median" else None
+    if agg is None:
+        raise ValueError("stat must be 'mean' or 'median'")
+    stats = df.groupBy(label).agg(agg.cast("double").alias(stat))
+    ranked = global_index(stats, [stat, label], "__i")
+    return ranked.select(label, stat, (F.col("__i") + 1).alias(out))

@@ -91,8 +91,8 @@ def sections(df: DataFrame, size: int, position: str = "linenumber", out: str =
     return out_df
 
 
-def global_index(df: DataFrame, order_by: str, out: str = "index", partitions: int | None = None) -> DataFrame:
-    """Add the 0-based position of each row in the whole table, by ``order_by`` (unique values).
+def global_index(df: DataFrame, order_by: str | Sequence[str], out: str = "index", partitions: int | None = None) -> DataFrame:
+    """Add the 0-based position of each row in the whole table, by ``order_by`` (one or more columns, unique together).
 
     A window without a partition key would pull every row into one task.
     Instead the rows are range-partitioned on the key, sorted inside each
@@ -105,8 +105,9 @@ def global_index(df: DataFrame, order_by: str, out: str = "index", partitions: i
 
     spark = df.sparkSession
     shared_dir(spark)
+    keys = [order_by] if isinstance(order_by, str) else list(order_by)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = df.repartitionByRange(max(1, n), F.col(order_by)).sortWithinPartitions(order_by).checkpoint()
+    placed = df.repartitionByRange(max(1, n), *[F.col(k) for k in keys]).sortWithinPartitions(*keys).checkpoint()
     tagged = placed.select(
         "*",
         F.spark_partition_id().alias("__part"),

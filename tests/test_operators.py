@@ -331,3 +331,17 @@ def test_global_index_with_more_partitions_than_rows(spark):
     assert got == {"a": 0, "b": 1, "c": 2}
     empty = spark.createDataFrame([], "term string")
     assert global_index(empty, "term", partitions=4).count() == 0
+
+
+def test_label_order_and_level_index(spark):
+    from lexispark.functions.text import level_index
+    from lexispark.operators.frequency import label_order
+
+    rows = [("b", 1.0), ("b", 3.0), ("a", 2.0), ("c", 5.0), ("c", 0.0), ("c", 1.0), ("d", 2.0)]
+    df = spark.createDataFrame(rows, "label string, x double")
+    got = {r.label: (r.mean, r.order) for r in label_order(df, "label", "x").collect()}
+    assert got == {"a": (2.0, 1), "b": (2.0, 2), "c": (2.0, 3), "d": (2.0, 4)}
+    med = {r.label: r.order for r in label_order(df, "label", "x", stat="median").collect()}
+    assert med == {"c": 1, "a": 2, "b": 3, "d": 4}
+    idx = df.select("label", level_index("label", ["c", "a"]).alias("i")).distinct().collect()
+    assert {r.label: r.i for r in idx} == {"a": 2, "b": None, "c": 1, "d": None}
