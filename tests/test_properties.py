@@ -75,3 +75,25 @@ def test_matrix_round_trip_undoes_the_matrix(spark, cells):
     back = matrix_to_cells(to_matrix(kept, vocab, document_index(kept)), vocab)
     want = sorted((r.document, r.term, float(r.n)) for r in kept.collect())
     assert sorted(tuple(r) for r in back.collect()) == want
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.integers(-50, 500), st.booleans()), min_size=1, max_size=40, unique_by=lambda r: (r[0], r[1])),
+    st.integers(1, 60),
+    st.booleans(),
+)
+def test_block_numbering_equals_a_plain_row_number(spark, rows, block, with_copies):
+    from lexispark.operators.positions import number_rows
+
+    data = rows + (rows[: len(rows) // 2] if with_copies else [])
+    df = spark.createDataFrame(data, "g int, k long, flag boolean")
+    got = number_rows(df, ["g"], "k", out="pos", flag=F.col("flag"), flag_out="running", rows_per_block=block, copies=with_copies)
+    got = sorted((r.g, r.k, r.pos, r.running) for r in got.collect())
+    want = []
+    for g in {r[0] for r in rows}:
+        running = 0
+        for i, (_, k, flag) in enumerate(sorted(r for r in rows if r[0] == g), start=1):
+            running += flag
+            want.append((g, k, i, running))
+    assert got == sorted(want)
