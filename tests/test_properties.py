@@ -97,3 +97,13 @@ def test_block_numbering_equals_a_plain_row_number(spark, rows, block, with_copi
             running += flag
             want.append((g, k, i, running))
     assert got == sorted(want)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 5)), min_size=1, max_size=30), st.integers(1, 4))
+def test_top_k_keeps_rows_with_fewer_than_k_larger_values(spark, rows, k):
+    data = [(g, i, v) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g int, id int, v int")
+    got = sorted(r.id for r in fq.top_k_per_group(df, ["g"], "v", k).collect())
+    want = sorted(i for g, i, v in data if sum(1 for g2, _, v2 in data if g2 == g and v2 > v) < k)
+    assert got == want
