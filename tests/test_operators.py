@@ -345,3 +345,11 @@ def test_label_order_and_level_index(spark):
     assert med == {"c": 1, "a": 2, "b": 3, "d": 4}
     idx = df.select("label", level_index("label", ["c", "a"]).alias("i")).distinct().collect()
     assert {r.label: r.i for r in idx} == {"a": 2, "b": None, "c": 1, "d": None}
+
+
+def test_lines_split_windows_line_ends_and_keep_inner_spaces(spark):
+    from lexispark.operators.tokens import lines
+
+    df = spark.createDataFrame([(1, "First  line\r\nSecond\r\n\r\n  third  ")], "id int, text string")
+    got = [(r.line_pos, r.line) for r in lines(df, to_lower=False).orderBy("line_pos").collect()]
+    assert got == [(1, "First  line"), (2, "Second"), (3, "  third  ")]
