@@ -95,3 +95,17 @@ def repeated_run_words(words: np.ndarray, size: int = 5) -> int:
     np.add.at(steps, again, 1)
     np.add.at(steps, again + size, -1)
     return int(np.count_nonzero(np.cumsum(steps)))
+
+
+def span_hashes(raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash for each ``raw[bounds[k]:bounds[k + 1]]``, taken in blocks so that memory stays small."""
+    found, k = np.empty(len(bounds) - 1, np.uint64), 0
+    while k < len(found):
+        stop = max(k + 1, int(np.searchsorted(bounds, bounds[k] + _BLOCK_BYTES)) - 1)
+        block, at = raw[bounds[k] : bounds[stop]], bounds[k : stop + 1] - bounds[k]
+        up, down = _POWERS.upto(len(block))
+        sums = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[block] * up, out=sums[1:])
+        found[k:stop] = mix(np.diff(sums[at]) * down[at[:-1]] + np.diff(at).astype(np.uint64))
+        k = stop
+    return found

@@ -1,46 +1,85 @@
 """Fast encoding of many texts with a ``tokenizers`` file.
 
-The tokenizers used here never join a word to what comes before a single space
-or to a full stop or comma after it, so a text can be cut there and encoded
-piece by piece with the same result.  Pieces recur all the time; each worker
-remembers their ids.
+The tokenizers used here never join the end of a word to the white space after
+it, nor an ASCII letter to a full stop or comma.  So a text can be cut there and
+encoded piece by piece with the same result.  Pieces recur all the time; each
+worker remembers their ids, by a 64-bit hash, and puts texts together from them
+with array operations.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
 
-_CUT = re.compile(r"(?<=\S)(?= \S)|(?<=\w)(?=[.,])")
+from lexispark.llm.text_arrays import WHITE_BYTES, span_hashes
+
+_LETTERS = np.zeros(256, bool)
+_LETTERS[[*range(65, 91), *range(97, 123)]] = True
+_STOPS = np.zeros(256, bool)
+_STOPS[[ord("."), ord(",")]] = True
 
 
 class WordTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids; strings of special tokens count as ordinary text."""
 
-    def __init__(self, path: str, max_pieces: int = 1_000_000) -> None:
+    def __init__(self, path: str, max_pieces: int = 6_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
         self.max_pieces = max_pieces
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)  # sorted
+        self.starts = self.sizes = np.zeros(0, np.int64)  # of each hash's ids in self.ids
+        self.ids = np.zeros(0, "<u4")
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens; a null text has none."""
-        split = [_CUT.split(t) if t else [] for t in texts]
-        if len(self.known) > self.max_pieces:
-            self.known.clear()
-        known = self.known
-        new = list({p for pieces in split for p in pieces if p not in known})
-        for k in range(0, len(new), 20_000):
-            part = new[k : k + 20_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        data = [(t or "").encode("utf-8", "replace") for t in texts]
+        ends = np.cumsum([len(d) for d in data])
+        joined = b"".join(data)
+        if not joined:
+            return [b""] * len(texts)
+        raw = np.frombuffer(joined, np.uint8)
+        white = WHITE_BYTES[raw]
+        cut = np.ones(len(raw) + 1, bool)
+        cut[1:-1] = (white[1:] & ~white[:-1]) | (_STOPS[raw[1:]] & _LETTERS[raw[:-1]])
+        cut[ends] = True
+        bounds = np.flatnonzero(cut)
+        hashes = span_hashes(raw, bounds)
+        distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        at = self._find(distinct, first, bounds, joined)
+        starts, sizes = self.starts[at][place], self.sizes[at][place]
+        after = np.cumsum(sizes)
+        ids = self.ids[np.repeat(starts - after + sizes, sizes) + np.arange(after[-1])]
+        text_ends = np.append(0, after)[np.searchsorted(bounds, np.append(0, ends))]
+        return [ids[a:b].tobytes() for a, b in zip(text_ends, text_ends[1:])]
+
+    def _find(self, distinct: np.ndarray, first: np.ndarray, bounds: np.ndarray, joined: bytes) -> np.ndarray:
+        """Where each distinct piece stands among the known ones; new pieces are encoded first."""
+        if len(self.hashes) > self.max_pieces:
+            self._forget()
+        near = np.minimum(np.searchsorted(self.hashes, distinct), max(0, len(self.hashes) - 1))
+        new = np.flatnonzero(self.hashes[near] != distinct) if len(self.hashes) else np.arange(len(distinct))
+        if len(new):
+            pieces = [joined[a:b].decode() for a, b in zip(bounds[first[new]].tolist(), bounds[first[new] + 1].tolist())]
+            found = []
+            for k in range(0, len(pieces), 20_000):
+                found += [e.ids for e in self.tokenizer.encode_batch_fast(pieces[k : k + 20_000], add_special_tokens=False)]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            hashes = np.concatenate([self.hashes, distinct[new]])
+            order = np.argsort(hashes, kind="stable")
+            self.hashes = hashes[order]
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])[order]
+            self.sizes = np.concatenate([self.sizes, sizes])[order]
+            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), "<u4", int(sizes.sum()))])
+        return np.searchsorted(self.hashes, distinct)
 
 
 @lru_cache(maxsize=2)
