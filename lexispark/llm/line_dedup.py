@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexispark.llm.text_arrays import _POWERS, mix, word_hashes
+from lexispark.llm.text_arrays import located_words, mix, powers, word_hashes
 from lexispark.session import materialize
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -25,7 +25,7 @@ LEAST_WORDS = 5
 WHOLE, SHORTENED, CHANGED = 0, 1, 2
 
 _LINES = pa.list_(pa.struct([("line", pa.int32()), ("a", pa.int64()), ("b", pa.int64()), ("ends", pa.list_(pa.int64()))]))
-_KEYS = pa.list_(pa.struct([("line", pa.int32()), ("key", pa.int64()), ("role", pa.int8())]))
+_KEYS = pa.list_(pa.struct([("key", pa.int64()), ("role", pa.int8())]))
 
 
 def line_words(line: str) -> np.ndarray:
@@ -37,23 +37,10 @@ def _number(n: int) -> np.uint64:
 
 
 def _sums(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    up, down = _POWERS.upto(len(words) + 1)
+    up, down = powers(len(words) + 1)
     return np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:-1])]), down
 
 
-def end_keys(words: np.ndarray) -> list[int]:
-    """Keys of a line's first and last few words; lines one edit apart have one in common."""
-    n = len(words)
-    if n < LEAST_WORDS - 1:
-        return []
-    sums, down = _sums(words)
-    size = 1 << ((n // 2).bit_length() - 1)
-    found = []
-    for k in (size, size // 2) if n == 2 * size and n >= LEAST_WORDS else (size,):
-        found += [sums[k : k + 1] ^ _number(2 * k), ((sums[n:] - sums[n - k]) * down[n - k]) ^ _number(2 * k + 1)]
-    return mix(np.concatenate(found)).view(np.int64).tolist()
-
-
 def edit_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys and roles of the line and of all its variants with one word taken out."""
     n = len(words)
@@ -77,32 +64,46 @@ def one_edit(a: np.ndarray, b: np.ndarray) -> bool:
     return bool(np.array_equal(short[first + (len(long) == len(short)) :], long[first + 1 :]))
 
 
-def _summaries(text: str | None) -> list[tuple]:
-    found = []
-    for k, line in enumerate((text or "").split("\n")):
-        words = line_words(line)
-        if len(words):
-            sums, _ = _sums(words)
-            a, b = mix(np.array([sums[-1] ^ _number(len(words)), np.bitwise_xor.reduce(mix(words + sums[:-1]))])).view(np.int64).tolist()
-            found.append((k, a, b, end_keys(words)))
-    return found
+def line_summaries(text: str | None) -> list[tuple]:
+    """For each line with words: its number, two hashes of its words, and keys of its first and last few words.
+
+    Lines one edit apart have one of the latter keys in common: their length
+    is the greatest power of two that fits in half of either line.
+    """
+    data = (text or "").lower().encode("utf-8", "replace")
+    words, starts = located_words(data)
+    if not len(words):
+        return []
+    line_of = np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), starts)
+    a = np.flatnonzero(np.diff(line_of, prepend=-1))
+    b = np.append(a[1:], len(words))
+    sums, down = _sums(words)
+    crossed = np.append(np.zeros(1, np.uint64), np.cumsum(mix(words) * np.arange(1, len(words) + 1, dtype=np.uint64)))
+
+    def span(start: np.ndarray, stop: np.ndarray, kind: int) -> np.ndarray:
+        return mix((sums[stop] - sums[start]) * down[start] ^ mix((stop - start).astype(np.uint64) * _STEP + np.uint64(kind)))
+
+    n = b - a
+    plain = np.append(np.zeros(1, np.uint64), np.cumsum(mix(words)))
+    second = crossed[b] - crossed[a] - (plain[b] - plain[a]) * a.astype(np.uint64)
+    size = 1 << np.maximum(0, np.frexp(np.maximum(1, n // 2))[1] - 1)
+    half = np.where((n == 2 * size) & (n >= LEAST_WORDS), size // 2, size)
+    ends = np.stack([span(a, a + size, 1), span(b - size, b, 2), span(a, a + half, 1), span(b - half, b, 2)], axis=1)
+    found = zip(line_of[a].tolist(), span(a, b, 0).view(np.int64).tolist(), second.view(np.int64).tolist(), n.tolist(),
+                (half != size).tolist(), ends.view(np.int64).tolist())
+    return [(k, x, y, [] if m < LEAST_WORDS - 1 else keys if two else keys[:2]) for k, x, y, m, two, keys in found]
 
 
 def _line_summaries(texts: pa.Array) -> pa.Array:
-    return pa.array([_summaries(t) for t in texts.to_pylist()], _LINES)
+    return pa.array([line_summaries(t) for t in texts.to_pylist()], _LINES)
 
 
-def _edit_keys(texts: pa.Array, lines: pa.Array) -> pa.Array:
-    """For each text, the edit keys of the lines asked for."""
-    offsets, found = [0], []
-    for text, wanted in zip(texts.to_pylist(), lines.to_pylist()):
-        own = text.split("\n")
-        for k in wanted:
-            keys, roles = edit_keys(line_words(own[k]))
-            found.append((np.full(len(keys), k, np.int32), keys, roles))
-        offsets.append(offsets[-1] + sum(len(x[0]) for x in found[len(found) - len(wanted) :]))
-    columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, t) for t in (np.int32, np.int64, np.int8)]
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(_KEYS.value_type)))
+def _edit_keys(lines: pa.Array) -> pa.Array:
+    """The edit keys of each line."""
+    found = [edit_keys(line_words(x)) for x in lines.to_pylist()]
+    offsets = np.cumsum([0, *(len(keys) for keys, _ in found)]).astype(np.int32)
+    columns = [pa.array(np.concatenate([[], *c]).astype(t)) for c, t in zip(zip(*found) if found else ([], []), (np.int64, np.int8))]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=list(_KEYS.value_type)))
 
 
 def _one_edit(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -161,28 +162,26 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         ends.join(shared, "end").groupBy("first.doc_id", "first.version").agg(F.collect_set("first.line").alias("lines"))
         .select(F.struct("doc_id", "version").alias("doc"), "lines")
     )
-    keys_of = F.arrow_udf(_edit_keys, "array<struct<line int, key long, role tinyint>>")
-    here = F.struct("doc_id", "version")
-    companions = texts.dropna(subset=["text"]).join(wanted, _same_document(here, F.col("doc")))
-    keys = materialize(
-        companions.select("doc_id", "version", F.explode(keys_of("text", "lines")).alias("k"))
-        .select("k.key", "k.role", F.struct("doc_id", "version", "k.line").alias("at"))
+    keys_of = F.arrow_udf(_edit_keys, "array<struct<key long, role tinyint>>")
+    found = texts.join(wanted, _same_document(F.struct("doc_id", "version"), F.col("doc"))).select(
+        "doc_id", "version", F.split("text", "\n").alias("own"), F.explode("lines").alias("line")
+    )
+    # Numbers in order of document and line stand for the lines from here on.
+    companions = materialize(
+        found.select(F.struct("doc_id", "version", "line").alias("at"), F.element_at("own", F.col("line") + 1).alias("words"))
+        .repartitionByRange("at").sortWithinPartitions("at")
     )
+    companions = materialize(companions.withColumn("id", F.monotonically_increasing_id()))
+    keys = companions.select("id", F.explode(keys_of("words")).alias("k")).select("id", "k.key", "k.role")
     met = materialize(
         keys.groupBy("key").agg(
-            F.min(F.when(F.col("role") != SHORTENED, F.col("at"))).alias("whole"),
-            F.min(F.when(F.col("role") != WHOLE, F.col("at"))).alias("cut"),
-            F.min("at").alias("least"), F.max("at").alias("most"),
+            F.min(F.when(F.col("role") != SHORTENED, F.col("id"))).alias("whole"),
+            F.min(F.when(F.col("role") != WHOLE, F.col("id"))).alias("cut"),
+            F.min("id").alias("least"), F.max("id").alias("most"),
         ).filter("least != most").select("key", "whole", "cut")
     )
     earlier = F.when(F.col("role") == WHOLE, F.col("cut")).otherwise(F.col("whole"))
-    pairs = materialize(keys.join(met, "key").select("at", earlier.alias("earlier")).filter("earlier < at").distinct())
-
-    def line_of(name: str) -> DataFrame:
-        """The text of the lines that ``pairs`` names."""
-        own = pairs.select(F.col(name)).distinct()
-        found = texts.join(own, _same_document(here, F.col(name)))
-        return found.select(name, F.element_at(F.split("text", "\n"), F.col(name)["line"] + 1).alias(f"{name}_line"))
-
-    both = pairs.join(line_of("at"), "at").join(line_of("earlier"), "earlier")
-    return both.filter(F.arrow_udf(_one_edit, "boolean")("at_line", "earlier_line")).select(F.col("at").alias("first")).distinct()
+    pairs = keys.join(met, "key").select("id", earlier.alias("earlier")).filter("earlier < id").distinct()
+    first = companions.select(F.col("id").alias("earlier"), F.col("words").alias("earlier_words"))
+    both = materialize(pairs).join(companions, "id").join(first, "earlier")
+    return both.filter(F.arrow_udf(_one_edit, "boolean")("words", "earlier_words")).select(F.col("at").alias("first")).distinct()

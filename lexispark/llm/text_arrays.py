@@ -46,6 +46,7 @@ class _Powers:
 
 
 _POWERS = _Powers()
+powers = _POWERS.upto
 
 
 def _blocks(data: bytes):
@@ -62,7 +63,12 @@ def _blocks(data: bytes):
 
 def word_hashes(data: bytes) -> np.ndarray:
     """A 64-bit hash for each word of UTF-8 text, in order."""
-    found = []
+    return located_words(data)[0]
+
+
+def located_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word and the byte where it starts."""
+    found, places, at = [], [], 0
     for block in _blocks(data):
         raw = np.frombuffer(block, np.uint8)
         edges = np.flatnonzero(np.diff(~WHITE_BYTES[raw], prepend=False, append=False))
@@ -71,7 +77,9 @@ def word_hashes(data: bytes) -> np.ndarray:
         sums = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[raw] * up, out=sums[1:])
         found.append(mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)))
-    return found[0] if len(found) == 1 else np.concatenate(found)
+        places.append(starts + at)
+        at += len(block)
+    return (found[0], places[0]) if len(found) == 1 else (np.concatenate(found), np.concatenate(places))
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
