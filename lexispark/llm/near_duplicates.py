@@ -30,44 +30,70 @@ def runs(text: str, size: int) -> np.ndarray:
     return shingle_hashes(word_hashes(text.lower().encode("utf-8", "replace")), size)
 
 
-def prob_minhash(elements: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
-    """The element that arrives first at each register; the more weight, the earlier its arrivals."""
-    first, owner = np.full(registers, np.inf), np.zeros(registers, np.uint64)
+def prob_minhash(texts: np.ndarray, elements: np.ndarray, weights: np.ndarray, n_texts: int, registers: int) -> np.ndarray:
+    """For each text and register, the element that arrives first; the more weight, the earlier its arrivals.
+
+    ``texts`` has the number of the text that each element belongs to.  Every
+    text needs an element.
+    """
+    first, owner = np.full(n_texts * registers, np.inf), np.zeros(n_texts * registers, np.uint64)
     time, state = np.zeros(len(elements)), elements
     while len(elements):
         state = mix(state + _STEP)
         time = time - np.log1p(-((state >> np.uint64(11)) / 2.0**53)) / weights
-        place = (mix(state ^ _STEP) % np.uint64(registers)).astype(np.int64)
+        place = texts * registers + (mix(state ^ _STEP) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(first, place, time)
         won = time == first[place]
         owner[place[won]] = elements[won]
-        open_ = time < first.max()
-        elements, weights, time, state = elements[open_], weights[open_], time[open_], state[open_]
-    return owner
+        open_ = time < first.reshape(n_texts, registers).max(axis=1)[texts]
+        texts, elements, weights, time, state = texts[open_], elements[open_], weights[open_], time[open_], state[open_]
+    return owner.reshape(n_texts, registers)
 
 
 @lru_cache(maxsize=64)
-def run_set(text: str, size: int) -> np.ndarray:
-    """The distinct runs of a text; one text is often compared with many others in turn."""
-    return np.unique(runs(text, size))
-
-
-def band_keys(text: str, run_words: int, bands: int, rows: int) -> list[int]:
-    """One key per band of ``rows`` registers; equal keys make two texts candidates.  No words, no keys."""
-    found, counts = np.unique(runs(text, run_words), return_counts=True)
-    if not len(found):
-        return []
-    registers = prob_minhash(found, 1 + np.log(counts), bands * rows).reshape(bands, rows)
-    keys = np.arange(1, bands + 1, dtype=np.uint64) * _STEP
-    for column in registers.T:
-        keys = mix(keys ^ column) + _STEP
-    return keys.view(np.int64).tolist()
-
-
-def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Jaccard similarity of two sorted arrays without repeats."""
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return shared / max(1, len(a) + len(b) - shared)
+def weighted_runs(text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of a text in order, and their weights, which grow slowly with repetition."""
+    found, counts = np.unique(runs(text, size), return_counts=True)
+    return found, 1 + np.log(counts)
+
+
+def band_keys(texts: list[str | None], run_words: int, bands: int, rows: int) -> list[list[int]]:
+    """For each text, a key per band of ``rows`` registers; equal keys make two texts candidates.  No words, no keys."""
+    keys: list[list[int]] = [[] for _ in texts]
+    for start in range(0, len(texts), 200):
+        sets = [(k, *weighted_runs.__wrapped__(texts[k] or "", run_words)) for k in range(start, min(start + 200, len(texts)))]
+        sets = [x for x in sets if len(x[1])]
+        if not sets:
+            continue
+        own = np.repeat(np.arange(len(sets)), [len(x[1]) for x in sets])
+        elements, weights = (np.concatenate([x[i] for x in sets]) for i in (1, 2))
+        registers = prob_minhash(own, elements, weights, len(sets), bands * rows).reshape(len(sets), bands, rows)
+        found = np.tile(np.arange(1, bands + 1, dtype=np.uint64) * _STEP, (len(sets), 1))
+        for k in range(rows):
+            found = mix(found ^ registers[:, :, k]) + _STEP
+        for (k, *_), own_keys in zip(sets, found.view(np.int64).tolist()):
+            keys[k] = own_keys
+    return keys
+
+
+def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Probability Jaccard similarity of two texts' weighted runs; with equal weights, plain Jaccard.
+
+    That is the sum over shared runs i of 1 / sum_j max(a_j / a_i, b_j / b_i).
+    In order of a_j / b_j, the first term is the greater one for all j from
+    some place on, so two running sums give every inner sum.
+    """
+    (runs_a, weights_a), (runs_b, weights_b) = a, b
+    _, at_a, at_b = np.intersect1d(runs_a, runs_b, assume_unique=True, return_indices=True)
+    if not len(at_a):
+        return 0.0
+    x, y = weights_a[at_a], weights_b[at_b]
+    order = np.argsort(x / y)
+    x, y = x[order], y[order]
+    only_a, only_b = weights_a.sum() - x.sum(), weights_b.sum() - y.sum()
+    above = only_a + np.cumsum(x[::-1])[::-1] - x
+    below = only_b + np.cumsum(y)
+    return float(np.sum(1 / (above / x + below / y)))
 
 
 def near_duplicates(
@@ -77,21 +103,21 @@ def near_duplicates(
     """``(doc_id, digest, class_id, class_size, kept)`` for every row.
 
     Rows are in one class when a chain of texts links them, each with at least
-    ``threshold`` of its five-word runs in common with the next.  Equal texts
+    ``threshold`` of its weighted five-word runs in common with the next.  Equal texts
     are compared once, as one.  ``class_id`` is the smallest id of the class,
     and one row with that id is ``kept``.  Texts without words are near copies
     of equal texts only; null counts as empty.  ``digest`` is the text's MD5,
     which with the id finds a row again.
 
     A pair at 0.8 shares a band with probability 0.997, a pair at 0.5 with
-    0.17.  In each band, members are compared with one of them, drawn anew for
-    odd and even bands; those that differ from it are compared with another
-    of them, until none is left.
+    0.17.  In each band, all members are compared with one of them, drawn in
+    three different orders over the bands, so that a group of any size costs a
+    few comparisons per member and no member's links hang on one draw.
     """
 
     @F.arrow_udf("array<long>")
     def keys(texts: pa.Array) -> pa.Array:
-        return pa.array([band_keys(t or "", run_words, bands, rows) for t in texts.to_pylist()], pa.list_(pa.int64()))
+        return pa.array(band_keys(texts.to_pylist(), run_words, bands, rows), pa.list_(pa.int64()))
 
     digest = F.md5(F.coalesce(F.col(text), F.lit("")))
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), digest.alias("digest"))
@@ -122,21 +148,13 @@ def near_duplicates(
 
 def _similar_pairs(docs: DataFrame, members: DataFrame, bands_of: DataFrame, threshold: float, run_words: int) -> DataFrame:
     """Pairs ``(a, b)`` of texts that share a band and are similar in full."""
-    found = None
-    members_left = bands_of
-    while True:
-        drawn = F.xxhash64("node", F.col("band") % 2)
-        centres = materialize(
-            members_left.groupBy("key").agg(F.min_by("node", drawn).alias("centre"), F.count("*").alias("n")).filter("n > 1").drop("n")
-        )
-        candidates = materialize(members_left.join(centres, "key").filter("node != centre"))
-        if candidates.isEmpty():
-            return found if found is not None else candidates.select(F.col("node").alias("a"), F.col("node").alias("b"))
-        pairs = candidates.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-        similar = materialize(_compared(docs, members, materialize(pairs), run_words).filter(F.col("similarity") >= threshold).select("a", "b"))
-        found = similar if found is None else found.unionByName(similar)
-        same = (F.least("node", "centre") == F.col("a")) & (F.greatest("node", "centre") == F.col("b"))
-        members_left = candidates.join(similar, same, "left_anti").select("node", "band", "key")
+    drawn = F.xxhash64("node", F.col("band") % 3)
+    centres = materialize(
+        bands_of.groupBy("key").agg(F.min_by("node", drawn).alias("centre"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    )
+    met = bands_of.join(centres, "key").filter("node != centre")
+    pairs = materialize(met.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
+    return materialize(_compared(docs, members, pairs, run_words).filter(F.col("similarity") >= threshold).select("a", "b"))
 
 
 def _compared(docs: DataFrame, members: DataFrame, pairs: DataFrame, run_words: int) -> DataFrame:
@@ -144,7 +162,7 @@ def _compared(docs: DataFrame, members: DataFrame, pairs: DataFrame, run_words:
 
     @F.arrow_udf("double")
     def compared(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([similarity(run_set(x, run_words), run_set(y, run_words)) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
+        return pa.array([similarity(weighted_runs(x, run_words), weighted_runs(y, run_words)) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
 
     named = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
     wanted = materialize(members.join(named, "row", "left_semi").select(F.col("row").alias("node"), F.col("doc_id").alias("id"), "digest"))
