@@ -23,7 +23,7 @@ from lexispark.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are likelier harmless than toxic, judged by what all labels teach."""
     labels = read_table(spark, sf_dir, "labels", ["doc_id", "toxic"]).withColumnRenamed("toxic", "label")
-    return score_toxicity(docs, labels).filter("toxicity < 0.5").select(*docs.columns)
+    return score_toxicity(docs, labels, out="__toxicity").filter("__toxicity < 0.5").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,26 +31,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Documents that had no words before stay as they are.
     """
-    cleaned = remove_repeated_lines(docs)
-    text = F.col("line_dedup.text")
-    emptied = (F.size("line_dedup.removed") > 0) & ~text.rlike("[^\\x20\\x09-\\x0D]")
+    cleaned = remove_repeated_lines(docs, out="__lines")
+    text = F.col("__lines.text")
+    emptied = (F.size("__lines.removed") > 0) & ~text.rlike("[^\\x20\\x09-\\x0D]")
     own = {"text": text, "n_chars": F.length(text).cast("long")}
     return cleaned.filter(~F.coalesce(emptied, F.lit(False))).select(*[own[c].alias(c) if c in own else c for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near copies."""
-    kept = near_duplicates(docs).filter("kept").select(F.struct("doc_id", "digest").alias("kept"))
+    kept = near_duplicates(docs).filter("kept").select(F.struct("doc_id", "digest").alias("__kept"))
     here = F.md5(F.coalesce("text", F.lit("")))
-    found = docs.join(kept, (here == F.col("kept.digest")) & F.col("doc_id").eqNullSafe(F.col("kept.doc_id")), "left_semi")
+    found = docs.join(kept, (here == F.col("__kept.digest")) & F.col("doc_id").eqNullSafe(F.col("__kept.doc_id")), "left_semi")
     return found.dropDuplicates(["doc_id", "text"])
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents so that sources have their target weights."""
-    mixed = mix_sources(docs).filter("mix.copies > 0 OR mix.size = 0")
-    times = F.sequence(F.lit(1), F.greatest("mix.copies", F.lit(1)))
-    return mixed.withColumn("copy", F.explode(times)).select(*docs.columns)
+    mixed = mix_sources(docs, out="__mix").filter("__mix.copies > 0 OR __mix.size = 0")
+    times = F.sequence(F.lit(1), F.greatest("__mix.copies", F.lit(1)))
+    return mixed.withColumn("__copy", F.explode(times)).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -114,8 +114,8 @@ def _same_document(left: Column, right: Column) -> Column:
     return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["version"] == right["version"])
 
 
-def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Add ``line_dedup``, a struct of the numbers of removed lines and the text without them, to every row.
+def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", out: str = "line_dedup") -> DataFrame:
+    """Add ``out``, a struct of the numbers of removed lines and the text without them, to every row.
 
     A line goes if an earlier line, by document id and then by place, has the
     same words, or all but one of at least five.  Case and white space do not
@@ -139,16 +139,15 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         lines.drop("ends").join(judged, ["a", "b"])
         .filter(F.col("near") | (F.col("at") != F.col("first")))
         .groupBy("at.doc_id", "at.version").agg(F.sort_array(F.collect_set("at.line")).alias("removed"))
-        .select(F.struct("doc_id", "version").alias("doc"), "removed")
+        .select(F.struct("doc_id", "version").alias("__doc"), F.col("removed").alias("__removed"))
     )
     here = F.struct(F.col(doc_id).alias("doc_id"), version.alias("version"))
-    numbers = F.coalesce("removed", F.array().cast("array<int>"))
+    numbers = F.coalesce("__removed", F.array().cast("array<int>"))
     kept = F.filter(F.split(F.col(text), "\n"), lambda _, k: ~F.array_contains(numbers, k))
     clean = F.when(F.size(numbers) == 0, F.col(text)).otherwise(F.array_join(kept, "\n"))
     return (
-        docs.join(removed, _same_document(here, F.col("doc")), "left")
-        .withColumn("line_dedup", F.struct(numbers.alias("removed"), clean.alias("text")))
-        .select(*docs.columns, "line_dedup")
+        docs.join(removed, _same_document(here, F.col("__doc")), "left")
+        .select(*[c for c in docs.columns if c != out], F.struct(numbers.alias("removed"), clean.alias("text")).alias(out))
     )
 
 

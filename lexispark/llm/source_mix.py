@@ -83,8 +83,8 @@ def solve_tilts(lengths: DataFrame, targets: DataFrame, tolerance: float = 1e-6,
     return state.drop("error")
 
 
-def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **targets) -> DataFrame:
-    """Add the struct ``mix`` to every row: size, source_size, target and copies (0 to ``MOST_COPIES``).
+def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", out: str = "mix", **targets) -> DataFrame:
+    """Add the struct ``out`` to every row: size, source_size, target and copies (0 to ``MOST_COPIES``).
 
     Rates are rounded up or down to whole copies: within a source, documents
     are rounded up in a random but repeatable order, likelier ones first, until
@@ -100,8 +100,8 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
 
     def with_plan(rows: DataFrame, plan: DataFrame, size: Column, key: Column, name: Column) -> DataFrame:
         """Add the source's plan, the whole copies and the place in the order of rounding up, from 0 to 1."""
-        joined = rows.join(bounded_broadcast(plan.select(F.struct(*plan.columns).alias("plan"))), name.eqNullSafe(F.col("plan.source")))
-        rate = F.coalesce(_rate(F.col("plan.tilt"), size), F.lit(float(MOST_COPIES)))
+        joined = rows.join(bounded_broadcast(plan.select(F.struct(*plan.columns).alias("__plan"))), name.eqNullSafe(F.col("__plan.source")))
+        rate = F.coalesce(_rate(F.col("__plan.tilt"), size), F.lit(float(MOST_COPIES)))
         draw = F.pmod(F.xxhash64(key, size), F.lit(1 << 40)) / float(1 << 40)
         return (
             joined.withColumn("__whole", F.floor(rate))
@@ -122,9 +122,9 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
 
     size = n_words(text)
     applied = with_plan(docs.withColumn("__size", size), plan, F.col("__size"), F.col(doc_id), F.col(source))
-    copies = F.col("__whole") + F.coalesce(F.col("__order") < F.col("plan.cut"), F.lit(False)).cast("long")
-    mix = F.struct(F.col("__size").alias("size"), F.col("plan.source_size"), F.col("plan.target"), copies.alias("copies"))
-    return applied.withColumn("mix", mix).select(*docs.columns, "mix")
+    copies = F.col("__whole") + F.coalesce(F.col("__order") < F.col("__plan.cut"), F.lit(False)).cast("long")
+    mix = F.struct(F.col("__size").alias("size"), F.col("__plan.source_size"), F.col("__plan.target"), copies.alias("copies"))
+    return applied.select(*[c for c in docs.columns if c != out], mix.alias(out))
 
 
 def _advance_cut(placed: DataFrame, plan: DataFrame, width: float) -> DataFrame:

@@ -144,8 +144,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.05, steps: int
     return weights
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", max_labelled: int = 20_000) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, to every row, learned from ``labels(doc_id, label)``.
+def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", max_labelled: int = 20_000, out: str = "toxicity") -> DataFrame:
+    """Add ``out``, from 0 to 1, to every row, learned from ``labels(doc_id, label)``.
 
     Whole texts are scored where they are read.  Words and coefficients are
     learned from about ``max_labelled`` labelled documents at most, chosen by
@@ -170,4 +170,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
         x = np.array([[*findings(t, weights), 1.0] for t in texts.to_pylist()]).reshape(-1, 4)
         return pa.array(1 / (1 + np.exp(-np.clip(x @ coefficients, -30, 30))))
 
-    return docs.withColumn("toxicity", F.arrow_udf(score, "double")(F.col(text)))
+    return docs.withColumn(out, F.arrow_udf(score, "double")(F.col(text)))
