@@ -97,18 +97,18 @@ DUTCH_MONTHS = ("jan", "feb", "mrt", "apr", "mei", "jun", "jul", "aug", "sep", "
 def parse_day_first_date(text: Column | str, months: Sequence[str] = DUTCH_MONTHS) -> Column:
     """Parse ``d-m-yyyy``, ``dd/mm/yyyy`` or ``d mon yyyy`` (mon an abbreviation).
 
-    Anything else, an impossible date, a two-digit year, empty text or NULL
+    Both separators must be the same.  Anything else, an impossible date, a two-digit year, empty text or NULL
     gives NULL.  Only four-digit years are read.  One pattern captures day,
     numeric month or month name, and year, and the month name is looked up
     by its position in ``months``, so the expression stays small enough for
     whole-stage code generation.
     """
-    c = F.trim(_col(text))
-    pattern = r"^(\d{1,2})(?:[-/](\d{1,2})[-/]| ([a-z]{3}) )(\d{4})$"
+    c = _col(text)
+    pattern = r"^(\d{1,2})(?:([-/])(\d{1,2})\2| ([a-z]{3}) )(\d{4})$"
     day = F.regexp_extract(c, pattern, 1)
-    month_num = F.regexp_extract(c, pattern, 2)
-    month_name = F.regexp_extract(c, pattern, 3)
-    year = F.regexp_extract(c, pattern, 4)
+    month_num = F.regexp_extract(c, pattern, 3)
+    month_name = F.regexp_extract(c, pattern, 4)
+    year = F.regexp_extract(c, pattern, 5)
     by_name = F.nullif(F.array_position(F.array(*[F.lit(m) for m in months]), month_name), F.lit(0))
     month = F.when(month_num != "", month_num.cast("int")).when(month_name != "", by_name.cast("int"))
     return F.when(year != "", _checked_date(year.cast("int"), month, day.cast("int")))

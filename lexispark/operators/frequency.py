@@ -10,6 +10,7 @@ turn out small and splits skewed partitions when they do not.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def term_frequency(counts: DataFrame, doc: Sequence[str], n: str = "n", total: s
     """Add each document's total and ``tf = n / total``."""
     doc = list(doc)
     counts = materialize(counts)
-    totals = counts.groupBy(*doc).agg(F.sum(n).alias(total))
+    totals = materialize(counts.groupBy(*doc).agg(F.sum(n).alias(total)))
     return counts.join(totals, on=doc, how="inner").withColumn(tf, F.col(n) / F.col(total))
 
 
@@ -42,12 +43,14 @@ def tf_idf(counts: DataFrame, doc: Sequence[str], term: str, n: str = "n") -> Da
     scores 0.  Documents are those present in ``counts``; the weights use
     exactly the rows given, so filter before calling if totals should exclude
     something.  The counts are materialized once (see ``materialize``) since
-    three branches read them.
+    three branches read them.  So are both aggregates: Spark splits a skewed
+    join partition only if neither side is an aggregate on the join key, and a
+    term in every document, or a long document, is such a skewed key.
     """
     doc = list(doc)
     counts = materialize(counts)
-    totals = counts.groupBy(*doc).agg(F.sum(n).alias("__total"))
-    doc_freq = counts.groupBy(term).agg(F.count(F.lit(1)).alias("__docs"))
+    totals = materialize(counts.groupBy(*doc).agg(F.sum(n).alias("__total")))
+    doc_freq = materialize(counts.groupBy(term).agg(F.count(F.lit(1)).alias("__docs")))
     n_docs = totals.select(F.count(F.lit(1))).scalar()
     return (
         counts.join(totals, on=doc, how="inner")
@@ -81,11 +84,6 @@ def top_k_overall(df: DataFrame, value: str, k: int) -> DataFrame:
     return df.filter(F.col(value) >= kth)
 
 
-def first_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """Exactly the first k rows under a total order (no ties kept)."""
-    return df.orderBy(*order).limit(k)
-
-
 def word_ranks(counts: DataFrame, doc: Sequence[str], term: str = "word", n: str = "n", out: str = "rank") -> DataFrame:
     """Rank terms within each document by descending count, ties by term, so ranks are distinct.
 
@@ -112,16 +110,19 @@ def zipf_fit(ranks: DataFrame, lo: int = 10, hi: int = 500, rank: str = "rank",
     )
 
 
-def frequency_histogram(tf_table: DataFrame, by: Sequence[str], tf: str = "tf", upper: float = 0.0009, bins: int = 30) -> DataFrame:
-    """Equal-width histogram of term frequencies in ``[0, upper]``, per group.
+def frequency_histogram(
+    counts: DataFrame, by: Sequence[str], n: str = "n", total: str = "total", upper: float = 0.0009, bins: int = 30
+) -> DataFrame:
+    """Equal-width histogram of the term frequencies ``n / total`` in ``[0, upper]``, per group.
 
     Bin b holds ``(b-1)*w <= tf < b*w`` with ``w = upper / bins``; ``tf = upper``
-    falls in the last bin; larger values are left out.  Returns the number of
-    distinct terms per (group, bin) that is not empty.
+    falls in the last bin; larger values are left out.  Bins are found in whole
+    numbers, so a frequency on an edge never slips below it.  Returns the
+    number of distinct terms per (group, bin) that is not empty.
     """
-    width = upper / bins
-    binned = tf_table.filter(F.col(tf) <= F.lit(upper)).withColumn(
-        "bin", F.least(F.floor(F.col(tf) / F.lit(width)) + 1, F.lit(bins)).cast("int")
+    top, bottom = Fraction(str(upper)).as_integer_ratio()
+    binned = counts.filter(F.col(n) * bottom <= F.col(total) * top).withColumn(
+        "bin", F.least(F.expr(f"(`{n}` * {bins * bottom}L) div (`{total}` * {top}L)") + 1, F.lit(bins)).cast("int")
     )
     return binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("words"))
 

@@ -189,23 +189,22 @@ def word_cloud_weights(
     return fq.cloud_weights(counts, "word", "n", max_words)
 
 
-# Extra stop words for the distinctive terms of technical books: abbreviations, figure and file
-# labels and emphasis fragments that carry no meaning on their own.
-TECHNICAL_STOP_WORDS = ("eq", "co", "rc", "ac", "ak", "bn", "fig", "file", "cg", "cb", "cm", "ab", "_k", "_k_", "_x")
-
-
 def book_terms_custom_stops(
-    spark: SparkSession, data_dir: str, extra_stop_words: tuple[str, ...] = TECHNICAL_STOP_WORDS, k: int = 15
+    spark: SparkSession, data_dir: str, extra_stop_words: tuple[str, ...] | None = None, k: int = 15
 ) -> DataFrame:
     """Top k words per book by tf-idf after removing a caller's own stop words, emphasis marks stripped.
 
-    Only ``extra_stop_words`` are removed (the general stop lists are not), so
+    By default these are the data folder's ``domain`` list.  Only they are
+    removed (the general stop lists are not), so
     the totals and document counts of tf-idf exclude exactly those words.
     Underscores are deleted from each word after scoring, so ``_any_`` is
     shown as ``any``; scores are not merged, so a word can appear twice in a
     book's list, once as written and once stripped.
     """
-    stop = spark.createDataFrame([(w,) for w in extra_stop_words], "word string")
+    if extra_stop_words is None:
+        stop = stop_words(spark, data_dir, ["domain"])
+    else:
+        stop = spark.createDataFrame([(w,) for w in extra_stop_words], "word string")
     kept = remove_stop_words(book_words(spark, data_dir), stop)
     weighted = fq.tf_idf(fq.term_counts(kept, ["book_id"]), ["book_id"], "word")
     top = fq.top_k_per_group(weighted, ["book_id"], "tf_idf", k)

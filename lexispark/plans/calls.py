@@ -190,7 +190,7 @@ def speaker_tf_histogram(spark: SparkSession, data_dir: str, upper: float = 0.00
     calls = spread(read_table(spark, data_dir, "call_transcripts", ["speaker", "aggregated_text"]).filter(F.col("speaker").isNotNull()))
     counts = fq.term_counts(words(calls, "aggregated_text"), ["speaker"])
     tf = fq.term_frequency(counts, ["speaker"])
-    return fq.frequency_histogram(tf, ["speaker"], "tf", upper, bins).select("speaker", "bin", "words")
+    return fq.frequency_histogram(tf, ["speaker"], upper=upper, bins=bins).select("speaker", "bin", "words")
 
 
 def speaker_word_counts(spark: SparkSession, data_dir: str, speakers: Sequence[str] | None = None) -> DataFrame:

@@ -8,18 +8,17 @@ each review.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexispark.functions.text import parse_day_first_date
 from lexispark.operators import frequency as fq
 from lexispark.operators.cleaning import latest_per_key, prepared_reviews, repeatable_sample, typed_reviews, with_clean_text
 from lexispark.operators.stopwords import remove_stop_words
 from lexispark.operators.tokens import words
 from lexispark.session import materialize, new_output_dir
-from lexispark.sources.snapshots import merge_latest, read_current
+from lexispark.sources.snapshots import merge_batches, read_latest
 from lexispark.sources.tables import read_table, spread, stop_words
 
 REVIEW_COLUMNS = [
@@ -38,6 +37,14 @@ def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "resto_reviews", REVIEW_COLUMNS))
 
 
+def dated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(review_id, cleaned, length, review_day)`` of current valid reviews with a day, from the four columns this takes."""
+    raw = read_table(spark, data_dir, "resto_reviews", ["review_id", "review_text", "review_date", "scraped_at"])
+    current = with_clean_text(latest_per_key(raw, ["review_id"], "scraped_at")).filter("valid = 1")
+    dated = current.withColumn("review_day", parse_day_first_date("review_date"))
+    return dated.select("review_id", "cleaned", "length", "review_day").filter(F.col("review_day").isNotNull())
+
+
 def read_review_export(spark: SparkSession, path: str) -> DataFrame:
     """Read raw review CSV exports: header, quoted multi-line fields, ``NA`` as NULL."""
     return (
@@ -106,7 +113,7 @@ def review_sample(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 12
 
 def review_year_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top k distinctive non-stop words of current valid reviews per review year, ties kept."""
-    prepared = review_preparation(spark, data_dir).filter(F.col("review_day").isNotNull())
+    prepared = dated_texts(spark, data_dir)
     docs = prepared.select(F.year("review_day").alias("year"), "cleaned")
     toks = remove_stop_words(words(docs, "cleaned", to_lower=False), stop_words(spark, data_dir))
     weighted = fq.tf_idf(fq.term_counts(toks, ["year"]), ["year"], "word")
@@ -122,7 +129,7 @@ def review_length_quantiles(
     size is summarised without sorting it; its rank error is at most
     ``1 / accuracy`` of the year's count.
     """
-    prepared = review_preparation(spark, data_dir).filter(F.col("review_day").isNotNull())
+    prepared = dated_texts(spark, data_dir)
     per_year = prepared.groupBy(F.year("review_day").alias("year")).agg(
         F.percentile_approx("length", list(probabilities), accuracy).alias("__q"), F.count(F.lit(1)).alias("reviews")
     )
@@ -132,40 +139,16 @@ def review_length_quantiles(
     )
 
 
-def apply_scrape_batches(
-    spark: SparkSession, raw: DataFrame, table_dir: str, days_per_merge: int = 90
-) -> DataFrame:
-    """Merge scrape batches (one per calendar day of ``scraped_at``) into the review table in day order.
-
-    Runs of ``days_per_merge`` consecutive batches are applied as one atomic
-    merge each; since the newest scrape of a review wins whatever the order,
-    this gives the same table as one merge per day with far fewer rewrites.
-    The list of batch days is bounded by the calendar.
-    """
-    day = F.to_date("scraped_at")
-    days = [r[0] for r in raw.select(day.alias("d")).distinct().orderBy("d").collect()]
-    stored = read_current(spark, table_dir)
-    for i in range(0, len(days), max(1, days_per_merge)):
-        chunk = days[i : i + days_per_merge]
-        # A range on the raw timestamp (whole days, session time zone) reaches the Parquet scan as
-        # min/max pruning, so each merge reads only the files and row groups of its days.
-        start = datetime.datetime.combine(chunk[0], datetime.time())
-        end = datetime.datetime.combine(chunk[-1] + datetime.timedelta(days=1), datetime.time())
-        batch = raw.filter((F.col("scraped_at") >= F.lit(start)) & (F.col("scraped_at") < F.lit(end)))
-        stored = merge_latest(spark, table_dir, batch, ["review_id"], "scraped_at")
-    return stored
-
-
-def review_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None, days_per_merge: int = 90) -> DataFrame:
+def review_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """The current review table after merging every scrape batch, newest scrape per review winning.
 
-    The last run of batches is applied a second time, as a rerun after a
-    failure would, and must leave the table unchanged.
+    A batch is one calendar day of ``scraped_at``.  All batches there are enter
+    in one merge, each as a whole.  The last one is merged a second time, as a
+    rerun after a failure would, and leaves the table unchanged.
     """
     table_dir = table_dir or new_output_dir(spark, "review_upsert")
     raw = read_table(spark, data_dir, "resto_reviews", REVIEW_COLUMNS)
-    apply_scrape_batches(spark, raw, table_dir, days_per_merge)
-    last_day = raw.select(F.max(F.to_date("scraped_at"))).scalar()
-    replay = raw.filter(F.to_date("scraped_at") > F.date_sub(last_day, days_per_merge))
-    stored = merge_latest(spark, table_dir, replay, ["review_id"], "scraped_at")
-    return stored.select(*REVIEW_COLUMNS)
+    day = F.to_date("scraped_at")
+    merge_batches(spark, table_dir, raw)
+    merge_batches(spark, table_dir, raw.filter(day == raw.select(F.max(day)).scalar()))
+    return read_latest(spark, table_dir, ["review_id"], "scraped_at").select(*REVIEW_COLUMNS)

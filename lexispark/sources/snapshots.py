@@ -1,19 +1,15 @@
-"""A keyed table kept as committed snapshots, updated by atomic latest-wins merges.
-
-Each merge reads the newest committed snapshot, combines it with a batch,
-keeps per key the row with the greatest order value, and writes the result as
-a new snapshot folder ``v=<n>``.  Spark's job commit writes ``_SUCCESS`` last,
-so a snapshot without it never became visible and is ignored: a merge is all
-or nothing.  Latest-wins is idempotent and order-free, so replaying a batch
-that was already applied leaves the table unchanged.
-
-Every merge rewrites the table.  Where a table format with row-level MERGE
-is installed on the cluster, it rewrites only the files a batch touches;
-this module needs nothing beyond Parquet.
+"""A keyed table fed by batches, where the newest row of a key wins.
+
+A merge writes its batches' rows once and makes them part of the table by one
+commit marker, which is created at once or not at all: no batch is ever seen in
+part.  The table is the newest row per key over all committed merges, so a
+merge writes its own rows only, and merging a batch again, or late, changes
+nothing.  ``compact`` writes the current table anew; later reads start there.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,41 +23,41 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Snapshot numbers of ``table_dir`` whose write completed, ascending."""
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, jvm = _fs(spark, folder)
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+
+def commits(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders of the committed merges in their order, from the latest compacted table on."""
+    found = [name.split("@")[1:] for name in _names(spark, f"{table_dir}/commits")]
+    start = max((k for k, (_, kind) in enumerate(found) if kind == "table"), default=0)
+    return [f"{table_dir}/runs/{run}" for run, _ in found[start:]]
+
+
+def _write(spark: SparkSession, table_dir: str, rows: DataFrame, kind: str) -> None:
+    """Write ``rows`` and create their marker, numbered after those that are there."""
+    run = uuid.uuid4().hex
+    rows.write.parquet(f"{table_dir}/runs/{run}")
     fs, jvm = _fs(spark, table_dir)
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest committed snapshot, or None for a table never written."""
-    versions = committed_versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/v={versions[-1]}")
-
-
-def merge_latest(spark: SparkSession, table_dir: str, batch: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """Apply one batch as one atomic merge; return the new snapshot as stored.
-
-    A key new to the table is inserted; an existing key is replaced only by a
-    row with a strictly later ``order`` value.  Rows equal in key and order
-    must be copies of each other, so which copy survives does not matter.
+    number = len(_names(spark, f"{table_dir}/commits"))
+    fs.createNewFile(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/commits/{number:010d}@{run}@{kind}"))
+
+
+def merge_batches(spark: SparkSession, table_dir: str, rows: DataFrame) -> None:
+    """Merge ``rows``, one batch or several; which came first does not matter."""
+    _write(spark, table_dir, rows, "batches")
+
+
+def read_latest(spark: SparkSession, table_dir: str, key: Sequence[str], order: str) -> DataFrame:
+    """The table as it stands: per key the row with the greatest ``order`` of all committed batches.
+
+    Rows equal in key and order must be copies of each other.
     """
-    table_dir = table_dir.rstrip("/")
-    versions = committed_versions(spark, table_dir)
-    current = spark.read.parquet(f"{table_dir}/v={versions[-1]}") if versions else None
-    combined = batch if current is None else current.unionByName(batch.select(*current.columns))
-    merged = latest_per_key(combined, list(key), order).select(*combined.columns)
-    target = f"{table_dir}/v={(versions[-1] + 1) if versions else 0}"
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return latest_per_key(spark.read.parquet(*commits(spark, table_dir)), list(key), order)
+
+
+def compact(spark: SparkSession, table_dir: str, key: Sequence[str], order: str) -> None:
+    """Write the current table as one batch; later reads start from it."""
+    _write(spark, table_dir, read_latest(spark, table_dir, key, order), "table")

@@ -206,7 +206,10 @@ def test_review_cleaning_and_validity(spark):
         ("3-12-2019", datetime.date(2019, 12, 3)),
         ("03/12/2019", datetime.date(2019, 12, 3)),
         ("3 mrt 2019", datetime.date(2019, 3, 3)),
-        (" 12 okt 2020 ", datetime.date(2020, 10, 12)),
+        ("12 okt 2020", datetime.date(2020, 10, 12)),
+        (" 12 okt 2020 ", None),
+        ("3-12/2019", None),
+        ("3/12-2019", None),
         ("31-02-2019", None),
         ("3-12-19", None),
         ("3 xyz 2019", None),
@@ -353,3 +356,28 @@ def test_lines_split_windows_line_ends_and_keep_inner_spaces(spark):
     df = spark.createDataFrame([(1, "First  line\r\nSecond\r\n\r\n  third  ")], "id int, text string")
     got = [(r.line_pos, r.line) for r in lines(df, to_lower=False).orderBy("line_pos").collect()]
     assert got == [(1, "First  line"), (2, "Second"), (3, "  third  ")]
+
+
+def test_histogram_edges_belong_to_the_upper_bin(spark):
+    df = spark.createDataFrame([("s", "a", 15, 100_000), ("s", "b", 90, 100_000), ("s", "c", 91, 100_000)], "g string, w string, n long, total long")
+    assert {(r.bin, r.words) for r in fq.frequency_histogram(df, ["g"]).collect()} == {(6, 1), (30, 1)}
+
+
+def test_joins_of_tf_idf_split_a_term_that_every_document_has(spark):
+    """200,000 documents share one term; made-up counts."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        docs = spark.range(200_000).selectExpr("id AS doc", "explode(array('all', concat('w', id))) AS word", "1L AS n")
+        weighted = fq.tf_idf(docs, ["doc"], "word")
+        weighted.toArrow()
+        assert "skew=true" in weighted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
