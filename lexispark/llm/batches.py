@@ -18,3 +18,16 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 8_0
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+
+
+def groups(texts: list[str | None], max_chars: int = 500_000) -> Iterator[list[str | None]]:
+    """The same texts in lists of about ``max_chars`` characters; a longer text gets a list of its own."""
+    held, chars = [], 0
+    for text in texts:
+        if held and chars + len(text or "") > max_chars:
+            yield held
+            held, chars = [], 0
+        held.append(text)
+        chars += len(text or "")
+    if held:
+        yield held

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexispark.llm.batches import groups
 from lexispark.llm.text_arrays import located_words, mix, powers, word_hashes
 from lexispark.session import materialize
 
@@ -32,8 +33,8 @@ def line_words(line: str) -> np.ndarray:
     return word_hashes(line.lower().encode("utf-8", "replace"))
 
 
-def _number(n: int) -> np.uint64:
-    return mix(np.array([n], np.uint64) * _STEP)[0]
+def _numbers(n: np.ndarray) -> np.ndarray:
+    return mix(n.astype(np.uint64) * _STEP)
 
 
 def _sums(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,17 +42,32 @@ def _sums(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:-1])]), down
 
 
-def edit_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and roles of the line and of all its variants with one word taken out."""
-    n = len(words)
+def _joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of the texts, one text after the other, and the line that it is in, counted over all of them."""
+    data = "\n".join(t or "" for t in texts).lower().encode("utf-8", "replace")
+    words, starts = located_words(data)
+    return words, np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), starts)
+
+
+def edit_keys(lines: list[str]) -> pa.Array:
+    """For each line, keys and roles of the line and of all its variants with one word taken out."""
+    words, line_of = _joined(lines)
+    n = np.bincount(line_of, minlength=len(lines))
+    last = np.cumsum(n)
+    first = last - n
     sums, down = _sums(words)
-    whole = mix(sums[n:] ^ _number(n))
-    if n < LEAST_WORDS:
-        return whole.view(np.int64), np.full(1, WHOLE, np.int8)
-    without = sums[:-1] + (sums[n] - sums[1:]) * down[1]
-    changed = mix(without ^ mix(np.arange(n, dtype=np.uint64) * _STEP + _number(n)))
-    keys = np.concatenate([whole, np.unique(mix(without ^ _number(n - 1))), changed]).view(np.int64)
-    return keys, np.repeat(np.array([WHOLE, SHORTENED, CHANGED], np.int8), [1, len(keys) - 1 - n, n])
+    offsets = np.append(0, np.cumsum(np.where(n < LEAST_WORDS, 1, 1 + 2 * n)))
+    keys, roles = np.empty(offsets[-1], np.uint64), np.full(offsets[-1], WHOLE, np.int8)
+    keys[offsets[:-1]] = mix((sums[last] - sums[first]) * down[first] ^ _numbers(n))
+
+    out = np.flatnonzero(n[line_of] >= LEAST_WORDS)
+    own = line_of[out]
+    place, size, to = out - first[own], n[own], offsets[own] + 1 + out - first[own]
+    without = (sums[out] - sums[first[own]] + (sums[last[own]] - sums[out + 1]) * down[1]) * down[first[own]]
+    keys[to], roles[to] = mix(without ^ _numbers(size - 1)), SHORTENED
+    keys[to + size], roles[to + size] = mix(without ^ mix(place.astype(np.uint64) * _STEP + _numbers(size))), CHANGED
+    columns = [pa.array(keys.view(np.int64)), pa.array(roles)]
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.StructArray.from_arrays(columns, fields=list(_KEYS.value_type)))
 
 
 def one_edit(a: np.ndarray, b: np.ndarray) -> bool:
@@ -64,46 +80,42 @@ def one_edit(a: np.ndarray, b: np.ndarray) -> bool:
     return bool(np.array_equal(short[first + (len(long) == len(short)) :], long[first + 1 :]))
 
 
-def line_summaries(text: str | None) -> list[tuple]:
-    """For each line with words: its number, two hashes of its words, and keys of its first and last few words.
+def line_summaries(texts: list[str | None]) -> pa.Array:
+    """For each text's lines with words: the number, two hashes of the words, and keys of the first and last few words.
 
     Lines one edit apart have one of the latter keys in common: their length
     is the greatest power of two that fits in half of either line.
     """
-    data = (text or "").lower().encode("utf-8", "replace")
-    words, starts = located_words(data)
-    if not len(words):
-        return []
-    line_of = np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), starts)
+    words, line_of = _joined(texts)
     a = np.flatnonzero(np.diff(line_of, prepend=-1))
-    b = np.append(a[1:], len(words))
+    b = np.append(a, len(words))[1:]
     sums, down = _sums(words)
-    crossed = np.append(np.zeros(1, np.uint64), np.cumsum(mix(words) * np.arange(1, len(words) + 1, dtype=np.uint64)))
+    plain, crossed = (np.append(np.zeros(1, np.uint64), np.cumsum(x)) for x in (mix(words), mix(words) * np.arange(1, len(words) + 1, dtype=np.uint64)))
 
     def span(start: np.ndarray, stop: np.ndarray, kind: int) -> np.ndarray:
         return mix((sums[stop] - sums[start]) * down[start] ^ mix((stop - start).astype(np.uint64) * _STEP + np.uint64(kind)))
 
     n = b - a
-    plain = np.append(np.zeros(1, np.uint64), np.cumsum(mix(words)))
     second = crossed[b] - crossed[a] - (plain[b] - plain[a]) * a.astype(np.uint64)
     size = 1 << np.maximum(0, np.frexp(np.maximum(1, n // 2))[1] - 1)
     half = np.where((n == 2 * size) & (n >= LEAST_WORDS), size // 2, size)
     ends = np.stack([span(a, a + size, 1), span(b - size, b, 2), span(a, a + half, 1), span(b - half, b, 2)], axis=1)
-    found = zip(line_of[a].tolist(), span(a, b, 0).view(np.int64).tolist(), second.view(np.int64).tolist(), n.tolist(),
-                (half != size).tolist(), ends.view(np.int64).tolist())
-    return [(k, x, y, [] if m < LEAST_WORDS - 1 else keys if two else keys[:2]) for k, x, y, m, two, keys in found]
+    used = (n >= LEAST_WORDS - 1)[:, None] & np.stack([n > 0, n > 0, half != size, half != size], axis=1)
+    ends = pa.ListArray.from_arrays(np.append(0, np.cumsum(used.sum(axis=1))).astype(np.int32), ends[used].view(np.int64))
+
+    first_lines = np.cumsum([0, *((t or "").count("\n") + 1 for t in texts)])
+    offsets = np.searchsorted(line_of[a], first_lines)
+    numbers = (line_of[a] - np.repeat(first_lines[:-1], np.diff(offsets))).astype(np.int32)
+    columns = [pa.array(numbers), pa.array(span(a, b, 0).view(np.int64)), pa.array(second.view(np.int64)), ends]
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.StructArray.from_arrays(columns, fields=list(_LINES.value_type)))
 
 
 def _line_summaries(texts: pa.Array) -> pa.Array:
-    return pa.array([line_summaries(t) for t in texts.to_pylist()], _LINES)
+    return pa.concat_arrays([pa.array([], _LINES), *map(line_summaries, groups(texts.to_pylist()))])
 
 
 def _edit_keys(lines: pa.Array) -> pa.Array:
-    """The edit keys of each line."""
-    found = [edit_keys(line_words(x)) for x in lines.to_pylist()]
-    offsets = np.cumsum([0, *(len(keys) for keys, _ in found)]).astype(np.int32)
-    columns = [pa.array(np.concatenate([[], *c]).astype(t)) for c, t in zip(zip(*found) if found else ([], []), (np.int64, np.int8))]
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=list(_KEYS.value_type)))
+    return pa.concat_arrays([pa.array([], _KEYS), *map(edit_keys, groups(lines.to_pylist()))])
 
 
 def _one_edit(a: pa.Array, b: pa.Array) -> pa.Array:
