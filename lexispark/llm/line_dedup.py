@@ -126,6 +126,15 @@ def _same_document(left: Column, right: Column) -> Column:
     return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["version"] == right["version"])
 
 
+def _sent_if_small(documents: DataFrame, lines: str, most: int = 1_000_000) -> DataFrame:
+    """Rows with lists of line numbers, sent to all executors if rows and numbers are ``most`` at most (some 50 MB).
+
+    Texts then stay where they are read.  Beyond that, the join shuffles them.
+    """
+    total = documents.agg(F.sum(F.size(lines) + 1)).first()[0] or 0
+    return F.broadcast(documents) if total <= most else documents
+
+
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", out: str = "line_dedup") -> DataFrame:
     """Add ``out``, a struct of the numbers of removed lines and the text without them, to every row.
 
@@ -158,7 +167,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     kept = F.filter(F.split(F.col(text), "\n"), lambda _, k: ~F.array_contains(numbers, k))
     clean = F.when(F.size(numbers) == 0, F.col(text)).otherwise(F.array_join(kept, "\n"))
     return (
-        docs.join(removed, _same_document(here, F.col("__doc")), "left")
+        docs.join(_sent_if_small(removed, "__removed"), _same_document(here, F.col("__doc")), "left")
         .select(*[c for c in docs.columns if c != out], F.struct(numbers.alias("removed"), clean.alias("text")).alias(out))
     )
 
@@ -174,7 +183,7 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         .select(F.struct("doc_id", "version").alias("doc"), "lines")
     )
     keys_of = F.arrow_udf(_edit_keys, "array<struct<key long, role tinyint>>")
-    found = texts.join(wanted, _same_document(F.struct("doc_id", "version"), F.col("doc"))).select(
+    found = texts.join(_sent_if_small(wanted, "lines"), _same_document(F.struct("doc_id", "version"), F.col("doc"))).select(
         "doc_id", "version", F.split("text", "\n").alias("own"), F.explode("lines").alias("line")
     )
     # Numbers in order of document and line stand for the lines from here on.
@@ -188,8 +197,8 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         keys.groupBy("key").agg(
             F.min(F.when(F.col("role") != SHORTENED, F.col("id"))).alias("whole"),
             F.min(F.when(F.col("role") != WHOLE, F.col("id"))).alias("cut"),
-            F.min("id").alias("least"), F.max("id").alias("most"),
-        ).filter("least != most").select("key", "whole", "cut")
+            F.max("id").alias("most"),
+        ).filter("most != least(whole, cut) AND whole IS NOT NULL AND cut IS NOT NULL").select("key", "whole", "cut")
     )
     earlier = F.when(F.col("role") == WHOLE, F.col("cut")).otherwise(F.col("whole"))
     pairs = keys.join(met, "key").select("id", earlier.alias("earlier")).filter("earlier < id").distinct()
