@@ -23,6 +23,8 @@ from lexispark.operators.graph import connected_components
 from lexispark.session import materialize
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+# Texts and characters, about, that one block of a large band holds.
+BLOCK_TEXTS, BLOCK_CHARS = 1000, 2_000_000
 
 
 def runs(text: str, size: int) -> np.ndarray:
@@ -96,6 +98,39 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(np.sum(1 / (above / x + below / y)))
 
 
+def similar_across(texts: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, blocks: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Pairs of similar texts that link all classes with such a pair; texts of one class, or of one of two blocks, are not compared.
+
+    If shared runs hold a share p of one text's weight and q of the other's,
+    the similarity is 1 / (1/p + 1/q - 1) at most, and just that with equal
+    weights.  Only pairs that may reach the threshold are compared in full.
+    """
+    n = len(texts)
+    own = np.repeat(np.arange(n), [len(x[0]) for x in texts])
+    share = np.concatenate([w / w.sum() for _, w in texts])
+    _, run, count = np.unique(np.concatenate([x[0] for x in texts]), return_inverse=True, return_counts=True)
+    common = count[run] > 1
+    own, share, run = own[common], share[common], run[common]
+    ends = np.searchsorted(own, np.arange(n + 1))
+    held, here = np.zeros((n, n)), np.zeros(len(count))
+    for k in range(n):
+        mine = slice(ends[k], ends[k + 1])
+        here[run[mine]] = share[mine]
+        held[k] = np.bincount(own, here[run], n)
+        here[run[mine]] = 0
+    apart = classes[:, None] != classes
+    if len(np.unique(blocks)) > 1:
+        apart &= blocks[:, None] != blocks
+    with np.errstate(divide="ignore"):
+        most = 1 / (1 / held + 1 / held.T - 1)
+    group, links = classes.copy(), []
+    for a, b in np.argwhere(np.triu(apart & (most >= threshold - 1e-9))).tolist():
+        if group[a] != group[b] and similarity(texts[a], texts[b]) >= threshold:
+            group[group == group[b]] = group[a]
+            links.append((a, b))
+    return links
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     threshold: float = 0.8, run_words: int = 5, bands: int = 24, rows: int = 7,
@@ -110,9 +145,10 @@ def near_duplicates(
     which with the id finds a row again.
 
     A pair at 0.8 shares a band with probability 0.997, a pair at 0.5 with
-    0.17.  In each band, all members are compared with one of them, drawn in
-    three different orders over the bands, so that a group of any size costs a
-    few comparisons per member and no member's links hang on one draw.
+    0.17.  In each band, all members are first compared with the one that has
+    most company over all bands, mostly the text that the others were made
+    from.  Where that leaves members in different classes, every pair across
+    classes is compared, so no pair that shares a band goes untested.
     """
 
     @F.arrow_udf("array<long>")
@@ -121,17 +157,24 @@ def near_duplicates(
 
     digest = F.md5(F.coalesce(F.col(text), F.lit("")))
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), digest.alias("digest"))
-    members = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "digest", keys("text").alias("keys")))
+    size = F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size")
+    members = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "digest", size, keys("text").alias("keys")))
     texts = materialize(
         members.groupBy("digest").agg(
             F.coalesce(F.min_by("row", "doc_id"), F.min("row")).alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("n")
         )
     )
     bands_of = members.join(texts.select(F.col("node").alias("row")), "row", "left_semi").select(
-        F.col("row").alias("node"), F.posexplode("keys").alias("band", "key")
+        F.col("row").alias("node"), "size", F.explode("keys").alias("key")
     )
-    links = _similar_pairs(docs, members, bands_of, threshold, run_words)
+    met = _met_in_bands(bands_of)
+    links = _similar_to_centres(docs, members, met, threshold, run_words)
     labels = connected_components(links, "a", "b").select(F.col("word").alias("node"), "cluster")
+    more = _similar_across_classes(docs, members, met, labels, threshold, run_words)
+    if not more.isEmpty():
+        joined = connected_components(more, "a", "b").select(F.col("word").alias("old"), F.col("cluster").alias("new"))
+        labels = texts.select("node").join(labels, "node", "left").withColumn("old", F.coalesce("cluster", "node"))
+        labels = labels.join(joined, "old", "left").select("node", F.coalesce("new", "old").alias("cluster"))
 
     nodes = materialize(texts.join(labels, "node", "left").withColumn("cluster", F.coalesce("cluster", "node")))
     classes = materialize(
@@ -146,17 +189,64 @@ def near_duplicates(
     )
 
 
-def _similar_pairs(docs: DataFrame, members: DataFrame, bands_of: DataFrame, threshold: float, run_words: int) -> DataFrame:
-    """Pairs ``(a, b)`` of texts that share a band and are similar in full."""
-    drawn = F.xxhash64("node", F.col("band") % 3)
-    centres = materialize(
-        bands_of.groupBy("key").agg(F.min_by("node", drawn).alias("centre"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    )
-    met = bands_of.join(centres, "key").filter("node != centre")
-    pairs = materialize(met.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
+def _met_in_bands(bands_of: DataFrame) -> DataFrame:
+    """``(key, node, size, centre)`` for the texts in every band key that several texts have."""
+    several = materialize(bands_of.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"))
+    met = materialize(bands_of.join(several, "key"))
+    company = met.groupBy("node").agg(F.sum("n").alias("company"))
+    centres = met.join(company, "node").groupBy("key").agg(F.max_by("node", F.struct("company", "node")).alias("centre"))
+    return materialize(met.drop("n").join(centres, "key"))
+
+
+def _similar_to_centres(docs: DataFrame, members: DataFrame, met: DataFrame, threshold: float, run_words: int) -> DataFrame:
+    """Pairs ``(a, b)`` of a text and the centre of one of its bands that are similar in full."""
+    others = met.filter("node != centre")
+    pairs = materialize(others.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
     return materialize(_compared(docs, members, pairs, run_words).filter(F.col("similarity") >= threshold).select("a", "b"))
 
 
+def _similar_across_classes(
+    docs: DataFrame, members: DataFrame, met: DataFrame, labels: DataFrame, threshold: float, run_words: int
+) -> DataFrame:
+    """Pairs ``(a, b)`` of classes with similar texts that share a band, centres aside.
+
+    Bands with the same texts are compared once.  The texts of a large band are
+    dealt into blocks, and each pair of blocks is compared on its own.
+    """
+    others = met.filter("node != centre").join(labels, "node", "left").select("key", "node", "size", F.coalesce("cluster", "node").alias("cluster"))
+    open_ = (
+        others.groupBy("key").agg(
+            F.min("cluster").alias("least"), F.max("cluster").alias("most"), F.count("*").alias("n"),
+            F.sum("size").alias("chars"), F.bit_xor(F.xxhash64("node")).alias("texts"),
+        )
+        .filter("least != most").dropDuplicates(["texts", "n", "least", "most"])
+        .select("key", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("chars") / BLOCK_CHARS)).alias("blocks"))
+    )
+    rows = materialize(others.join(materialize(open_), "key").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
+    held = _texts_of(docs, members, rows.select(F.col("node").alias("row")).distinct())
+    dealt = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "cluster"
+    )
+
+    def compared(rows: pa.Table) -> pa.Table:
+        classes, blocks = rows["cluster"].to_numpy(), rows["block"].to_numpy()
+        links = []
+        if rows["i"][0] == rows["j"][0] or len(np.unique(blocks)) > 1:
+            texts = [weighted_runs.__wrapped__(t, run_words) for t in rows["text"].to_pylist()]
+            links = similar_across(texts, classes, blocks, threshold)
+        a, b = (pa.array([classes[x[k]] for x in links], pa.int64()) for k in (0, 1))
+        return pa.table({"a": a, "b": b})
+
+    return materialize(dealt.join(held, "node").groupBy("key", "i", "j").applyInArrow(compared, "a long, b long").distinct())
+
+
+def _texts_of(docs: DataFrame, members: DataFrame, rows: DataFrame) -> DataFrame:
+    """``(node, text)`` for the given rows, stored, so that joins can split a text that many pairs name."""
+    wanted = materialize(members.join(rows, "row", "left_semi").select(F.col("row").alias("node"), F.col("doc_id").alias("id"), "digest"))
+    held = docs.join(wanted, "digest").filter(F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "text")
+    return materialize(held.dropDuplicates(["node"]))
+
+
 def _compared(docs: DataFrame, members: DataFrame, pairs: DataFrame, run_words: int) -> DataFrame:
     """Add to each pair the share of runs that its two whole texts have in common."""
 
@@ -164,8 +254,6 @@ def _compared(docs: DataFrame, members: DataFrame, pairs: DataFrame, run_words:
     def compared(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([similarity(weighted_runs(x, run_words), weighted_runs(y, run_words)) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    wanted = materialize(members.join(named, "row", "left_semi").select(F.col("row").alias("node"), F.col("doc_id").alias("id"), "digest"))
-    held = docs.join(wanted, "digest").filter(F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "text").dropDuplicates(["node"])
+    held = _texts_of(docs, members, pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct())
     a, b = (held.select(F.col("node").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
     return pairs.join(a, "a").join(b, "b").select("a", "b", compared("text_a", "text_b").alias("similarity"))

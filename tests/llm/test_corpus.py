@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
+from lexispark.llm import near_duplicates as near_copies
 from lexispark.llm.chunk_dedup import exact_copies
 from lexispark.llm.line_dedup import remove_repeated_lines
 from lexispark.llm.line_quality import judge_lines, measure
-from lexispark.llm.near_duplicates import near_duplicates, similarity
+from lexispark.llm.near_duplicates import band_keys, near_duplicates, similarity, weighted_runs
 from lexispark.llm.quality_classifier import isotonic, score_quality
 from lexispark.llm.sequence_packing import WindowPacker, pack_documents
 from lexispark.llm.source_mix import mix_sources
@@ -166,6 +167,39 @@ def test_near_copies_share_a_class(docs):
     assert sum(r.kept for r in found) == len({r.class_id if r.class_id != 10 else r.digest for r in found})
 
 
+def edited(text: list[str], draw: np.random.Generator, changes: int) -> list[str]:
+    out = list(text)
+    for k in draw.choice(len(out), changes, replace=False):
+        out[k] = f"edit{draw.integers(1 << 40)}"
+    return out
+
+
+def classes_by_all_pairs(texts: list[str]) -> list[int]:
+    """The first text of each text's class, from comparing every pair that shares a band."""
+    keys, runs, group = np.array(band_keys(texts, 5, 24, 7)), [weighted_runs(t, 5) for t in texts], np.arange(len(texts))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if group[a] != group[b] and (keys[a] == keys[b]).any() and similarity(runs[a], runs[b]) >= 0.8:
+            group[group == max(group[a], group[b])] = min(group[a], group[b])
+    return group.tolist()
+
+
+@pytest.mark.parametrize("block_texts", [1000, 10])
+def test_separately_edited_copies_join_their_original(spark, monkeypatch, block_texts):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block_texts)
+    draw = np.random.default_rng(1)
+    original, other = ([f"{name}{k}" for k in range(200)] for name in ("word", "term"))
+    family = [original] + [edited(original, draw, 4) for _ in range(300)]
+    # Copies of copies, where no single text is close to all others.
+    chain = [other]
+    for _ in range(100):
+        chain.append(edited(chain[draw.integers(max(0, len(chain) - 5), len(chain))], draw, 4))
+    texts = [" ".join(t) for t in family + chain]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    classes = [r.class_id for r in sorted(found)]
+    assert classes == classes_by_all_pairs(texts)
+    assert classes[:301].count(0) > 290
+
+
 def test_similarity_of_equal_weights_is_plain_jaccard():
     a, b = np.arange(0, 80, dtype=np.uint64), np.arange(20, 110, dtype=np.uint64)
     assert similarity((a, np.ones(80)), (b, np.ones(90))) == pytest.approx(60 / 110)
