@@ -76,7 +76,9 @@ def one_edit(a: np.ndarray, b: np.ndarray) -> bool:
     if len(long) - len(short) > 1 or len(long) < LEAST_WORDS:
         return False
     same = short == long[: len(short)]
-    first = len(short) if same.all() else int(np.argmin(same))
+    if same.all():
+        return len(short) < len(long)
+    first = int(np.argmin(same))
     return bool(np.array_equal(short[first + (len(long) == len(short)) :], long[first + 1 :]))
 
 
@@ -186,10 +188,10 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     found = texts.join(_sent_if_small(wanted, "lines"), _same_document(F.struct("doc_id", "version"), F.col("doc"))).select(
         "doc_id", "version", F.split("text", "\n").alias("own"), F.explode("lines").alias("line")
     )
-    # Numbers in order of document and line stand for the lines from here on.
+    # Numbers in order of document and line stand for the lines from here on; a line of repeated rows has one number.
     companions = materialize(
         found.select(F.struct("doc_id", "version", "line").alias("at"), F.element_at("own", F.col("line") + 1).alias("words"))
-        .repartitionByRange("at").sortWithinPartitions("at")
+        .repartitionByRange("at").dropDuplicates(["at"]).sortWithinPartitions("at")
     )
     companions = materialize(companions.withColumn("id", F.monotonically_increasing_id()))
     keys = companions.select("id", F.explode(keys_of("words")).alias("k")).select("id", "k.key", "k.role")

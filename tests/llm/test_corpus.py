@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import STAGES
 from lexispark.llm import near_duplicates as near_copies
 from lexispark.llm.chunk_dedup import exact_copies
-from lexispark.llm.line_dedup import remove_repeated_lines
+from lexispark.llm.line_dedup import line_words, one_edit, remove_repeated_lines
 from lexispark.llm.line_quality import judge_lines, measure
 from lexispark.llm.near_duplicates import band_keys, near_duplicates, similarity, weighted_runs
 from lexispark.llm.quality_classifier import isotonic, score_quality
@@ -93,6 +93,15 @@ def test_repeated_lines_match_comparison_of_all_pairs(docs):
                 earlier.append(own)
 
 
+def test_repeated_rows_keep_lines_that_they_hold_first(spark):
+    first, second, third = (f"{start} by the quiet river" for start in ("The old mill stands", "A new inn opened", "The old mill stood"))
+    rows = [(None, second), (None, second), (1, first), (1, first), (2, third), (3, first)]
+    cleaned = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = sorted((r.doc_id or 0, r.line_dedup.removed) for r in cleaned.collect())
+    assert found == [(0, []), (0, []), (1, []), (1, []), (2, [0]), (3, [0])]
+    assert not one_edit(line_words(first), line_words(first))
+
+
 def near(a: tuple[str, ...], b: tuple[str, ...]) -> bool:
     short, long = sorted((a, b), key=len)
     if len(long) < 5 or len(long) - len(short) > 1:
