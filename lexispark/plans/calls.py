@@ -193,36 +193,36 @@ def speaker_tf_histogram(spark: SparkSession, data_dir: str, upper: float = 0.00
     return fq.frequency_histogram(tf, ["speaker"], upper=upper, bins=bins).select("speaker", "bin", "words")
 
 
-def speaker_word_counts(spark: SparkSession, data_dir: str, speakers: Sequence[str] | None = None) -> DataFrame:
-    """``(speaker, word, n)`` over all calls of the chosen speakers (default: the 3 with most calls); stop words kept."""
+def speaker_calls(spark: SparkSession, data_dir: str, speakers: Sequence[str] | None = None) -> DataFrame:
+    """``(speaker, aggregated_text)`` of the calls of every named speaker, or of the chosen ones only."""
     calls = read_table(spark, data_dir, "call_transcripts", ["speaker", "aggregated_text"])
-    chosen = list(speakers) if speakers is not None else default_speakers(calls)
-    picked = spread(calls.filter(F.col("speaker").isin(chosen)))
-    return fq.term_counts(words(picked, "aggregated_text"), ["speaker"])
+    return spread(calls.filter(F.col("speaker").isNotNull() if speakers is None else F.col("speaker").isin(list(speakers))))
+
+
+def speaker_word_counts(spark: SparkSession, data_dir: str, speakers: Sequence[str] | None = None) -> DataFrame:
+    """``(speaker, word, n)`` over all calls of the chosen speakers (default: all); stop words kept."""
+    return fq.term_counts(words(speaker_calls(spark, data_dir, speakers), "aggregated_text"), ["speaker"])
 
 
 def speaker_distinctive_terms(spark: SparkSession, data_dir: str, speakers: Sequence[str] | None = None, k: int = 15) -> DataFrame:
-    """Top k words per chosen speaker by tf-idf, speakers as documents, ties kept."""
+    """Top k words per chosen speaker (default: all) by tf-idf, speakers as documents, ties kept."""
     weighted = fq.tf_idf(speaker_word_counts(spark, data_dir, speakers), ["speaker"], "word")
     return fq.top_k_per_group(weighted, ["speaker"], "tf_idf", k).select("speaker", "word", "n", "tf", "idf", "tf_idf")
 
 
 def speaker_zipf_fit(spark: SparkSession, data_dir: str, speakers: Sequence[str] | None = None, lo: int = 10, hi: int = 500) -> DataFrame:
-    """One power law of term frequency on rank, pooled over the chosen speakers, on ranks strictly between lo and hi."""
+    """One power law of term frequency on rank, pooled over the chosen speakers (default: all), on ranks strictly between lo and hi."""
     counts = fq.term_frequency(speaker_word_counts(spark, data_dir, speakers), ["speaker"])
     return fq.zipf_fit(fq.word_ranks(counts, ["speaker"]), lo, hi)
 
 
 def speaker_bigram_tf_idf(spark: SparkSession, data_dir: str, speakers: Sequence[str] | None = None, k: int = 15) -> DataFrame:
-    """Top k non-stop-word bigrams per chosen speaker (default: the 4 with most calls) by tf-idf, ties kept.
+    """Top k non-stop-word bigrams per chosen speaker (default: all) by tf-idf, ties kept.
 
     Bigrams are consecutive words of one call; a bigram holding a stop word
     is dropped whole before counting.  Speakers are the documents.
     """
-    calls = read_table(spark, data_dir, "call_transcripts", ["speaker", "aggregated_text"])
-    chosen = list(speakers) if speakers is not None else default_speakers(calls, 4)
-    picked = spread(calls.filter(F.col("speaker").isin(chosen)))
-    grams = remove_stop_words(ngrams(picked, "aggregated_text", 2), stop_words(spark, data_dir), ["word1", "word2"])
+    grams = remove_stop_words(ngrams(speaker_calls(spark, data_dir, speakers), "aggregated_text", 2), stop_words(spark, data_dir), ["word1", "word2"])
     joined = grams.select("speaker", F.concat_ws(" ", "word1", "word2").alias("bigram"))
     weighted = fq.tf_idf(fq.term_counts(joined, ["speaker"], "bigram"), ["speaker"], "bigram")
     return fq.top_k_per_group(weighted, ["speaker"], "tf_idf", k).select("speaker", "bigram", "n", "tf", "idf", "tf_idf")

@@ -145,26 +145,23 @@ def call_sentiment_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _speaker_words(spark: SparkSession, data_dir: str, speakers: Sequence[str] | None, k: int) -> DataFrame:
-    """``(speaker, word)`` for the non-stop words of the chosen speakers' calls (default: the k with most calls)."""
-    from lexispark.plans.calls import default_speakers
+def _speaker_words(spark: SparkSession, data_dir: str, speakers: Sequence[str] | None) -> DataFrame:
+    """``(speaker, word)`` for the non-stop words of the chosen speakers' calls (default: all speakers)."""
+    from lexispark.plans.calls import speaker_calls
 
-    calls = read_table(spark, data_dir, "call_transcripts", ["speaker", "aggregated_text"])
-    chosen = list(speakers) if speakers is not None else default_speakers(calls, k)
-    picked = spread(calls.filter(F.col("speaker").isin(chosen)))
-    return remove_stop_words(words(picked, "aggregated_text"), stop_words(spark, data_dir))
+    return remove_stop_words(words(speaker_calls(spark, data_dir, speakers), "aggregated_text"), stop_words(spark, data_dir))
 
 
 def speaker_net_sentiment(spark: SparkSession, data_dir: str, speakers: Sequence[str] | None = None) -> DataFrame:
-    """Positive, negative and net binary-lexicon words per chosen speaker (default: the 3 with most calls), stop words removed."""
-    toks = _speaker_words(spark, data_dir, speakers, 3)
+    """Positive, negative and net binary-lexicon words per chosen speaker (default: all), stop words removed."""
+    toks = _speaker_words(spark, data_dir, speakers)
     out = st.net_sentiment(toks, lexicon(spark, data_dir, "binary"), ["speaker"])
     return out.select("speaker", "positive", "negative", "sentiment")
 
 
 def speaker_lexicon_comparison(spark: SparkSession, data_dir: str, speaker: str | None = None) -> DataFrame:
-    """Total sentiment of one speaker's calls (default: the speaker with most calls) under each of the three lexicons."""
-    toks = _speaker_words(spark, data_dir, [speaker] if speaker is not None else None, 1)
+    """Total sentiment of every speaker's calls, or of one speaker's only, under each of the three lexicons."""
+    toks = _speaker_words(spark, data_dir, [speaker] if speaker is not None else None)
     weights = st.method_weights(
         lexicon(spark, data_dir, "scored"), lexicon(spark, data_dir, "binary"), lexicon(spark, data_dir, "emotions")
     )

@@ -1,7 +1,6 @@
--- Top 15 non-stop-word bigrams per speaker (the 4 speakers with most calls) by tf-idf, ties kept.
-WITH chosen AS (SELECT speaker FROM call_transcripts WHERE speaker IS NOT NULL GROUP BY speaker ORDER BY count(*) DESC, speaker LIMIT 4),
-arr AS (SELECT speaker, regexp_extract_all(lower(aggregated_text), '(?:[\p{L}\p{M}]+(?:[''’.][\p{L}\p{M}]+)*|\p{N}+(?:[.,]\p{N}+)*|_+)+') AS w
-        FROM call_transcripts WHERE speaker IN (SELECT speaker FROM chosen)),
+-- Top 15 non-stop-word bigrams per speaker by tf-idf, ties kept.
+WITH arr AS (SELECT speaker, regexp_extract_all(lower(aggregated_text), '(?:[\p{L}\p{M}]+(?:[''’.][\p{L}\p{M}]+)*|\p{N}+(?:[.,]\p{N}+)*|_+)+') AS w
+        FROM call_transcripts WHERE speaker IS NOT NULL),
 bg AS (SELECT speaker, w[i] AS word1, w[i + 1] AS word2 FROM (SELECT speaker, w, unnest(generate_series(1, len(w) - 1)) AS i FROM arr WHERE len(w) >= 2)),
 kept AS (SELECT speaker, word1 || ' ' || word2 AS bigram FROM bg
          WHERE word1 NOT IN (SELECT word FROM stop_lists) AND word2 NOT IN (SELECT word FROM stop_lists)),

@@ -1,7 +1,6 @@
--- Positive, negative and net binary-lexicon non-stop words per speaker, for the 3 speakers with most calls.
-WITH chosen AS (SELECT speaker FROM call_transcripts WHERE speaker IS NOT NULL GROUP BY speaker ORDER BY count(*) DESC, speaker LIMIT 3),
-toks AS (SELECT speaker, unnest(regexp_extract_all(lower(aggregated_text), '(?:[\p{L}\p{M}]+(?:[''’.][\p{L}\p{M}]+)*|\p{N}+(?:[.,]\p{N}+)*|_+)+')) AS word
-         FROM call_transcripts WHERE speaker IN (SELECT speaker FROM chosen)),
+-- Positive, negative and net binary-lexicon non-stop words per speaker.
+WITH toks AS (SELECT speaker, unnest(regexp_extract_all(lower(aggregated_text), '(?:[\p{L}\p{M}]+(?:[''’.][\p{L}\p{M}]+)*|\p{N}+(?:[.,]\p{N}+)*|_+)+')) AS word
+         FROM call_transcripts WHERE speaker IS NOT NULL),
 kept AS (SELECT * FROM toks WHERE word NOT IN (SELECT word FROM stop_lists)),
 lex AS (SELECT DISTINCT word, sentiment FROM lexicon_words WHERE lexicon = 'binary'),
 m AS (SELECT speaker, count(*) FILTER (WHERE sentiment = 'positive') AS positive, count(*) FILTER (WHERE sentiment = 'negative') AS negative

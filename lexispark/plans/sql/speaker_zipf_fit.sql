@@ -1,7 +1,6 @@
--- Pooled least-squares fit of log10(tf) on log10(rank) over ranks 11..499 of the 3 busiest speakers.
-WITH chosen AS (SELECT speaker FROM call_transcripts WHERE speaker IS NOT NULL GROUP BY speaker ORDER BY count(*) DESC, speaker LIMIT 3),
-toks AS (SELECT speaker, unnest(regexp_extract_all(lower(aggregated_text), '(?:[\p{L}\p{M}]+(?:[''’.][\p{L}\p{M}]+)*|\p{N}+(?:[.,]\p{N}+)*|_+)+')) AS word
-         FROM call_transcripts WHERE speaker IN (SELECT speaker FROM chosen)),
+-- Pooled least-squares fit of log10(tf) on log10(rank) over ranks 11..499 of all speakers.
+WITH toks AS (SELECT speaker, unnest(regexp_extract_all(lower(aggregated_text), '(?:[\p{L}\p{M}]+(?:[''’.][\p{L}\p{M}]+)*|\p{N}+(?:[.,]\p{N}+)*|_+)+')) AS word
+         FROM call_transcripts WHERE speaker IS NOT NULL),
 counts AS (SELECT speaker, word, count(*) AS n FROM toks GROUP BY ALL),
 r AS (SELECT n / sum(n) OVER (PARTITION BY speaker) AS tf,
              row_number() OVER (PARTITION BY speaker ORDER BY n DESC, word COLLATE "C") AS rank FROM counts),

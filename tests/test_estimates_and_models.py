@@ -71,6 +71,17 @@ def test_review_sample_is_exact_and_repeatable(spark, odd_dir):
         assert (row.review_text is None and latest[row.review_id] is None) or row.review_text == latest[row.review_id]
 
 
+def test_speaker_analyses_cover_all_speakers_unless_some_are_chosen(spark, mid_dir):
+    spoken = calls.speaker_calls(spark, mid_dir).filter("aggregated_text RLIKE '[a-z]'")
+    everyone = {r.speaker for r in spoken.select("speaker").distinct().collect()}
+    assert len(everyone) > 4 and None not in everyone
+    found = calls.speaker_distinctive_terms(spark, mid_dir)
+    assert {r.speaker for r in found.select("speaker").distinct().collect()} == everyone
+    some = sorted(everyone)[:2]
+    chosen = calls.speaker_distinctive_terms(spark, mid_dir, some)
+    assert {r.speaker for r in chosen.select("speaker").distinct().collect()} == set(some)
+
+
 def test_speaker_share_table_is_the_comparison_pivoted(spark, small_dir):
     comp = calls.speaker_frequency_comparison(spark, small_dir).toPandas()
     wide = calls.speaker_share_table(spark, small_dir).toPandas()
