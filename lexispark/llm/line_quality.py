@@ -70,8 +70,9 @@ def measure(text: str | None) -> tuple:
     seen: set[str] = set()
     kept, n_copies, n_failed, n_clean = [], 0, 0, 0
     for line in text.split("\n"):
-        n = len(line.split())
-        if n and line.strip(WHITE):
+        # Bytes split at ASCII white space only, as words do here; a no-break space is part of a word.
+        n = len(line.encode("utf-8", "replace").split())
+        if n:
             n_copies += line in seen
             seen.add(line)
             if line_fails(line, n):

@@ -15,7 +15,7 @@ from corpus_pipeline import STAGES
 from lexispark.llm import near_duplicates as near_copies
 from lexispark.llm.chunk_dedup import exact_copies
 from lexispark.llm.line_dedup import line_words, one_edit, remove_repeated_lines
-from lexispark.llm.line_quality import judge_lines, measure
+from lexispark.llm.line_quality import MEASURES, judge_lines, measure
 from lexispark.llm.near_duplicates import band_keys, near_duplicates, similarity, weighted_runs
 from lexispark.llm.quality_classifier import isotonic, score_quality
 from lexispark.llm.sequence_packing import WindowPacker, pack_documents
@@ -67,6 +67,11 @@ def test_line_quality_counts_match_plain_ones(docs):
         assert not (r.base_failed and r.kept)
 
 
+def test_lines_of_unicode_blanks_have_words():
+    counts = dict(zip(MEASURES.names, measure("\u00a0\n\u3000\n\u00a0\n \t\n \t\n" + "w\u00a0x " * 24)))
+    assert (counts["n_words"], counts["n_dup_lines"], counts["n_failed_lines"], counts["n_clean_words"]) == (27, 1, 3, 24)
+
+
 def test_failing_lines_are_cut():
     menu, legal = "Home | News | Sport | Weather | About", "Copyright 2020, all rights reserved."
     assert measure("\n".join([menu, PROSE, legal]))[-1] == PROSE
