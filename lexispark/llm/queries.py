@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexispark.llm.chunk_dedup import exact_copies
+from lexispark.llm.collocations import collocations
+from lexispark.llm.fill_in_middle import fill_in_middle, restored
 from lexispark.llm.line_dedup import remove_repeated_lines
 from lexispark.llm.line_quality import judge_lines
 from lexispark.llm.near_duplicates import near_duplicates
@@ -16,10 +18,16 @@ from lexispark.llm.sequence_packing import pack_documents
 from lexispark.llm.source_mix import mix_sources
 from lexispark.llm.token_files import ids_crc32, read_token_files, write_token_files
 from lexispark.llm.toxicity import score_toxicity
+from lexispark.llm.url_filter import judge_urls
 from lexispark.llm.web_archives import read_archives, write_archives
 from lexispark.session import new_output_dir
 from lexispark.sources.tables import read_table
 
+# Whole top-level domains, sites and language editions that are let in or kept out.
+SITE_RULES = (
+    ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"),
+)
+
 
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -98,3 +106,23 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 4,096 tokens."""
     packed = pack_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]), tokenizer_file("word_bpe_49k.json"))
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its cuts, and checksums of the example and of the text rebuilt from it."""
+    made = fill_in_middle(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    output, form = F.col("fim.output"), F.col("fim.form")
+    return made.select(
+        "doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
+        F.sha2(output, 256).alias("output_sha256"), F.sha2(restored(output, form), 256).alias("restored_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page's address is let in, and the rule or the terms that decide."""
+    return judge_urls(read_table(spark, data_dir, "pages", ["page_id", "url"]), SITE_RULES).select("page_id", "url_filter.*")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, data_dir, "documents", ["text", "lang"]))
