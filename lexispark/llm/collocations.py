@@ -28,7 +28,7 @@ MARKS = b".,;:!?\n\v\f\r"
 UNKNOWN_LANGUAGE = "und"
 _BREAKS = bytes.maketrans(MARKS + b"\t", b"\n" * len(MARKS) + b" ")
 _GAP = b"."
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 500_000
 # A filter has some 16 bits a phrase, and 32 MB at most.
 _MOST_BITS = 1 << 28
 
@@ -75,9 +75,9 @@ def _row(lang: str, block: _Block) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(row, schema=_OCCURRENCES)
 
 
-def phrase_hashes(lang: str, words: list[np.ndarray]) -> np.ndarray:
-    """A hash for each phrase of a language, given the hashes of its words."""
-    found = np.uint64(zlib.crc32(lang.encode()))
+def phrase_hashes(langs: list[str], words: Iterable[np.ndarray]) -> np.ndarray:
+    """A hash for each phrase, given the hashes of its words and one language for all phrases or one for each."""
+    found = np.fromiter((zlib.crc32(lang.encode()) for lang in langs), np.uint64, len(langs))
     for own in words:
         found = mix(found + own)
     return found
@@ -100,7 +100,7 @@ def count_phrases(batches: Iterable[pa.RecordBatch], size: int, frequent: list[n
             hashes = word_hashes(b" ".join(words.to_pylist())) if frequent else None
             at = np.flatnonzero(places)
             for length, held in enumerate(frequent, 1):
-                at = at[_passes(held, phrase_hashes(lang, [hashes[places[at + k]] for k in range(length)]))]
+                at = at[_passes(held, phrase_hashes([lang], [hashes[places[at + k]] for k in range(length)]))]
                 # Phrases at neighbouring places share all but their outer words, and so make one that is longer by a word.
                 at = at[:-1][np.diff(at) == 1]
             yield _counted(lang, words, [places[at + k] for k in range(size)])
@@ -116,14 +116,14 @@ def _counted(lang: str, words: pa.Array, own: list[np.ndarray]) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([pa.array([lang] * len(first), pa.string()), phrases, pa.array(counts, pa.int64())], schema=_COUNTS)
 
 
-def _filter(counts: DataFrame) -> np.ndarray:
-    """Bits that tell for every counted phrase that it is there, and for few others; 32 MB at most, whatever the corpus."""
+def _filter(counts: DataFrame, size: int) -> np.ndarray:
+    """Bits that tell for every counted phrase of ``size`` words that it is there, and for few others; 32 MB at most, whatever the corpus."""
     n_bits = min(_MOST_BITS, 1 << max(10, int(16 * counts.count()).bit_length()))
 
     @F.arrow_udf("array<long>")
     def bits(langs: pa.Array, phrases: pa.Array) -> pa.Array:
-        found = [_bits(phrase_hashes(a, list(word_hashes(p)[:, None])), n_bits)[:, 0].tolist() for a, p in zip(langs.to_pylist(), phrases.to_pylist())]
-        return pa.array(found, pa.list_(pa.int64()))
+        words = word_hashes(b" ".join(phrases.to_pylist())).reshape(-1, size)
+        return pa.array(list(_bits(phrase_hashes(langs.to_pylist(), words.T), n_bits).T), pa.list_(pa.int64()))
 
     one = F.expr("shiftleft(1L, CAST(bit % 64 AS INT))")
     set_bits = counts.select(F.explode(bits("lang", F.col("phrase").cast("binary"))).alias("bit")).groupBy(F.expr("bit DIV 64").alias("slot")).agg(F.bit_or(one))
@@ -167,7 +167,7 @@ def collocations(
         summed = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
         counts.append(materialize(summed.select("lang", F.col("phrase").cast("string").alias("phrase"), F.lit(size).alias("size"), "n")))
         if size < max_words:
-            frequent = [*frequent, _filter(counts[-1])]
+            frequent = [*frequent, _filter(counts[-1], size)]
     return _ranked(_scored(counts, covered_percent), found.groupBy("lang").agg(F.sum("size").alias("n")), top)
 
 

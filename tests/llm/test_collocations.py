@@ -77,7 +77,7 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 def test_filters_let_all_counted_phrases_pass(spark):
     phrases = [("en", f"word{k} w{k % 7}") for k in range(500)]
-    held = mining._filter(spark.createDataFrame(phrases, "lang string, phrase string").withColumn("n", F.lit(10)))
+    held = mining._filter(spark.createDataFrame(phrases, "lang string, phrase string").withColumn("n", F.lit(10)), 2)
     words = [np.concatenate([mining.word_hashes(p.split()[k].encode()) for _, p in phrases]) for k in (0, 1)]
-    assert mining._passes(held, mining.phrase_hashes("en", words)).all()
-    assert mining._passes(held, mining.phrase_hashes("de", words)).mean() < 0.1
+    assert mining._passes(held, mining.phrase_hashes(["en"], words)).all()
+    assert mining._passes(held, mining.phrase_hashes(["de"], words)).mean() < 0.1
