@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexispark.llm.key_filters import key_filter, passes
 from lexispark.llm.text_arrays import mix, word_hashes
 from lexispark.session import materialize, new_output_dir
 
@@ -29,8 +30,6 @@ UNKNOWN_LANGUAGE = "und"
 _BREAKS = bytes.maketrans(MARKS + b"\t", b"\n" * len(MARKS) + b" ")
 _GAP = b"."
 BLOCK_WORDS = 500_000
-# A filter has some 16 bits a phrase, and 32 MB at most.
-_MOST_BITS = 1 << 28
 
 _OCCURRENCES = pa.schema([("lang", pa.string()), ("size", pa.int64()), ("words", pa.list_(pa.binary())), ("places", pa.list_(pa.int32()))])
 _COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("n", pa.int64())])
@@ -83,15 +82,6 @@ def phrase_hashes(langs: list[str], words: Iterable[np.ndarray]) -> np.ndarray:
     return found
 
 
-def _bits(hashes: np.ndarray, n_bits: int) -> np.ndarray:
-    return np.stack([(hashes >> np.uint64(shift)) % np.uint64(n_bits) for shift in (0, 32)])
-
-
-def _passes(held: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bits = _bits(hashes, 64 * len(held))
-    return (held[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).all(axis=0)
-
-
 def count_phrases(batches: Iterable[pa.RecordBatch], size: int, frequent: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """How often each block has each phrase of ``size`` words, if all shorter phrases in it may be frequent."""
     for batch in batches:
@@ -100,7 +90,7 @@ def count_phrases(batches: Iterable[pa.RecordBatch], size: int, frequent: list[n
             hashes = word_hashes(b" ".join(words.to_pylist())) if frequent else None
             at = np.flatnonzero(places)
             for length, held in enumerate(frequent, 1):
-                at = at[_passes(held, phrase_hashes([lang], [hashes[places[at + k]] for k in range(length)]))]
+                at = at[passes(held, phrase_hashes([lang], [hashes[places[at + k]] for k in range(length)]))]
                 # Phrases at neighbouring places share all but their outer words, and so make one that is longer by a word.
                 at = at[:-1][np.diff(at) == 1]
             yield _counted(lang, words, [places[at + k] for k in range(size)])
@@ -117,20 +107,14 @@ def _counted(lang: str, words: pa.Array, own: list[np.ndarray]) -> pa.RecordBatc
 
 
 def _filter(counts: DataFrame, size: int) -> np.ndarray:
-    """Bits that tell for every counted phrase of ``size`` words that it is there, and for few others; 32 MB at most, whatever the corpus."""
-    n_bits = min(_MOST_BITS, 1 << max(10, int(16 * counts.count()).bit_length()))
+    """A filter of the counted phrases of ``size`` words."""
 
-    @F.arrow_udf("array<long>")
-    def bits(langs: pa.Array, phrases: pa.Array) -> pa.Array:
+    @F.arrow_udf("long")
+    def key(langs: pa.Array, phrases: pa.Array) -> pa.Array:
         words = word_hashes(b" ".join(phrases.to_pylist())).reshape(-1, size)
-        return pa.array(list(_bits(phrase_hashes(langs.to_pylist(), words.T), n_bits).T), pa.list_(pa.int64()))
-
-    one = F.expr("shiftleft(1L, CAST(bit % 64 AS INT))")
-    set_bits = counts.select(F.explode(bits("lang", F.col("phrase").cast("binary"))).alias("bit")).groupBy(F.expr("bit DIV 64").alias("slot")).agg(F.bit_or(one))
-    slots, values = set_bits.toArrow().itercolumns()
-    held = np.zeros(n_bits // 64, np.uint64)
-    held[slots.to_numpy()] = values.to_numpy().view(np.uint64)
-    return held
+        return pa.array(phrase_hashes(langs.to_pylist(), words.T).view(np.int64))
+
+    return key_filter(counts.select(key("lang", F.col("phrase").cast("binary")).alias("key")))
 
 
 def collocations(

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexispark.llm.key_filters import may_be_in
 from lexispark.llm.text_arrays import mix, shingle_hashes, word_hashes
 from lexispark.operators.graph import connected_components
 from lexispark.session import materialize
@@ -189,6 +190,22 @@ def near_duplicates(
     )
 
 
+def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near copies: one of each class stays (see ``near_duplicates``).
+
+    Of rows that share an id and a text, one stays at most.  Rows that are
+    surely alone stay where they are read; the others move to be looked up.
+    """
+    digest = F.md5(F.coalesce(F.col(text), F.lit("")))
+    judged = near_duplicates(docs, doc_id, text).groupBy("doc_id", "digest").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    open_ = materialize(judged.filter("NOT kept OR n > 1").select(F.struct("doc_id", "digest", "kept").alias("__judged")))
+    keys = open_.select(F.xxhash64("__judged.digest", "__judged.doc_id").alias("key"))
+    marked = docs.withColumn("__digest", digest).withColumn("__open", may_be_in(keys, F.xxhash64("__digest", F.col(doc_id))))
+    same = (F.col("__digest") == F.col("__judged.digest")) & F.col(doc_id).eqNullSafe(F.col("__judged.doc_id"))
+    found = marked.filter("__open").join(open_, same, "left").filter("__judged IS NULL OR __judged.kept").dropDuplicates([doc_id, "__digest"])
+    return marked.filter("NOT __open").select(*docs.columns).unionByName(found.select(*docs.columns))
+
+
 def _met_in_bands(bands_of: DataFrame) -> DataFrame:
     """``(key, node, size, centre)`` for the texts in every band key that several texts have."""
     several = materialize(bands_of.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"))
@@ -241,9 +258,13 @@ def _similar_across_classes(
 
 
 def _texts_of(docs: DataFrame, members: DataFrame, rows: DataFrame) -> DataFrame:
-    """``(node, text)`` for the given rows, stored, so that joins can split a text that many pairs name."""
+    """``(node, text)`` for the given rows, stored, so that joins can split a text that many pairs name.
+
+    Only texts that may be wanted leave the place where they are read.
+    """
     wanted = materialize(members.join(rows, "row", "left_semi").select(F.col("row").alias("node"), F.col("doc_id").alias("id"), "digest"))
-    held = docs.join(wanted, "digest").filter(F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "text")
+    near = docs.filter(may_be_in(wanted.select(F.xxhash64("digest").alias("key")), F.xxhash64("digest")))
+    held = near.join(wanted, "digest").filter(F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "text")
     return materialize(held.dropDuplicates(["node"]))
 
 

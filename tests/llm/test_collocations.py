@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexispark.llm import collocations as mining
+from lexispark.llm import key_filters
 from lexispark.llm.collocations import collocations
 
 PIECES, WORDS = re.compile("[.,;:!?\n\v\f\r]"), re.compile("[^ \t]+")
@@ -59,7 +60,7 @@ def test_phrases_match_counting_all_runs(spark, rows, monkeypatch, max_words, co
 
 
 def test_a_full_filter_costs_time_but_changes_nothing(spark, rows, monkeypatch):
-    monkeypatch.setattr(mining, "_MOST_BITS", 64)
+    monkeypatch.setattr(key_filters, "MOST_BITS", 64)
     found = collocations(spark.createDataFrame(rows, "lang string, text string"), min_count=5)
     assert sorted(map(tuple, found.collect())) == plain(rows, 3, 5, 50, 2000)
 
@@ -79,5 +80,5 @@ def test_filters_let_all_counted_phrases_pass(spark):
     phrases = [("en", f"word{k} w{k % 7}") for k in range(500)]
     held = mining._filter(spark.createDataFrame(phrases, "lang string, phrase string").withColumn("n", F.lit(10)), 2)
     words = [np.concatenate([mining.word_hashes(p.split()[k].encode()) for _, p in phrases]) for k in (0, 1)]
-    assert mining._passes(held, mining.phrase_hashes(["en"], words)).all()
-    assert mining._passes(held, mining.phrase_hashes(["de"], words)).mean() < 0.1
+    assert key_filters.passes(held, mining.phrase_hashes(["en"], words)).all()
+    assert key_filters.passes(held, mining.phrase_hashes(["de"], words)).mean() < 0.1
