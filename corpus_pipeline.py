@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexispark.llm.line_dedup import remove_repeated_lines
-from lexispark.llm.near_duplicates import near_duplicates
+from lexispark.llm.near_duplicates import without_near_copies
 from lexispark.llm.queries import tokenizer_file
 from lexispark.llm.sequence_packing import pack_documents
 from lexispark.llm.source_mix import mix_sources
@@ -40,10 +40,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near copies."""
-    kept = near_duplicates(docs).filter("kept").select(F.struct("doc_id", "digest").alias("__kept"))
-    here = F.md5(F.coalesce("text", F.lit("")))
-    found = docs.join(kept, (here == F.col("__kept.digest")) & F.col("doc_id").eqNullSafe(F.col("__kept.doc_id")), "left_semi")
-    return found.dropDuplicates(["doc_id", "text"])
+    return without_near_copies(docs)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
