@@ -33,6 +33,9 @@ LETTERS = r"[a-z']+"
 # text), or one of . , ;
 BREAKS = r"\\n|[.,;]"
 
+# An escaped line break alone.
+ESCAPED_BREAK = r"\\n"
+
 # A run of Unicode punctuation or symbol characters.
 PUNCT = r"[\p{P}\p{S}]+"
 

@@ -44,6 +44,12 @@ def remove_marks(term: Column | str, marks: str = "_") -> Column:
     return F.regexp_replace(_col(term), F.lit(marks), F.lit(""))
 
 
+def literal_body(text: Column | str) -> Column:
+    """What stands inside a bytes literal such as ``b'Goed!'``: all but the first two characters and the last."""
+    c = _col(text)
+    return c.substr(F.lit(3), F.greatest(F.length(c) - 3, F.lit(0)))
+
+
 def clean_review(text: Column | str, breaks: str = BREAKS, punct: str = PUNCT) -> Column:
     """Clean a scraped review stored as a bytes literal such as ``b'Goed,snel\\nLekker!'``.
 
@@ -52,9 +58,7 @@ def clean_review(text: Column | str, breaks: str = BREAKS, punct: str = PUNCT) -
     and ``;`` into one space, and delete every run of punctuation or symbols.
     Spaces are kept as they are; NULL stays NULL.
     """
-    c = _col(text)
-    body = c.substr(F.lit(3), F.greatest(F.length(c) - 3, F.lit(0)))
-    lowered = F.lower(body)
+    lowered = F.lower(literal_body(text))
     spaced = F.regexp_replace(lowered, F.lit(breaks), F.lit(" "))
     return F.regexp_replace(spaced, F.lit(punct), F.lit(""))
 

@@ -9,6 +9,8 @@ table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,17 @@ def to_matrix(cells: DataFrame, vocab: DataFrame, docs: DataFrame, doc: str = "d
     )
 
 
+def to_vectors(rows: DataFrame, words: str, terms: Sequence[str], out: str = "features") -> DataFrame:
+    """Add a column of Spark ML vectors: 1 where a row's array ``words`` holds the term, in the order of ``terms``.
+
+    The terms go to every executor, so pass a vocabulary of bounded size.
+    Words that are not among them are ignored.
+    """
+    from pyspark.ml.feature import CountVectorizerModel
+
+    return CountVectorizerModel.from_vocabulary(list(terms), inputCol=words, outputCol=out, binary=True).transform(rows)
+
+
 def matrix_to_cells(matrix: DataFrame, vocab: DataFrame, doc: str = "document", term: str = "term", out: str = "count") -> DataFrame:
     """One row per non-zero cell of a sparse matrix, the term looked up by its index."""
     cells = matrix.select(doc, F.inline(F.arrays_zip(F.col("indices").alias("index"), F.col("values").alias(out))))

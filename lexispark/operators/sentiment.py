@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexispark.functions.text import word_array
 from lexispark.session import materialize
 from lexispark.sources.tables import bounded_broadcast
 
@@ -134,3 +135,31 @@ def negated_contributions(bigrams: DataFrame, scored: DataFrame, negators: Seque
     counted = hits.groupBy("word1", "word2", "value").agg(F.count(F.lit(1)).alias("n"))
     out = counted.select("word1", "word2", F.col("value").cast("int").alias("value"), "n", (F.col("n") * F.col("value")).cast("long").alias("contribution"))
     return out.orderBy(F.abs(F.col("contribution")).desc(), F.col("word1").asc(), F.col("word2").asc()).limit(k)
+
+
+def negation_scores(docs: DataFrame, scored: DataFrame, doc: str, text: str, negators: Sequence[str]) -> DataFrame:
+    """``(doc, words, scored, negated, naive, adjusted)`` for every document, those without a match included.
+
+    ``naive`` sums the values of a document's scored words; in ``adjusted``
+    those right after a negator count with the opposite sign.  Case does not
+    matter, and marks between the two words change nothing.  A word listed
+    several times matches once per entry.  Each word is paired with the one
+    before it inside the text's own word array, so nothing is sorted or
+    shuffled but one partial sum per document and task.
+    """
+    entries = scored.filter("value IS NOT NULL").groupBy(F.lower("word").alias("__w"))
+    values = bounded_broadcast(entries.agg(F.count(F.lit(1)).alias("entries"), F.sum("value").alias("value")))
+    found = docs.select(doc, F.coalesce(word_array(text), F.array().cast("array<string>")).alias("__words"))
+    # One slot more than there are words, so that a text without words has a row too.
+    earlier = F.concat(F.array(F.lit("")), F.col("__words"))
+    tokens = found.select(doc, F.inline(F.arrays_zip(F.col("__words").alias("word"), earlier.alias("earlier"))))
+    turned = F.col("earlier").isin([w.lower() for w in negators])
+    matched = tokens.join(values, tokens["word"] == values["__w"], "left")
+
+    def total(value: Column, name: str) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(name)
+
+    return matched.groupBy(doc).agg(
+        F.count("word").alias("words"), total(F.col("entries"), "scored"), total(F.when(turned, F.col("entries")), "negated"),
+        total(F.col("value"), "naive"), total(F.when(turned, -F.col("value")).otherwise(F.col("value")), "adjusted"),
+    )

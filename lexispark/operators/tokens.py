@@ -169,12 +169,37 @@ def characters(df: DataFrame, text: str = "text", out: str = "character", to_low
     return df.select(*keep, F.explode(word_array(text, r"[\p{L}\p{N}]", to_lower)).alias(out))
 
 
-def lines(df: DataFrame, text: str = "text", out: str = "line", pos: str | None = "line_pos", to_lower: bool = True, drop_text: bool = True) -> DataFrame:
-    """One row per line of a text cut at line breaks; empty lines are dropped."""
+def lines(
+    df: DataFrame,
+    text: str = "text",
+    out: str = "line",
+    pos: str | None = "line_pos",
+    to_lower: bool = True,
+    drop_text: bool = True,
+    boundary: str = r"\r?\n",
+    blank: str = "^$",
+) -> DataFrame:
+    """One row per line of a text cut at ``boundary`` (a regex, by default line breaks).
+
+    Lines that match ``blank``, by default the empty ones, are dropped before
+    the rest are numbered.
+    """
     keep = _keep(df, text, drop_text)
     c = F.lower(F.col(text)) if to_lower else F.col(text)
-    pieces = F.filter(F.split(c, F.lit(r"\r?\n"), -1), lambda s: s != F.lit(""))
+    pieces = F.filter(F.split(c, F.lit(boundary), -1), lambda s: ~s.rlike(blank))
     exploded = df.select(*keep, F.posexplode(pieces).alias("__p", out))
     if pos:
         return exploded.select(*keep, (F.col("__p") + 1).cast("int").alias(pos), out)
     return exploded.drop("__p")
+
+
+def character_counts(df: DataFrame, text: str = "text", out: str = "character", n: str = "n") -> DataFrame:
+    """One row per distinct character of each text, with how often it occurs there; other columns repeated.
+
+    A character is one code point as stored: case, spaces, marks and accents
+    stay apart.  Null and empty texts give no row.
+    """
+    keep = _keep(df, text, drop_text=True)
+    found = df.select(*keep, text, F.explode(F.array_distinct(F.split(F.col(text), ""))).alias(out)).filter(F.col(out) != "")
+    others = F.length(F.replace(F.col(text), F.col(out), F.lit("")))
+    return found.select(*keep, out, (F.length(text) - others).cast("long").alias(n))

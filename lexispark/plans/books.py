@@ -15,7 +15,7 @@ from lexispark.functions.text import remove_marks, word_count
 from lexispark.operators import frequency as fq
 from lexispark.operators.positions import DEFAULT_ROWS_PER_BLOCK, number_rows
 from lexispark.operators.stopwords import remove_stop_words
-from lexispark.operators.tokens import ngrams, segment_counts, sentences, words
+from lexispark.operators.tokens import character_counts, ngrams, segment_counts, sentences, words
 from lexispark.session import new_output_dir
 from lexispark.sources.tables import book_catalog, book_lines, bounded_broadcast, extend_stop_words, stop_words
 
@@ -209,3 +209,14 @@ def book_terms_custom_stops(
     weighted = fq.tf_idf(fq.term_counts(kept, ["book_id"]), ["book_id"], "word")
     top = fq.top_k_per_group(weighted, ["book_id"], "tf_idf", k)
     return top.select("book_id", remove_marks("word").alias("word"), F.col("word").alias("token"), "n", "tf_idf")
+
+
+def book_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every character of each book with its code point, its occurrences and the lines that hold it.
+
+    Shows encoding faults and stray symbols before texts are split into words.
+    Occurrences are added up per line, then per task, before anything moves.
+    """
+    counts = character_counts(book_lines(spark, data_dir).select("book_id", "text"))
+    found = counts.groupBy("book_id", "character").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_lines"))
+    return found.select("book_id", "character", F.ascii("character").alias("code_point"), "n", "n_lines")

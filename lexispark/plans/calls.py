@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 from lexispark.functions.stats import pearson_aggs, pearson_test
 from lexispark.functions.text import iso_date, keep_letters, word_count
 from lexispark.operators import frequency as fq
+from lexispark.operators.positions import global_index
 from lexispark.operators.stopwords import remove_stop_words
 from lexispark.operators.tokens import ngrams, words
-from lexispark.session import new_output_dir
+from lexispark.session import materialize, new_output_dir
 from lexispark.sources.tables import read_table, spread, stop_words
 
 CALL_EXPORT_SCHEMA = T.StructType(
@@ -245,3 +246,48 @@ def speaker_word_neighbours(spark: SparkSession, data_dir: str, word: str | None
         target = F.lit(word)
     hits = grams.filter(F.col("word2") == target).select("speaker", F.col("word1").alias("neighbour"))
     return hits.groupBy("speaker", "neighbour").agg(F.count(F.lit(1)).alias("n"))
+
+
+def change_from_previous(counts: DataFrame, docs: DataFrame, doc: str, series: str, order: str, term: str = "word", n: str = "n") -> DataFrame:
+    """How far each document's words differ from those of the document before it in its series.
+
+    ``counts`` has one row per document and term, ``docs`` one per document
+    with its series and its place in ``order`` (ties go by ``doc``); documents
+    without terms are left out.  Adds ``previous``, ``similarity`` (cosine of
+    the two rows of counts) and ``new_share`` (share of a document's distinct
+    terms that the previous one lacks), all null for the first of a series.
+
+    Neighbours come from one numbering of all documents, and counts meet by
+    document and term, so that no task holds a whole series.
+    """
+    square = F.col(n).cast("double") * F.col(n)
+    sizes = counts.groupBy(doc).agg(F.sum(square).alias("squares"), F.count(F.lit(1)).alias("terms"))
+    numbered = materialize(global_index(docs.join(sizes, doc), [series, order, doc], "place"))
+    before = numbered.select(
+        (F.col("place") + 1).alias("place"), F.col(series).alias("__series"), F.col(doc).alias("previous"), F.col("squares").alias("previous_squares")
+    )
+    linked = materialize(
+        numbered.join(before, "place", "left").withColumn("__same", F.col(series).eqNullSafe(F.col("__series")))
+        .withColumn("previous", F.when(F.col("__same"), F.col("previous"))).drop("place", "__series", "__same")
+    )
+    wanted = counts.join(linked.filter("previous IS NOT NULL").select(doc, "previous"), doc)
+    held = counts.select(F.col(doc).alias("previous"), term, F.col(n).alias("__earlier"))
+    shared = wanted.join(held, ["previous", term]).groupBy(doc).agg(
+        F.sum(F.col(n).cast("double") * F.col("__earlier")).alias("product"), F.count(F.lit(1)).alias("common")
+    )
+    similarity = F.coalesce("product", F.lit(0.0)) / F.sqrt(F.col("squares") * F.col("previous_squares"))
+    new_share = (F.col("terms") - F.coalesce("common", F.lit(0))) / F.col("terms")
+    compared = F.col("previous").isNotNull()
+    return linked.join(shared, doc, "left").select(
+        *docs.columns, "previous", F.when(compared, similarity).alias("similarity"), F.when(compared, new_share).alias("new_share")
+    )
+
+
+def call_language_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each company's non-stop words change from one earnings call to its next."""
+    calls = read_table(spark, data_dir, "call_transcripts", ["call_id", "company", "call_date", "aggregated_text"])
+    dated = spread(calls.withColumn("call_date", iso_date("call_date")).filter("call_date IS NOT NULL"))
+    tokens = remove_stop_words(words(dated.select("call_id", "aggregated_text"), "aggregated_text"), stop_words(spark, data_dir))
+    counts = materialize(fq.term_counts(tokens, ["call_id"]))
+    changes = change_from_previous(counts, dated.select("call_id", "company", "call_date"), "call_id", "company", "call_date")
+    return changes.withColumnRenamed("previous", "previous_call_id")

@@ -8,15 +8,17 @@ each review.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexispark.functions.text import parse_day_first_date
+from lexispark.functions.patterns import BLANK, ESCAPED_BREAK
+from lexispark.functions.text import literal_body, parse_day_first_date, word_array
 from lexispark.operators import frequency as fq
 from lexispark.operators.cleaning import latest_per_key, prepared_reviews, repeatable_sample, typed_reviews, with_clean_text
+from lexispark.operators.positions import global_index
 from lexispark.operators.stopwords import remove_stop_words
-from lexispark.operators.tokens import words
+from lexispark.operators.tokens import lines, words
 from lexispark.session import materialize, new_output_dir
 from lexispark.sources.snapshots import merge_batches, read_latest
 from lexispark.sources.tables import read_table, spread, stop_words
@@ -26,6 +28,8 @@ REVIEW_COLUMNS = [
     "noise_level_score", "score_food", "score_service", "score_decor", "review_score_overall", "score_total", "scraped_at",
 ]
 
+ASPECT_SCORES = ("score_food", "score_service", "score_decor")
+
 REVIEW_EXPORT_SCHEMA = T.StructType(
     [T.StructField(c, T.LongType() if c in ("review_id", "resto_id") else T.TimestampType() if c == "scraped_at" else T.StringType()) for c in REVIEW_COLUMNS]
 )
@@ -152,3 +156,64 @@ def review_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = No
     merge_batches(spark, table_dir, raw)
     merge_batches(spark, table_dir, raw.filter(day == raw.select(F.max(day)).scalar()))
     return read_latest(spark, table_dir, ["review_id"], "scraped_at").select(*REVIEW_COLUMNS)
+
+
+def restaurant_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All restaurants by the median overall score of their reviews, best first, with their other mean scores.
+
+    Exact medians come from counts per distinct score, of which there are few
+    however many reviews a restaurant has.  Positions come from a distributed
+    numbering: by median, then by the number of scores, then by id;
+    restaurants without a score come last.
+    """
+    scores = prepared_reviews(raw_reviews(spark, data_dir))
+    per_score = scores.groupBy("resto_id", F.col("review_score_overall").alias("score")).agg(
+        F.count(F.lit(1)).alias("n"), *(f(c).alias(f"{f.__name__}_{c}") for c in ASPECT_SCORES for f in (F.sum, F.count))
+    )
+
+    def mean(column: str) -> Column:
+        return F.try_divide(F.sum(f"sum_{column}"), F.sum(f"count_{column}")).alias(column.replace("score", "avg"))
+
+    stats = per_score.groupBy("resto_id").agg(
+        F.sum("n").alias("reviews"), F.coalesce(F.sum(F.when(F.col("score").isNotNull(), F.col("n"))), F.lit(0)).alias("scored"),
+        F.percentile("score", 0.5, F.col("n")).alias("median_overall"), *map(mean, ASPECT_SCORES),
+    )
+    keyed = stats.withColumns({"__last": F.col("median_overall").isNull(), "__median": -F.col("median_overall"), "__scored": -F.col("scored")})
+    placed = global_index(keyed, ["__last", "__median", "__scored", "resto_id"], "__place")
+    averages = [c.replace("score", "avg") for c in ASPECT_SCORES]
+    return placed.select("resto_id", (F.col("__place") + 1).alias("position"), "reviews", "scored", "median_overall", *averages)
+
+
+def presence_correlation(docs: DataFrame, words_of: Column, value: str) -> DataFrame:
+    """``(word, reviews, avg_with, avg_without, correlation)``: how a value goes with the presence of each word.
+
+    ``words_of`` gives a row's distinct words.  The correlation over all rows
+    follows from a count and a sum per word and the totals, so rows without
+    the word are never built.  Values are taken relative to their mean, which
+    keeps differences of large sums exact enough.
+    """
+    docs = materialize(docs.select(F.col(value).alias("value"), words_of.alias("words")))
+    n, mean, least, most = docs.agg(F.count("value"), F.avg("value"), F.min("value"), F.max("value")).first()
+    off = F.col("value") - F.lit(mean)
+    squares = docs.agg(F.sum(off * off)).first()[0]
+    found = docs.select(F.explode("words").alias("word"), off.alias("off")).groupBy("word").agg(F.count(F.lit(1)).alias("reviews"), F.sum("off").alias("sum"))
+    others = F.lit(n) - F.col("reviews")
+    spread_ = F.sqrt(F.col("reviews").cast("double") * others / n * F.lit(squares))
+    return found.select(
+        "word", "reviews", (F.lit(mean) + F.col("sum") / F.col("reviews")).alias("avg_with"),
+        F.when(others > 0, F.lit(mean) - F.try_divide("sum", others)).alias("avg_without"),
+        F.when((others > 0) & F.lit(least != most), F.try_divide("sum", spread_)).alias("correlation"),
+    )
+
+
+def review_score_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words go with high and which with low overall scores in current valid reviews."""
+    reviews = prepared_reviews(raw_reviews(spark, data_dir)).filter("review_score_overall IS NOT NULL")
+    return presence_correlation(reviews, F.array_distinct(word_array("cleaned", to_lower=False)), "review_score_overall")
+
+
+def review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the writer of every current review typed, lower-cased and numbered, blank ones left out."""
+    raw = read_table(spark, data_dir, "resto_reviews", ["review_id", "review_text", "scraped_at"])
+    current = latest_per_key(raw, ["review_id"], "scraped_at").select("review_id", literal_body("review_text").alias("text"))
+    return lines(current, "text", boundary=ESCAPED_BREAK, blank=BLANK)

@@ -179,3 +179,11 @@ def call_negated_words(spark: SparkSession, data_dir: str, negators: Sequence[st
     return st.negated_contributions(grams, lexicon(spark, data_dir, "scored"), negators, k).select(
         "word1", "word2", "value", "n", "contribution"
     )
+
+
+def call_negation_sentiment(spark: SparkSession, data_dir: str, negators: Sequence[str] = NEGATORS) -> DataFrame:
+    """Every earnings call's summed word values, plain and with negated words turned round."""
+    calls = read_table(spark, data_dir, "call_transcripts", ["call_id", "speaker", "company", "aggregated_text"])
+    entries = read_table(spark, data_dir, "lexicon_words", ["word", "lexicon", "value"]).filter("lexicon = 'scored'")
+    scores = st.negation_scores(spread(calls.select("call_id", "aggregated_text")), entries, "call_id", "aggregated_text", negators)
+    return calls.select("call_id", "speaker", "company").join(scores, "call_id")
