@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexispark.llm.batches import groups
+from lexispark.llm.key_filters import may_be_in
 from lexispark.llm.text_arrays import located_words, mix, powers, word_hashes
 from lexispark.session import materialize
 
@@ -124,19 +125,6 @@ def _one_edit(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([one_edit(line_words(x), line_words(y)) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
 
 
-def _same_document(left: Column, right: Column) -> Column:
-    return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["version"] == right["version"])
-
-
-def _sent_if_small(documents: DataFrame, lines: str, most: int = 1_000_000) -> DataFrame:
-    """Rows with lists of line numbers, sent to all executors if rows and numbers are ``most`` at most (some 50 MB).
-
-    Texts then stay where they are read.  Beyond that, the join shuffles them.
-    """
-    total = documents.agg(F.sum(F.size(lines) + 1)).first()[0] or 0
-    return F.broadcast(documents) if total <= most else documents
-
-
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", out: str = "line_dedup") -> DataFrame:
     """Add ``out``, a struct of the numbers of removed lines and the text without them, to every row.
 
@@ -145,7 +133,8 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     count; lines without words stay.  Rows that share an id and a text are one
     document and keep the same lines; rows that share an id only follow each
     other in a fixed order, and null ids come first.  A null text stays null.
-    Other columns pass through.
+    Other columns pass through.  Documents that lose no line stay where they
+    are read; only the others move, to meet the numbers of their lines.
     """
     version = F.xxhash64(F.col(text))
     summaries = F.arrow_udf(_line_summaries, "array<struct<line int, a long, b long, ends array<long>>>")
@@ -164,14 +153,16 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         .groupBy("at.doc_id", "at.version").agg(F.sort_array(F.collect_set("at.line")).alias("removed"))
         .select(F.struct("doc_id", "version").alias("__doc"), F.col("removed").alias("__removed"))
     )
-    here = F.struct(F.col(doc_id).alias("doc_id"), version.alias("version"))
+    shortened = removed.select(F.xxhash64("__doc.doc_id", "__doc.version").alias("key"))
+    marked = docs.withColumn("__open", may_be_in(shortened, F.xxhash64(F.col(doc_id), version)))
+    same = F.col(doc_id).eqNullSafe(F.col("__doc.doc_id")) & version.eqNullSafe(F.col("__doc.version"))
+    shorter = marked.filter("__open").join(removed, same, "left")
+    whole = marked.filter("NOT __open").withColumn("__removed", F.lit(None).cast("array<int>"))
     numbers = F.coalesce("__removed", F.array().cast("array<int>"))
     kept = F.filter(F.split(F.col(text), "\n"), lambda _, k: ~F.array_contains(numbers, k))
     clean = F.when(F.size(numbers) == 0, F.col(text)).otherwise(F.array_join(kept, "\n"))
-    return (
-        docs.join(_sent_if_small(removed, "__removed"), _same_document(here, F.col("__doc")), "left")
-        .select(*[c for c in docs.columns if c != out], F.struct(numbers.alias("removed"), clean.alias("text")).alias(out))
-    )
+    columns = [*[c for c in docs.columns if c != out], F.struct(numbers.alias("removed"), clean.alias("text")).alias(out)]
+    return whole.select(*columns).unionByName(shorter.select(*columns))
 
 
 def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -180,17 +171,14 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     shared = materialize(
         ends.groupBy("end").agg(F.min("first").alias("least"), F.max("first").alias("most")).filter("least != most").select("end")
     )
-    wanted = materialize(
-        ends.join(shared, "end").groupBy("first.doc_id", "first.version").agg(F.collect_set("first.line").alias("lines"))
-        .select(F.struct("doc_id", "version").alias("doc"), "lines")
-    )
+    wanted = materialize(ends.join(shared, "end").select("first").distinct())
     keys_of = F.arrow_udf(_edit_keys, "array<struct<key long, role tinyint>>")
-    found = texts.join(_sent_if_small(wanted, "lines"), _same_document(F.struct("doc_id", "version"), F.col("doc"))).select(
-        "doc_id", "version", F.split("text", "\n").alias("own"), F.explode("lines").alias("line")
-    )
+    # Only lines with company leave their texts.
+    found = texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    found = found.filter(may_be_in(wanted.select(F.xxhash64("first.*").alias("key")), F.xxhash64("doc_id", "version", "line")))
     # Numbers in order of document and line stand for the lines from here on; a line of repeated rows has one number.
     companions = materialize(
-        found.select(F.struct("doc_id", "version", "line").alias("at"), F.element_at("own", F.col("line") + 1).alias("words"))
+        found.select(F.struct("doc_id", "version", "line").alias("at"), "words").join(wanted, F.col("at").eqNullSafe(F.col("first")), "left_semi")
         .repartitionByRange("at").dropDuplicates(["at"]).sortWithinPartitions("at")
     )
     companions = materialize(companions.withColumn("id", F.monotonically_increasing_id()))
