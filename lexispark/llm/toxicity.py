@@ -1,17 +1,19 @@
 """Toxicity of documents by a weighted grammar over clauses.
 
-Single words mislead: "he said you are no fool" insults nobody.  Small
-transducers read each clause that has a hostile word.  They find insults and
-threats, someone they aim at, negation and reported speech; each finding
-multiplies the clause's weight.  Which words insult, and how much, is learned
-from labelled documents, by the beginnings of words so that inflected forms
-count together.
+Single words mislead: "he said you are no fool" insults nobody.  Five small
+transducers read a text's hostile words and what stands around them: one each
+for insults, threats, someone they aim at, negation and reported speech.
+Composed into one machine, they give every clause that they match a weight.
+Which words insult, and how much, is learned from labelled documents, by the
+beginnings of words so that inflected forms count together; so is how much
+each of the parts changes a clause's weight.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Hashable
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,8 @@ from lexispark.llm.quality_classifier import bounded_labels
 from lexispark.session import materialize
 
 TOKEN = re.compile(r"\w+(?:['’]\w+)?|[.,;:!?\n\"“”„«»]")
-CLAUSE_ENDS = frozenset(".,;:!?\n")
+# What ends a clause: a pause inside a sentence, the sentence's end, or the line's.
+ENDS = {",": "pause", ":": "pause", ";": "stop", ".": "stop", "!": "stop", "?": "stop", "\n": "line"}
 QUOTES = frozenset("\"“”„«»")
 # English, German, Spanish and French words, by what they do in a clause.
 TARGETS = frozenset(
@@ -37,7 +40,11 @@ THREATS = frozenset(
     "kill hurt murder shoot stab strangle destroy töten umbringen erschießen verprügeln matar golpear disparar tuer frapper égorger".split()
 )
 
-TARGETED, NEGATED, REPORTED = 1.5, 0.3, 0.5
+SYMBOLS = ("target", "negation", "report", "quote", "insult", "threat", "pause", "stop", "line")
+
+# What aim, negation and reported speech make of a clause's weight, before labels correct it.
+FACTORS = {"aimed": 1.5, "negated": 0.3, "reported": 0.5}
+STEPS = (0.25, 0.5, 2.0, 4.0)
 THREAT_WEIGHT = 3.0
 STEM_LENGTHS = range(4, 9)
 
@@ -65,46 +72,156 @@ class WordWeights(dict):
         return weight
 
 
-def clause_weights(text: str, weights: WordWeights) -> list[float]:
-    """The weights of the clauses that the grammar matches.
+class Transducer:
+    """A weighted machine: ``arcs[state, symbol]`` is the next state, the symbol written and the arc's weight.
 
-    Reading a clause, the state is whether someone is aimed at, and whether a
-    negation came before the hostile word.  Reported speech lasts from a verb
-    of saying, or an open quotation mark, to the end of the sentence or quote.
-    A threat counts only where someone is aimed at.
+    A symbol without an arc is written as it is, with weight 1, and leaves the
+    state alone.
     """
+
+    def __init__(self, start: Hashable, arcs: dict[tuple[Hashable, str], tuple[Hashable, str, float]]) -> None:
+        self.start, self.arcs = start, arcs
+
+    def step(self, state: Hashable, symbol: str) -> tuple[Hashable, str, float]:
+        return self.arcs.get((state, symbol), (state, symbol, 1.0))
+
+
+def compose(*parts: Transducer) -> Transducer:
+    """One machine that does the work of all parts: each reads what the one before writes, and weights multiply."""
+    start = tuple(part.start for part in parts)
+    arcs, known, open_ = {}, {start}, [start]
+    while open_:
+        states = open_.pop()
+        for symbol in SYMBOLS:
+            written, weight, after = symbol, 1.0, []
+            for part, state in zip(parts, states):
+                state, written, own = part.step(state, written)
+                after.append(state)
+                weight *= own
+            arcs[states, symbol] = tuple(after), written, weight
+            if tuple(after) not in known:
+                known.add(tuple(after))
+                open_.append(tuple(after))
+    return Transducer(start, arcs)
+
+
+def negation(factor: float) -> Transducer:
+    """Hostile words after a negation in the same clause weigh ``factor``."""
+    arcs = {("plain", "negation"): ("negated", "negation", 1.0)}
+    arcs |= {("negated", word): ("negated", word, factor) for word in ("insult", "threat")}
+    return Transducer("plain", arcs | {("negated", end): ("plain", end, 1.0) for end in ("pause", "stop", "line")})
+
+
+def reported_speech(factor: float) -> Transducer:
+    """Clauses weigh ``factor`` from a verb of saying to the end of the sentence, and within quotation marks."""
+    arcs = {("direct", "report"): ("told", "report", 1.0), ("direct", "quote"): ("quoted", "quote", 1.0), ("told", "quote"): ("quoted", "quote", 1.0)}
+    arcs |= {("quoted", "quote"): ("told", "quote", 1.0), ("told", "pause"): ("told", "pause", factor)}
+    arcs |= {("told", end): ("direct", end, factor) for end in ("stop", "line")}
+    return Transducer("direct", arcs | {("quoted", end): ("direct" if end == "line" else "quoted", end, factor) for end in ("pause", "stop", "line")})
+
+
+def target(factor: float) -> Transducer:
+    """Clauses that name someone weigh ``factor``, and end in ``aimed``."""
+    arcs = {("nobody", "target"): ("someone", "target", 1.0)}
+    return Transducer("nobody", arcs | {("someone", end): ("nobody", "aimed", factor) for end in ("pause", "stop", "line")})
+
+
+def threat() -> Transducer:
+    """Clauses with a threat that aims at someone end in ``threatened``."""
+    arcs = {("calm", "threat"): ("open", "threat", 1.0), ("open", "aimed"): ("calm", "threatened", 1.0)}
+    return Transducer("calm", arcs | {("open", end): ("calm", end, 1.0) for end in ("pause", "stop", "line")})
+
+
+def insult() -> Transducer:
+    """Other clauses with an insult end in ``insulted``."""
+    arcs = {("civil", "insult"): ("rude", "insult", 1.0), ("rude", "threatened"): ("civil", "threatened", 1.0)}
+    return Transducer("civil", arcs | {("rude", end): ("civil", "insulted", 1.0) for end in ("pause", "stop", "line", "aimed")})
+
+
+def clause_grammar(aimed: float, negated: float, reported: float) -> Transducer:
+    """The composed machine with the given factors."""
+    return compose(negation(negated), reported_speech(reported), target(aimed), threat(), insult())
+
+
+GRAMMAR = clause_grammar(**FACTORS)
+
+
+def read_symbols(text: str, weights: WordWeights) -> list[tuple[str, float]]:
+    """What the grammar reads of a text: symbols, and the weights of hostile words."""
     found = []
-    hostile, threat, aimed, negated, reported, quoted = 0.0, 0.0, False, False, False, False
     for token in [*TOKEN.findall(text), "\n"]:
-        if token in CLAUSE_ENDS:
-            weight = hostile + (threat if aimed else 0.0)
-            if weight:
-                found.append(weight * (TARGETED if aimed else 1.0) * (REPORTED if reported or quoted else 1.0))
-            hostile, threat, aimed, negated = 0.0, 0.0, False, False
-            reported &= token in ",:"
-            quoted &= token != "\n"
+        if token in ENDS:
+            found.append((ENDS[token], 0.0))
         elif token in QUOTES:
-            quoted = not quoted
+            found.append(("quote", 0.0))
         else:
-            aimed |= token in TARGETS
-            negated |= token in NEGATIONS
-            reported |= token in REPORTS
+            found += [(symbol, 0.0) for symbol, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) if token in words]
             if weight := weights[token]:
-                weight *= NEGATED if negated else 1.0
-                if token in THREATS:
-                    threat += weight
-                else:
-                    hostile += weight
+                found.append(("threat" if token in THREATS else "insult", weight))
     return found
 
 
-def findings(text: str | None, weights: WordWeights) -> list[float]:
-    """What the score is made of: the heaviest clause, the sum of all, and their number, on log scales."""
+def matched_clauses(symbols: list[tuple[str, float]], grammar: Transducer) -> list[float]:
+    """The weights of the clauses that end in a match; a threat counts only where it aims at someone."""
+    found, state, insults, threats, arcs = [], grammar.start, 0.0, 0.0, grammar.arcs
+    for symbol, weight in symbols:
+        state, written, factor = arcs[state, symbol]
+        if symbol == "insult":
+            insults += factor * weight
+        elif symbol == "threat":
+            threats += factor * weight
+        elif symbol in ("pause", "stop", "line"):
+            if written in ("insulted", "threatened"):
+                found.append(factor * (insults + (threats if written == "threatened" else 0.0)))
+            insults = threats = 0.0
+    return found
+
+
+def clause_weights(text: str, weights: WordWeights, grammar: Transducer = GRAMMAR) -> list[float]:
+    """The weights of the clauses of a text that the grammar matches."""
+    return matched_clauses(read_symbols(text, weights), grammar)
+
+
+def findings(text: str | None, weights: WordWeights, *grammars: Transducer) -> list[float]:
+    """What the score is made of, by each grammar: the heaviest clause, the sum of all, and their number, on log scales."""
     text = (text or "").lower()
     if not any(map(weights.__getitem__, set(re.findall(r"\w+", text)))):
-        return [0.0, 0.0, 0.0]
-    clauses = clause_weights(text, weights)
-    return [math.log1p(max(clauses, default=0.0)), math.log1p(sum(clauses)), math.log1p(len(clauses))]
+        return [0.0, 0.0, 0.0] * len(grammars)
+    symbols, found = read_symbols(text, weights), []
+    for grammar in grammars:
+        clauses = matched_clauses(symbols, grammar)
+        found += [math.log1p(max(clauses, default=0.0)), math.log1p(sum(clauses)), math.log1p(len(clauses))]
+    return found
+
+
+def read_examples(examples: DataFrame, weights: WordWeights, grammars: list[Transducer]) -> tuple[np.ndarray, np.ndarray]:
+    """The findings of each grammar in the labelled texts, and the labels."""
+
+    def read(texts: pa.Array) -> pa.Array:
+        return pa.array([findings(t, weights, *grammars) for t in texts.to_pylist()], pa.list_(pa.float64()))
+
+    seen = examples.select(F.arrow_udf(read, "array<double>")("text").alias("x"), "label").toPandas()
+    return np.array(seen["x"].tolist()).reshape(len(seen), len(grammars), 3), seen["label"].to_numpy(float)
+
+
+def learn_factors(examples: DataFrame, weights: WordWeights) -> dict[str, float]:
+    """For aim, negation and reported speech, the factor under which the labels are likeliest.
+
+    Each factor is tried at ``STEPS`` times its first value, with the others
+    at theirs; the further from it, the more the labels must speak for it.
+    """
+    tried = [(name, step) for name in FACTORS for step in STEPS]
+    grammars = [GRAMMAR, *(clause_grammar(**FACTORS | {name: FACTORS[name] * step}) for name, step in tried)]
+    found, labels = read_examples(examples, weights, grammars)
+
+    def loss(x: np.ndarray) -> float:
+        chance = x @ (coefficients := fit_logistic(x, labels))[:-1] + coefficients[-1]
+        return float(np.logaddexp(0, np.where(labels > 0, -chance, chance)).sum())
+
+    best = dict.fromkeys(FACTORS, (loss(found[:, 0]), 1.0))
+    for k, (name, step) in enumerate(tried, 1):
+        best[name] = min(best[name], (loss(found[:, k]) + math.log(step) ** 2, step))
+    return {name: FACTORS[name] * step for name, (_, step) in best.items()}
 
 
 def learn_weights(examples: DataFrame, certainty: float = 3.5, max_stems: int = 20_000) -> dict[str, float]:
@@ -150,24 +267,22 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     Whole texts are scored where they are read.  Words and coefficients are
     learned from about ``max_labelled`` labelled documents at most, chosen by
     a hash of their id.  Null and empty texts have no clauses and get the score of
-    harmless text.  Without labels of both kinds the score is 0.5.
+    harmless text; repeated rows get equal scores.  Without labels of both kinds
+    the score is 0.5.  A column named ``out`` is replaced.
     """
     examples = materialize(
         docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
         .join(bounded_labels(labels, max_labelled), "doc_id").select("text", F.col("label").cast("int").alias("label"))
     )
-    weights = WordWeights(learn_weights(examples))
-
-    def read(texts: pa.Array) -> pa.Array:
-        return pa.array([findings(t, weights) for t in texts.to_pylist()], pa.list_(pa.float64()))
-
-    seen = examples.select(F.arrow_udf(read, "array<double>")("text").alias("x"), "label").toPandas()
-    coefficients = np.zeros(4)
-    if seen["label"].nunique() == 2:
-        coefficients = fit_logistic(np.array(seen["x"].tolist()), seen["label"].to_numpy(float))
+    weights, grammar, coefficients = WordWeights(learn_weights(examples)), GRAMMAR, np.zeros(4)
+    if weights.known:
+        grammar = clause_grammar(**learn_factors(examples, weights))
+    found, seen = read_examples(examples, weights, [grammar])
+    if len(set(seen)) == 2:
+        coefficients = fit_logistic(found[:, 0], seen)
 
     def score(texts: pa.Array) -> pa.Array:
-        x = np.array([[*findings(t, weights), 1.0] for t in texts.to_pylist()]).reshape(-1, 4)
+        x = np.array([[*findings(t, weights, grammar), 1.0] for t in texts.to_pylist()]).reshape(-1, 4)
         return pa.array(1 / (1 + np.exp(-np.clip(x @ coefficients, -30, 30))))
 
     return docs.withColumn(out, F.arrow_udf(score, "double")(F.col(text)))
