@@ -21,7 +21,10 @@ from lexispark.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are likelier harmless than toxic, judged by what all labels teach."""
+    """Keep the documents that are likelier harmless than toxic, judged by what all labels teach.
+
+    Null and empty texts count as harmless text; of repeated rows all stay or none.
+    """
     labels = read_table(spark, sf_dir, "labels", ["doc_id", "toxic"]).withColumnRenamed("toxic", "label")
     return score_toxicity(docs, labels, out="__toxicity").filter("__toxicity < 0.5").select(*docs.columns)
 
@@ -39,19 +42,30 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies."""
+    """Keep one document of each class of near copies.
+
+    Null counts as empty, and texts without words are near copies of equal
+    texts only.  Of repeated rows one stays; of a class the smallest id stays.
+    """
     return without_near_copies(docs)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that sources have their target weights."""
+    """Leave out or repeat documents so that sources have their target weights.
+
+    Documents without words, which cannot change a weight, stay once.  A null
+    source is a source of its own, and repeated rows are documents like others.
+    """
     mixed = mix_sources(docs, out="__mix").filter("__mix.copies > 0 OR __mix.size = 0")
     times = F.sequence(F.lit(1), F.greatest("__mix.copies", F.lit(1)))
     return mixed.withColumn("__copy", F.explode(times)).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids in sequences of 4,096, one row per piece of a document."""
+    """Token ids in sequences of 4,096, one row per piece of a document.
+
+    A null or empty text is its end token alone; repeated rows are packed each.
+    """
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
