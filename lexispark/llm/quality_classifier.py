@@ -92,6 +92,10 @@ def with_statistics(docs: DataFrame, text: str = "text", out: str = "stats") ->
     return docs.withColumn(out, measured(F.col(text)))
 
 
+# Tasks that the labelled rows are gathered in for the fit.
+FIT_TASKS = 16
+
+
 def fit_quality(labelled: DataFrame, n_features: int = 160, width: float = 4.0, ridge: float = 1e-3, seed: int = 7) -> QualityModel:
     """Fit to rows of ``stats`` (array) and ``label`` (0 or 1).
 
@@ -102,6 +106,8 @@ def fit_quality(labelled: DataFrame, n_features: int = 160, width: float = 4.0,
     are left out; with no labelled rows at all every score is 0.5.
     """
     rows = labelled.filter(F.col("label").isNotNull()).select("stats", F.col("label").cast("double").alias("label"))
+    # The labelled rows are few, but lie scattered over all tasks that read texts; a few tasks then send a matrix each.
+    rows = materialize(rows.repartition(FIT_TASKS))
     moments = rows.select(
         F.count("*").alias("n"),
         *[f(F.col("stats")[k]).alias(f"{f.__name__}{k}") for k in range(len(STATISTICS)) for f in (F.avg, F.stddev_pop)],

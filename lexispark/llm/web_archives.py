@@ -32,6 +32,8 @@ from lexispark.sources.tables import bounded_broadcast
 # Numbers that the seekable format fixes: a skippable frame's mark, and the seek table's own.
 SKIPPABLE_FRAME, SEEK_TABLE = 0x184D2A5E, 0x8F92EAB1
 FRAME_BYTES = 1 << 20
+# Frames that one task reads.
+TASK_FRAMES = 16
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _INDEX = pa.schema([("page_id", pa.int64()), ("file", pa.string()), ("frame", pa.int32()), ("offset", pa.int64())])
@@ -94,7 +96,7 @@ def parse_records(data: bytes) -> Iterator[tuple]:
 
 
 def write_archives(pages: DataFrame, folder: str, least_revisit: int = 1000) -> DataFrame:
-    """Write ``(page_id, url, html)`` to archives in ``folder``; return the index ``(page_id, file, frame, offset)``.
+    """Write ``(page_id, url, html)`` to archives in ``folder``; return the index ``(page_id, file, frame, offset)``, stored beside them.
 
     The payload is the page in UTF-8; null counts as empty.  Of equal payloads
     of at least ``least_revisit`` bytes, the page with the largest id is
@@ -139,7 +141,9 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = 1000) ->
         yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in places], f.type) for k, f in enumerate(_INDEX)], schema=_INDEX)
 
     joined = pages.join(bounded_broadcast(repeated), "digest", "left").select("page_id", "url", "html", "digest", "response_id")
-    return materialize(joined.mapInArrow(written, "page_id long, file string, frame int, offset long"))
+    path = f"{folder.rstrip('/')}/index-{uuid.uuid4().hex}"
+    joined.mapInArrow(written, "page_id long, file string, frame int, offset long").write.parquet(path)
+    return pages.sparkSession.read.parquet(path)
 
 
 def read_archives(index: DataFrame, folder: str) -> DataFrame:
@@ -164,6 +168,16 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                 found = list(parse_records(zstandard.ZstdDecompressor().decompress(file.read_at(size, at))))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), _RECORDS)], schema=_RECORDS)
 
-    frames = index.select("file", "frame").distinct()
+    frames = materialize(index.select("file", "frame").distinct())
+    frames = frames.repartitionByRange(-(-frames.count() // TASK_FRAMES) or 1, "file", "frame")
     schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
     return frames.mapInArrow(records, schema)
+
+
+def read_record(folder: str, file: str, frame: int, offset: int) -> tuple:
+    """One record, as ``read_archives`` has it, from its place in the index; only its frame is read."""
+    store, base = fs.FileSystem.from_uri(folder)
+    with store.open_input_file(f"{base}/{file}") as archive:
+        at, size = frame_places(archive)[frame]
+        data = zstandard.ZstdDecompressor().decompress(archive.read_at(size, at))
+    return next(parse_records(data[offset:]))

@@ -23,14 +23,13 @@ _STOPS[[ord("."), ord(",")]] = True
 
 
 class WordTokenizer:
-    """Encodes texts to little-endian unsigned 32-bit ids; strings of special tokens count as ordinary text."""
+    """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer itself does without adding special tokens."""
 
     def __init__(self, path: str, max_pieces: int = 6_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.max_pieces = max_pieces
         self._forget()
 

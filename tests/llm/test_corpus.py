@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES
 from lexispark.llm import near_duplicates as near_copies
@@ -22,7 +23,7 @@ from lexispark.llm.sequence_packing import WindowPacker, pack_documents
 from lexispark.llm.source_mix import mix_sources
 from lexispark.llm.token_files import ids_crc32, read_token_files, write_token_files
 from lexispark.llm.toxicity import WordWeights, clause_weights, score_toxicity
-from lexispark.llm.web_archives import read_archives, write_archives
+from lexispark.llm.web_archives import read_archives, read_record, write_archives
 from lexispark.llm.word_tokenizer import WordTokenizer
 from lexispark.session import new_output_dir
 
@@ -147,6 +148,7 @@ def test_archives_give_back_every_page(spark):
     folder = new_output_dir(spark, "archive-test")
     index = write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2), folder)
     found = {r.page_id: r for r in read_archives(index, folder).collect()}
+    assert all(read_record(folder, r.file, r.frame, r.offset) == tuple(found[r.page_id]) for r in index.collect())
     assert len(found) == len(rows)
     for page_id, _, html in rows:
         data, r = (html or "").encode(), found[page_id]
@@ -158,10 +160,12 @@ def test_archives_give_back_every_page(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_give_the_ids_of_whole_texts(name):
     odd = ["a  b", " a\n\n\nb. c,", "x\0y.", "a ", "\n", "it's, 'S", "1. 2, ab..", "é. ́", "a  b", "<|endoftext|> A", "..., ,.", "İ ΣΑΣ", ""]
-    encoder = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    encoder, plain = WordTokenizer(path), Tokenizer.from_file(path)
+    odd += [f"a {t.content}b{t.content} . c{t.content}, {t.content}" for t in plain.get_added_tokens_decoder().values()]
     texts = odd + [t for _, t in TEXTS if t]
     for text, ids in zip(texts, encoder.encode(texts)):
-        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text[:50]
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text[:50]
 
 
 def test_token_files_round_trip(spark, docs):
