@@ -102,7 +102,8 @@ def comparison_weights(counts: DataFrame, max_words: int = 100, first: str = "ne
     """Give each word to the label where its rate most exceeds its mean rate.
 
     ``counts`` holds ``(word, sentiment, n)``; a missing (word, label) is 0.
-    ``rate = n / all matched occurrences of the label``; the excess over the
+    ``rate = n / all matched occurrences of the label``, 0 for a label without
+    any; the excess over the
     word's mean rate decides, ties going to ``first``.  Returns the
     ``max_words`` words with the largest n in their label (ties by word).
     """
@@ -110,8 +111,8 @@ def comparison_weights(counts: DataFrame, max_words: int = 100, first: str = "ne
     wide = counts.groupBy("word").pivot("sentiment", [first, second]).agg(F.sum("n")).fillna(0, [first, second])
     tot_first = counts.filter(F.col("sentiment") == first).select(F.sum("n")).scalar()
     tot_second = counts.filter(F.col("sentiment") == second).select(F.sum("n")).scalar()
-    r1 = F.try_divide(F.col(first).cast("double"), tot_first)
-    r2 = F.try_divide(F.col(second).cast("double"), tot_second)
+    r1 = F.coalesce(F.try_divide(F.col(first).cast("double"), tot_first), F.lit(0.0))
+    r2 = F.coalesce(F.try_divide(F.col(second).cast("double"), tot_second), F.lit(0.0))
     mean = (r1 + r2) / 2
     e1, e2 = r1 - mean, r2 - mean
     pick_second = e2 > e1

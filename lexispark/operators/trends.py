@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -78,3 +78,40 @@ def smooth_series(df: DataFrame, by: str, x: str, y: str, out: str = "fitted", s
         return pdf
 
     return df.groupBy(by).applyInPandas(fit, out_schema)
+
+
+def turning_points(rows: DataFrame, series: str, day: str, value: str, min_rows: int = 10) -> DataFrame:
+    """The day on which the mean of each series shifts most, one row per series that can be split.
+
+    A split puts earlier days before and the day itself and later ones after,
+    with ``min_rows`` rows or more on either side.  The best one explains most
+    of the squared deviations from the mean; gains equal to nine digits tie,
+    and the earliest day wins.  ``explained`` is null if all values are equal.
+
+    Rows are summed per day first, so a window holds one row per day of a
+    series, however many rows it has.
+    """
+    v = F.col(value)
+    per_day = rows.groupBy(series, F.col(day).alias("day")).agg(
+        F.count(v).alias("n"), F.sum(v).alias("total"), (F.var_pop(v) * F.count(v)).alias("within"), F.min(v).alias("least"), F.max(v).alias("most")
+    )
+    whole = Window.partitionBy(series)
+    earlier = whole.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    sums = per_day.select(
+        "*", F.sum("n").over(whole).alias("rows"),
+        (F.sum("total").over(whole) / F.sum("n").over(whole)).alias("mean"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n1"),
+        F.sum("total").over(earlier).alias("total1"), F.sum("total").over(whole).alias("all"),
+        (F.min("least").over(whole) == F.max("most").over(whole)).alias("flat"),
+    )
+    off = F.col("total") / F.col("n") - F.col("mean")
+    n2 = F.col("rows") - F.col("n1")
+    split = (
+        sums.withColumn("squares", F.sum(F.col("within") + F.col("n") * off * off).over(whole))
+        .filter((F.col("n1") >= min_rows) & (n2 >= min_rows))
+        .withColumns({"n2": n2, "m1": F.try_divide("total1", "n1"), "m2": F.try_divide(F.col("all") - F.col("total1"), n2)})
+        .withColumn("gain", F.when(F.col("flat"), 0.0).otherwise(F.col("n1") * F.col("n2") / F.col("rows") * F.pow(F.col("m1") - F.col("m2"), 2)))
+    )
+    best = split.withColumn("best", F.max("gain").over(whole)).filter("gain >= best * (1 - 1e-9)")
+    found = F.struct("n1", "n2", "m1", "m2", F.when(~F.col("flat"), F.col("gain") / F.col("squares")).alias("explained"))
+    return best.groupBy(series).agg(F.min("day").alias("turning_day"), F.min_by(found, "day").alias("at")).select(series, "turning_day", "at.*")

@@ -118,9 +118,9 @@ def default_speakers(calls: DataFrame, k: int = 3) -> list[str]:
 
 
 def speaker_shares(
-    spark: SparkSession, data_dir: str, speakers: Sequence[str] | None = None
+    spark: SparkSession, data_dir: str, speakers: Sequence[str] | None = None, baseline: str | None = None
 ) -> tuple[DataFrame, list[str]]:
-    """``(speaker, word, share)`` for the chosen speakers, and the speaker list.
+    """``(speaker, word, share)`` for the chosen speakers and the baseline speaker, and the list of the chosen.
 
     Stop words are removed first; each remaining word is then cut to its first
     run of lower-case letters and apostrophes (NULL when it has none, which
@@ -128,7 +128,7 @@ def speaker_shares(
     """
     calls = read_table(spark, data_dir, "call_transcripts", ["speaker", "aggregated_text"])
     chosen = list(speakers) if speakers is not None else default_speakers(calls)
-    picked = spread(calls.filter(F.col("speaker").isin(chosen)))
+    picked = spread(calls.filter(F.col("speaker").isin(chosen if baseline is None else [*chosen, baseline])))
     toks = remove_stop_words(words(picked, "aggregated_text"), stop_words(spark, data_dir))
     normal = toks.select("speaker", keep_letters("word").alias("word"))
     counts = normal.groupBy("speaker", "word").agg(F.count(F.lit(1)).alias("n"))
@@ -139,7 +139,7 @@ def speaker_shares(
 def compare_to_baseline(shares: DataFrame, speakers: Sequence[str], baseline: str) -> DataFrame:
     """Each word used by any chosen speaker, beside the baseline's share, for every other speaker."""
     others = [s for s in speakers if s != baseline]
-    vocab = shares.select("word").distinct()
+    vocab = shares.filter(F.col("speaker").isin(list(speakers))).select("word").distinct()
     grid = vocab.select("word", F.explode(F.array(*[F.lit(s) for s in others]) if others else F.array().cast("array<string>")).alias("speaker"))
     mine = shares.select(F.col("speaker").alias("__s"), F.col("word").alias("__w"), "share")
     base = shares.filter(F.col("speaker") == F.lit(baseline)).select(F.col("word").alias("__bw"), F.col("share").alias("baseline_share"))
@@ -155,7 +155,7 @@ def speaker_frequency_comparison(
     spark: SparkSession, data_dir: str, speakers: Sequence[str] | None = None, baseline: str | None = None
 ) -> DataFrame:
     """Each chosen speaker's word shares beside the baseline speaker's, with the gap."""
-    shares, chosen = speaker_shares(spark, data_dir, speakers)
+    shares, chosen = speaker_shares(spark, data_dir, speakers, baseline)
     base = baseline if baseline is not None else chosen[0]
     return compare_to_baseline(shares, chosen, base)
 
@@ -178,7 +178,7 @@ def speaker_share_table(
     Columns are named ``share_<n>`` in speaker order (speaker names may hold
     spaces); pivoting only on the listed speakers keeps the width fixed.
     """
-    shares, chosen = speaker_shares(spark, data_dir, speakers)
+    shares, chosen = speaker_shares(spark, data_dir, speakers, baseline)
     base = baseline if baseline is not None else chosen[0]
     others = [s for s in chosen if s != base]
     wide = shares.groupBy("word").pivot("speaker", [base, *others]).agg(F.first("share"))

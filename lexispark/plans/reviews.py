@@ -15,10 +15,14 @@ from pyspark.sql import types as T
 from lexispark.functions.patterns import BLANK, ESCAPED_BREAK
 from lexispark.functions.text import literal_body, parse_day_first_date, word_array
 from lexispark.operators import frequency as fq
-from lexispark.operators.cleaning import latest_per_key, prepared_reviews, repeatable_sample, typed_reviews, with_clean_text
+from lexispark.operators.cleaning import (
+    NOISE_CODES, VALUE_CODES, WAITING_CODES, latest_per_key, prepared_reviews, repeatable_sample, typed_reviews, with_clean_text,
+)
 from lexispark.operators.positions import global_index
+from lexispark.operators.regression import least_squares
 from lexispark.operators.stopwords import remove_stop_words
 from lexispark.operators.tokens import lines, words
+from lexispark.operators.trends import turning_points
 from lexispark.session import materialize, new_output_dir
 from lexispark.sources.snapshots import merge_batches, read_latest
 from lexispark.sources.tables import read_table, spread, stop_words
@@ -217,3 +221,28 @@ def review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "resto_reviews", ["review_id", "review_text", "scraped_at"])
     current = latest_per_key(raw, ["review_id"], "scraped_at").select("review_id", literal_body("review_text").alias("text"))
     return lines(current, "text", boundary=ESCAPED_BREAK, blank=BLANK)
+
+
+def restaurant_turning_points(spark: SparkSession, data_dir: str, min_reviews: int = 10) -> DataFrame:
+    """The day on which each restaurant's overall scores shifted most, with the means before and after."""
+    scored = prepared_reviews(raw_reviews(spark, data_dir)).filter("review_day IS NOT NULL AND review_score_overall IS NOT NULL")
+    found = turning_points(scored, "resto_id", "review_day", "review_score_overall", min_reviews)
+    names = {"n1": "reviews_before", "n2": "reviews_after", "m1": "mean_before", "m2": "mean_after"}
+    return found.withColumnsRenamed(names)
+
+
+def review_score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much food, service, decor, waiting time, value and noise each move a review's overall score, all else being equal.
+
+    Waiting, value and noise are compared with their first listed label.
+    """
+    listed = {"waiting": WAITING_CODES, "value": VALUE_CODES, "noise": NOISE_CODES}
+    scores = ["review_score_overall", *ASPECT_SCORES]
+    rated = prepared_reviews(raw_reviews(spark, data_dir)).select(*scores, *listed).dropna(subset=scores)
+    labels = {(aspect, code): label for aspect, codes in listed.items() for label, code in codes.items()}
+    fitted = least_squares(rated, scores[0], ASPECT_SCORES, dict.fromkeys(listed, 1))
+    rows = [
+        (i, name.removeprefix("score_") if code is None else f"{name} {code}", labels.get((name, code)), effect, error)
+        for i, (name, code, effect, error) in enumerate(fitted, 1)
+    ]
+    return spark.createDataFrame(rows, "position int, term string, label string, effect double, std_error double")

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexispark.functions.text import iso_date, word_array
 from lexispark.operators import frequency as fq
 from lexispark.operators import sentiment as st
 from lexispark.operators.positions import DEFAULT_ROWS_PER_BLOCK
 from lexispark.operators.stopwords import remove_stop_words
 from lexispark.operators.tokens import ngrams, words
 from lexispark.plans.books import book_words, numbered_lines
-from lexispark.sources.tables import book_lines, bounded_broadcast, lexicon, read_table, spread, stop_words
+from lexispark.sources.tables import book_lines, bounded_broadcast, extend_stop_words, lexicon, read_table, spread, stop_words
 
 NEGATORS = ("not", "no", "never", "without")
 
@@ -187,3 +188,81 @@ def call_negation_sentiment(spark: SparkSession, data_dir: str, negators: Sequen
     entries = read_table(spark, data_dir, "lexicon_words", ["word", "lexicon", "value"]).filter("lexicon = 'scored'")
     scores = st.negation_scores(spread(calls.select("call_id", "aggregated_text")), entries, "call_id", "aggregated_text", negators)
     return calls.select("call_id", "speaker", "company").join(scores, "call_id")
+
+
+def _call_words(spark: SparkSession, data_dir: str, columns: Sequence[str] = (), extra_stops: Sequence[str] = ()) -> DataFrame:
+    """The non-stop words of all earnings calls, with the given columns of the call."""
+    calls = spread(read_table(spark, data_dir, "call_transcripts", [*columns, "aggregated_text"]))
+    stop = extend_stop_words(stop_words(spark, data_dir), [w.lower() for w in extra_stops])
+    return remove_stop_words(words(calls, "aggregated_text"), stop)
+
+
+def call_sentiment_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k words that add most to each binary sentiment over all earnings calls, ties kept."""
+    lex = lexicon(spark, data_dir, "binary", labels=["positive", "negative"])
+    counts = st.label_counts(_call_words(spark, data_dir), lex)
+    return fq.top_k_per_group(counts, ["sentiment"], "n", k).select("sentiment", "word", "n")
+
+
+def call_emotion_words(
+    spark: SparkSession, data_dir: str, speakers: Sequence[str] | None = None, labels: Sequence[str] | None = None
+) -> DataFrame:
+    """How often each speaker uses each word of every emotion label; a word with several labels counts under each.
+
+    ``speakers`` and ``labels`` pick rows of that result.
+    """
+    toks = _call_words(spark, data_dir, ["speaker"])
+    if speakers is not None:
+        toks = toks.filter(F.col("speaker").isin(list(speakers)))
+    lex = lexicon(spark, data_dir, "emotions", labels).filter("sentiment IS NOT NULL")
+    return st.label_counts(toks, lex, ["speaker"]).select("speaker", F.col("sentiment").alias("label"), "word", "n")
+
+
+def call_comparison_cloud(spark: SparkSession, data_dir: str, extra_stops: Sequence[str] = ("cloud",), max_words: int = 100) -> DataFrame:
+    """Frequent sentiment words of earnings calls, each given to the sentiment where it is most over-represented.
+
+    ``extra_stops``, in any letter case, are left out like stop words: terms
+    of a trade, such as cloud, that a general lexicon misreads.
+    """
+    lex = lexicon(spark, data_dir, "binary", labels=["positive", "negative"])
+    counts = st.label_counts(_call_words(spark, data_dir, extra_stops=extra_stops), lex)
+    return st.comparison_weights(counts, max_words).select("word", "sentiment", "n", "excess")
+
+
+def daily_tone(articles: DataFrame, lex: DataFrame, by: Sequence[str], text: str = "text") -> DataFrame:
+    """``(by, articles, words, net)``: articles, their words, and positive less negative words, per group.
+
+    Words are counted per group before they meet the lexicon.  Articles
+    without words count as articles.
+    """
+    toks = articles.select(*by, F.posexplode_outer(word_array(text)).alias("place", "word"))
+    counts = toks.groupBy(*by, "word").agg(F.count("word").alias("n"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("articles"))
+    flags = bounded_broadcast(st.polarity_flags(lex))
+    net = F.col("n") * F.coalesce(F.col("positive") - F.col("negative"), F.lit(0))
+    return counts.join(flags, "word", "left").groupBy(*by).agg(F.sum("articles").alias("articles"), F.sum("n").alias("words"), F.sum(net).alias("net"))
+
+
+def call_news_tone(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """The tone of a company's news in the days before and after each of its earnings calls.
+
+    News is summed per company and day first.  Each call then looks up its
+    ``days`` days on either side by company and day, so a company with much
+    news costs no more than another.
+    """
+    calls = read_table(spark, data_dir, "call_transcripts", ["call_id", "company", "call_date"])
+    calls = calls.withColumn("call_date", iso_date("call_date")).filter("call_date IS NOT NULL")
+    news = read_table(spark, data_dir, "news_archive", ["company", "published", "text"]).filter("company IS NOT NULL")
+    day = F.to_date(F.to_utc_timestamp("published", F.current_timezone()))
+    tone = daily_tone(spread(news).withColumn("day", day), lexicon(spark, data_dir, "binary"), ["company", "day"])
+    away = F.explode(F.sequence(F.lit(-days), F.lit(days))).alias("away")
+    near = calls.select("*", away).filter("away != 0").withColumn("day", F.date_add("call_date", F.col("away")))
+
+    def total(column: str, side: Column) -> Column:
+        return F.coalesce(F.sum(F.when(side, F.col(column))), F.lit(0))
+
+    before, after = F.col("away") < 0, F.col("away") > 0
+    return near.join(tone, ["company", "day"], "left").groupBy("call_id", "company", "call_date").agg(
+        total("articles", before).alias("news_before"), total("articles", after).alias("news_after"),
+        F.try_divide(total("net", before), total("words", before)).alias("tone_before"),
+        F.try_divide(total("net", after), total("words", after)).alias("tone_after"),
+    )
