@@ -3,16 +3,20 @@
 Every analysis starts from the distinct lines of ``book_lines`` (re-ingested
 copies count once).  Words are the maximal matches of the word pattern in the
 lower-cased line; lines never join, so words and n-grams stay within a line.
+Only the context that a concordance shows runs on from line to line.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexispark.functions.patterns import BLANK, CHAPTER, CHAPTER_SPLIT, EMPHASIS
 from lexispark.functions.text import remove_marks, word_count
 from lexispark.operators import frequency as fq
+from lexispark.operators.concordance import concordance
 from lexispark.operators.positions import DEFAULT_ROWS_PER_BLOCK, number_rows
 from lexispark.operators.stopwords import remove_stop_words
 from lexispark.operators.tokens import character_counts, ngrams, segment_counts, sentences, words
@@ -220,3 +224,10 @@ def book_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = character_counts(book_lines(spark, data_dir).select("book_id", "text"))
     found = counts.groupBy("book_id", "character").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_lines"))
     return found.select("book_id", "character", F.ascii("character").alias("code_point"), "n", "n_lines")
+
+
+def book_concordance(
+    spark: SparkSession, data_dir: str, wanted: Sequence[str] = ("not", "no", "never", "without"), width: int = 5
+) -> DataFrame:
+    """Every use of chosen words in all books, with the words around it across line ends."""
+    return concordance(book_lines(spark, data_dir, distinct=False), "book_id", "line_no", "text", wanted, width)
