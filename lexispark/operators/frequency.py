@@ -84,14 +84,23 @@ def top_k_overall(df: DataFrame, value: str, k: int) -> DataFrame:
     return df.filter(F.col(value) >= kth)
 
 
-def word_ranks(counts: DataFrame, doc: Sequence[str], term: str = "word", n: str = "n", out: str = "rank") -> DataFrame:
+def word_ranks(
+    counts: DataFrame, doc: Sequence[str], term: str = "word", n: str = "n", out: str = "rank", top: int | None = None
+) -> DataFrame:
     """Rank terms within each document by descending count, ties by term, so ranks are distinct.
 
-    The window runs over the already aggregated counts, one row per distinct
-    term of a document, not over the token stream.
+    With ``top``, only that many ranks are made, and each task sends only its
+    own first ``top`` terms of a document.  All ranks come from one distributed
+    numbering of all documents' terms, less the number of each document's
+    first term, so no task ranks a whole vocabulary.
     """
-    w = Window.partitionBy(*doc).orderBy(F.col(n).desc(), F.col(term).asc())
-    return counts.withColumn(out, F.row_number().over(w).cast("long"))
+    if top is not None:
+        place = F.row_number().over(Window.partitionBy(*doc).orderBy(F.col(n).desc(), F.col(term).asc()))
+        return counts.withColumn(out, place).filter(F.col(out) <= top).withColumn(out, F.col(out).cast("long"))
+    placed = materialize(global_index(counts.withColumn("__less", -F.col(n)), [*doc, "__less", term], "__place").drop("__less"))
+    firsts = materialize(placed.groupBy(F.struct(*doc).alias("__doc")).agg(F.min("__place").alias("__first")))
+    ranked = placed.join(firsts, F.struct(*doc).eqNullSafe(F.col("__doc")))
+    return ranked.select(*counts.columns, (F.col("__place") - F.col("__first") + 1).alias(out))
 
 
 def zipf_fit(ranks: DataFrame, lo: int = 10, hi: int = 500, rank: str = "rank", tf: str = "tf") -> DataFrame:

@@ -96,15 +96,15 @@ def book_distinctive_terms(spark: SparkSession, data_dir: str, k: int = 15) -> D
     return fq.top_k_per_group(weighted, ["book_id"], "tf_idf", k).select("book_id", "word", "n", "tf", "idf", "tf_idf")
 
 
-def book_word_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word of each book ranked by count (ties by word), with its term frequency."""
+def book_word_ranks(spark: SparkSession, data_dir: str, top: int | None = None) -> DataFrame:
+    """Every word of each book, or its ``top`` words, ranked by count (ties by word), with its term frequency."""
     counts = fq.term_frequency(fq.term_counts(book_words(spark, data_dir), ["book_id"]), ["book_id"])
-    return fq.word_ranks(counts, ["book_id"]).select("book_id", "word", "rank", "n", "tf")
+    return fq.word_ranks(counts, ["book_id"], top=top).select("book_id", "word", "rank", "n", "tf")
 
 
 def zipf_fit(spark: SparkSession, data_dir: str, lo: int = 10, hi: int = 500) -> DataFrame:
     """One power law of tf on rank, pooled over all books, fitted on ranks strictly between lo and hi."""
-    return fq.zipf_fit(book_word_ranks(spark, data_dir), lo, hi)
+    return fq.zipf_fit(book_word_ranks(spark, data_dir, top=hi - 1), lo, hi)
 
 
 def book_vocabulary_estimate(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

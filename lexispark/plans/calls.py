@@ -214,7 +214,7 @@ def speaker_distinctive_terms(spark: SparkSession, data_dir: str, speakers: Sequ
 def speaker_zipf_fit(spark: SparkSession, data_dir: str, speakers: Sequence[str] | None = None, lo: int = 10, hi: int = 500) -> DataFrame:
     """One power law of term frequency on rank, pooled over the chosen speakers (default: all), on ranks strictly between lo and hi."""
     counts = fq.term_frequency(speaker_word_counts(spark, data_dir, speakers), ["speaker"])
-    return fq.zipf_fit(fq.word_ranks(counts, ["speaker"]), lo, hi)
+    return fq.zipf_fit(fq.word_ranks(counts, ["speaker"], top=hi - 1), lo, hi)
 
 
 def speaker_bigram_tf_idf(spark: SparkSession, data_dir: str, speakers: Sequence[str] | None = None, k: int = 15) -> DataFrame:
