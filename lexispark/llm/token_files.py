@@ -34,6 +34,9 @@ def write_token_files(
     then encoded, so each row can hold its start within the file.  A null text
     counts as empty and has the end id alone.  Rows that share an id each get
     their own place, in order of their text; null ids come first.
+
+    The ids go to ``ids`` under ``path``.  ``starts`` beside it has one row per
+    file: how many ids all files before it hold.
     """
     ordered = (
         docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -54,20 +57,21 @@ def write_token_files(
             start += int(ends[-1])
 
     writer = ordered.mapInArrow(encoded, "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>").write
-    writer.option("compression", "zstd").option("orc.create.index", "true").option("orc.bloom.filter.columns", "doc_id").orc(path)
+    writer.option("compression", "zstd").option("orc.create.index", "true").option("orc.bloom.filter.columns", "doc_id").orc(f"{path}/ids")
+    sizes = docs.sparkSession.read.orc(f"{path}/ids").groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")).write.parquet(f"{path}/starts")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``(doc_id, start, n_tokens, ids)``: each document's ids, and how many ids all documents before it have.
 
-    A filter on ``doc_id`` reads only the stripes that can hold it.
+    A filter on ``doc_id`` reads only the stripes, and in them the groups of
+    rows, that can hold it.
     """
-    stored = spark.read.orc(path)
-    sizes = stored.groupBy("part").agg(F.sum("n_tokens").alias("n"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     # One row per file.
-    return stored.join(F.broadcast(offsets), "part").select(
+    starts = F.broadcast(spark.read.parquet(f"{path}/starts"))
+    return spark.read.orc(f"{path}/ids").join(starts, "part").select(
         "doc_id", (F.col("offset") + F.col("start_in_part")).alias("start"), "n_tokens", "ids"
     )
 

@@ -175,6 +175,31 @@ def test_token_files_round_trip(spark, docs):
     assert [r.doc_id is not None and r.doc_id for r in rows] == sorted(i or 0 for i, _ in TEXTS)
     assert [r.start for r in rows] == [0, *itertools.accumulate(r.n_tokens for r in rows)][:-1]
     assert all(r.ids[-1] == 0 and r.crc == zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in rows)
+    plain = Tokenizer.from_file(file)
+    assert sorted(r.ids for r in rows) == sorted([*plain.encode(t or "", add_special_tokens=False).ids, 0] for _, t in TEXTS)
+
+
+def test_token_files_of_an_empty_table(spark, docs):
+    path = new_output_dir(spark, "token-test")
+    write_token_files(docs.limit(0), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert read_token_files(spark, path).count() == 0
+
+
+def test_looking_up_a_document_skips_most_rows(spark):
+    path = new_output_dir(spark, "token-test")
+    many = spark.range(45_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    write_token_files(many, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # A plan that does not change while it runs keeps the counts of its scans.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = read_token_files(spark, path).filter("doc_id = 30123")
+        rows = found.collect()
+        leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(rows) == 1 and rows[0].start == 30_123 * rows[0].n_tokens
+    scans = [x for x in map(leaves.apply, range(leaves.size())) if x.nodeName().startswith("Scan orc")]
+    assert len(scans) == 1 and 0 < scans[0].metrics().apply("numOutputRows").value() <= 10_000
 
 
 def test_near_copies_share_a_class(docs):
