@@ -30,6 +30,8 @@ UNKNOWN_LANGUAGE = "und"
 _BREAKS = bytes.maketrans(MARKS + b"\t", b"\n" * len(MARKS) + b" ")
 _GAP = b"."
 BLOCK_WORDS = 500_000
+# A block is a row of some megabytes.  Readers decode thousands of rows at once but stop at the end of a file.
+FILE_BLOCKS = 4
 
 _OCCURRENCES = pa.schema([("lang", pa.string()), ("size", pa.int64()), ("words", pa.list_(pa.binary())), ("places", pa.list_(pa.int32()))])
 _COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("n", pa.int64())])
@@ -139,7 +141,7 @@ def collocations(
     spark = docs.sparkSession
     path = new_output_dir(spark, "word-occurrences")
     texts = docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text).cast("binary"))
-    texts.mapInArrow(occurrences, "lang string, size long, words array<binary>, places array<int>").write.parquet(path)
+    texts.mapInArrow(occurrences, "lang string, size long, words array<binary>, places array<int>").write.option("maxRecordsPerFile", FILE_BLOCKS).parquet(path)
     found = spark.read.parquet(path)
 
     frequent, counts = [], []

@@ -82,3 +82,10 @@ def test_filters_let_all_counted_phrases_pass(spark):
     words = [np.concatenate([mining.word_hashes(p.split()[k].encode()) for _, p in phrases]) for k in (0, 1)]
     assert key_filters.passes(held, mining.phrase_hashes(["en"], words)).all()
     assert key_filters.passes(held, mining.phrase_hashes(["de"], words)).mean() < 0.1
+
+
+def test_files_of_occurrences_hold_few_blocks(spark, rows, monkeypatch, tmp_path):
+    monkeypatch.setattr(mining, "new_output_dir", lambda *_: f"{tmp_path}/words")
+    collocations(spark.createDataFrame(rows, "lang string, text string").coalesce(1), min_count=5)
+    held = spark.read.parquet(f"{tmp_path}/words").groupBy(F.input_file_name()).count().agg(F.sum("count"), F.max("count")).first()
+    assert tuple(held) == (len({lang for lang, _ in rows}), 4)
