@@ -9,11 +9,20 @@ split over several join keys (see ``pair_counts``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexispark.operators.positions import global_index
 from lexispark.session import materialize
 
+# Pairs handled in one step, which bounds a task's memory.
+_STEP = 1 << 20
+
 
 def presence(tokens: DataFrame, item: str = "word", feature: str = "section") -> DataFrame:
     """Distinct ``(feature, item)`` rows: which items each section holds."""
@@ -51,18 +60,79 @@ def pair_counts(pres: DataFrame, pairs_per_task: int = 4_000_000) -> DataFrame:
     return once.unionByName(once.select(F.col("item2").alias("item1"), F.col("item1").alias("item2"), "n"))
 
 
-def all_ordered_pairs(left: DataFrame, right: DataFrame, n_blocks: int) -> DataFrame:
-    """Every ``(item1, item2)`` with item1 from ``left``, item2 from ``right`` and item1 != item2.
-
-    Written as an equi-join on blocks: right items are hashed into
-    ``n_blocks`` blocks and each left item is sent once to every block, so the
-    work spreads over ``n_blocks`` join keys instead of one nested loop.
-    Use it only where every pair is part of the answer.
+def _add_meetings(met: np.ndarray, first: pa.ListArray, second: pa.ListArray) -> None:
+    """Add one to ``met`` for every pair of a place in ``first`` and one in ``second`` of the same row."""
+    rows, sizes = first.value_parent_indices(), second.value_lengths().to_numpy(zero_copy_only=False)
+    rows, own, other = rows.to_numpy(), first.flatten().to_numpy(), second.flatten().to_numpy()
+    partners, starts = sizes[rows].astype(np.int64), (np.cumsum(sizes, dtype=np.int64) - sizes)[rows]
+    steps = np.cumsum(partners) // _STEP
+    for part in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(steps)) + 1):
+        n = partners[part]
+        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        np.add.at(met, (np.repeat(own[part], n), other[np.repeat(starts[part], n) + within]), 1)
+
+
+def _counted_pairs(width: int, only_meeting: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts all pairs between two groups of at most ``width`` items, given the items and where they meet."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met, named = np.zeros((width, width), np.int64), []
+        for batch in batches:
+            is_item = pc.is_valid(batch["side"])
+            named.append(batch.select(["side", "place", "item", "sections"]).filter(is_item))
+            places = batch.filter(pc.invert(is_item))
+            if places.num_rows:
+                _add_meetings(met, places["places1"], places["places2"])
+        items = pa.Table.from_batches(named).combine_chunks()
+        one, two = (items.filter(pc.equal(items["side"], side)).combine_chunks() for side in (1, 2))
+        place1, place2 = one["place"].to_numpy(), two["place"].to_numpy()
+        rows = max(1, _STEP // 8 // width)
+        for start in range(0, len(place1), rows):
+            n = met[np.ix_(place1[start : start + rows], place2)]
+            i, j = np.nonzero(n) if only_meeting else np.indices(n.shape).reshape(2, -1)
+            left, right = one.take(pa.array(i + start)), two.take(pa.array(j))
+            columns = [left["item"], right["item"], left["sections"], right["sections"], pa.chunked_array([n[i, j]])]
+            yield from pa.table(columns, ["item1", "item2", "a", "b", "n11"]).combine_chunks().to_batches()
+
+    return count
+
+
+def grouped_pairs(pres: DataFrame, items1: DataFrame | None = None, only_meeting: bool = False, group_items: int = 2000) -> DataFrame:
+    """``(item1, item2, a, b, n11)`` for ordered pairs of items: the sections holding each and both.
+
+    All pairs are returned, or with ``only_meeting`` those that share a
+    section; ``items1`` restricts the first item.  Items are numbered and cut
+    into groups of at most ``group_items``, and one task counts all pairs of
+    two groups in an array.  So what is shuffled grows with the sections,
+    not with the square of the number of items, and neither a common item nor
+    a long section makes a task larger than two groups.
     """
-    blocks = max(1, int(n_blocks))
-    r = right.select(F.col("item").alias("item2"), F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("__b"))
-    l = left.select(F.col("item").alias("item1"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("__b"))
-    return l.join(r, "__b").filter(F.col("item1") != F.col("item2")).drop("__b")
+    sizes = global_index(pres.groupBy("item").agg(F.count(F.lit(1)).alias("sections")), "item", "number")
+    n_items = sizes.count()
+    width = max(1, min(group_items, -(-n_items // 8)))
+    groups = max(1, -(-n_items // width))
+    items = materialize(sizes.select("item", "sections", F.expr(f"CAST(number DIV {width} AS INT)").alias("group"), F.expr(f"CAST(number % {width} AS INT)").alias("place")))
+    chosen = items if items1 is None else items.join(items1.select("item").distinct(), "item", "left_semi")
+
+    def places(of: DataFrame, side: int) -> DataFrame:
+        found = pres.join(of.select("item", "group", "place"), "item").groupBy("feature", "group")
+        return found.agg(F.collect_list("place").alias(f"places{side}")).withColumnRenamed("group", f"group{side}")
+
+    def named(of: DataFrame, side: int, tile: Column) -> DataFrame:
+        every = of.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        return every.select(tile.alias("tile"), F.lit(side).alias("side"), "place", "item", "sections")
+
+    meetings = places(chosen, 1).join(places(items, 2), "feature").select((F.col("group1") * groups + F.col("group2")).alias("tile"), "places1", "places2")
+    first = named(chosen, 1, F.col("group") * groups + F.col("other"))
+    second = named(items, 2, F.col("other") * groups + F.col("group"))
+    item = pres.schema["item"].dataType.simpleString()
+    counted = (
+        first.unionByName(second)
+        .unionByName(meetings, allowMissingColumns=True)
+        .groupBy("tile")
+        .applyInArrow(_counted_pairs(width, only_meeting), f"item1 {item}, item2 {item}, a long, b long, n11 long")
+    )
+    return counted.filter(F.col("item1") != F.col("item2"))
 
 
 def phi(n_sections, a: str = "a", b: str = "b", n11: str = "n11"):
@@ -78,7 +148,6 @@ def pair_correlation(
     kept: DataFrame,
     items1: DataFrame | None = None,
     only_meeting: bool = False,
-    n_blocks: int | None = None,
 ) -> DataFrame:
     """Phi correlation of section presence for ordered pairs of kept items.
 
@@ -92,17 +161,4 @@ def pair_correlation(
     """
     p = materialize(pres.join(kept.select("item"), "item", "left_semi"))
     n_sections = p.select(F.count_distinct("feature")).scalar()
-    sizes = p.groupBy("item").agg(F.count(F.lit(1)).alias("sections"))
-    met = pair_counts(p).withColumnRenamed("n", "n11")
-    if items1 is not None:
-        met = met.join(items1.select(F.col("item").alias("item1")), "item1", "left_semi")
-    if only_meeting:
-        pairs = met
-    else:
-        left = items1.select("item").join(kept.select("item"), "item", "left_semi") if items1 is not None else kept.select("item")
-        blocks = n_blocks or 64
-        pairs = all_ordered_pairs(left, kept.select("item"), blocks).join(met, ["item1", "item2"], "left")
-    sa = sizes.select(F.col("item").alias("item1"), F.col("sections").alias("a"))
-    sb = sizes.select(F.col("item").alias("item2"), F.col("sections").alias("b"))
-    out = pairs.join(sa, "item1").join(sb, "item2").withColumn("n11", F.coalesce(F.col("n11"), F.lit(0)))
-    return out.select("item1", "item2", phi(n_sections).alias("correlation"))
+    return grouped_pairs(p, items1, only_meeting).select("item1", "item2", phi(n_sections).alias("correlation"))

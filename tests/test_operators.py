@@ -105,6 +105,21 @@ def test_tf_idf_and_top_k_keep_ties(spark):
     assert sorted(r.w for r in fq.top_k_overall(counts, "n", 1).collect()) == ["a", "b"]
 
 
+@pytest.mark.parametrize("only_meeting, chosen", [(False, None), (True, None), (False, ["w3", "w17", "none"])])
+def test_grouped_pairs_match_brute_force_without_shuffling_pairs(spark, only_meeting, chosen):
+    rng = random.Random(7)
+    vocab = [f"w{k}" for k in range(40)]
+    sections = [set(rng.sample(vocab, rng.randint(1, 6))) for _ in range(60)] + [set(vocab[:30])]
+    pres = spark.createDataFrame([(s, w) for s, ws in enumerate(sections) for w in ws], "feature long, item string")
+    items1 = chosen and spark.createDataFrame([(w,) for w in chosen], "item string")
+    pairs = pr.grouped_pairs(pres, items1, only_meeting, group_items=3)
+    holds = {w: {s for s, ws in enumerate(sections) if w in ws} for w in vocab}
+    every = [(x, y, len(holds[x]), len(holds[y]), len(holds[x] & holds[y])) for x in chosen or vocab if x in holds for y in vocab if x != y]
+    assert sorted(map(tuple, pairs.collect())) == sorted(p for p in every if p[-1] or not only_meeting)
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan[: plan.index("FlatMapGroupsInArrow")]
+
+
 def test_pair_counts_and_phi_match_brute_force(spark):
     rng = random.Random(5)
     vocab = list("abcdefg")
