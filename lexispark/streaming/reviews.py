@@ -1,29 +1,22 @@
 """Monthly review counts per restaurant, kept up to date as scraped reviews stream in.
 
-Per review only its newest scrape counts.  A keyed state holds, for each
-review, the scrape that currently counts and what it contributes to its
-(restaurant, month) group.  When a newer scrape arrives, the state emits a
-retraction of the old contribution and the new one; scrapes that are not
-newer emit nothing.  Reviews arriving long after their month are counted in
-their own month: groups are keyed by the review's month, never closed by a
-watermark.  Deltas per micro-batch go to their own folder (see ``deltas``),
-and the counts are their sum.
+Per review only its newest scrape counts.  The stream's state holds, for each
+review, what its newest scrape says.  Each micro-batch writes the reviews that
+it touched, as they stand now, to its own folder (see ``deltas``), and the
+counts are taken over each review's newest row.  Reviews arriving long after
+their month are counted in their own month: groups are keyed by the review's
+month, never closed by a watermark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lexispark.functions.text import clean_review, decimal_comma, parse_day_first_date, review_validity
-from lexispark.streaming.deltas import delta_writer, run_until_caught_up, summed_deltas
+from lexispark.streaming.deltas import delta_writer, run_until_caught_up
 
-DELTA_SCHEMA = "resto_id bigint, yearmonth string, reviews bigint, overall_sum double, overall_n bigint"
-STATE_SCHEMA = "scraped_at timestamp, resto_id bigint, yearmonth string, counted boolean, overall double"
+NEWEST_SCHEMA = "review_id bigint, resto_id bigint, scraped_at timestamp, yearmonth string, counts boolean, overall double"
 RAW_SCHEMA = (
     "review_id bigint, resto_id bigint, review_text string, review_date string, waiting_time_score string, "
     "value_for_price_score string, noise_level_score string, score_food string, score_service string, "
@@ -45,70 +38,29 @@ def scored_scrapes(raw: DataFrame) -> DataFrame:
     )
 
 
-def _contribution(resto_id, yearmonth, overall, sign: int) -> tuple:
-    has = overall is not None and not pd.isna(overall)
-    return (resto_id, yearmonth, sign, sign * float(overall) if has else 0.0, sign if has else 0)
-
-
-def newest_scrape_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Retract the counted scrape of a review and add its newer one, if one arrived.
+def newest_scrapes(scrapes: DataFrame) -> DataFrame:
+    """Each review as its newest scrape has it; works on streams and on tables."""
+    said = F.struct("resto_id", "scraped_at", "yearmonth", "counts", "overall")
+    return scrapes.groupBy("review_id").agg(F.max_by(said, "scraped_at").alias("newest")).select("review_id", "newest.*")
 
-    Called once per review per micro-batch, so it touches only a few values:
-    the newest row is found with ``argmax`` on the scrape times, not a sort.
-    """
-    newest = None
-    for pdf in batches:
-        times = pdf["scraped_at"].to_numpy()
-        i = int(times.argmax())
-        if newest is None or times[i] > newest[0]:
-            newest = (times[i], pdf["resto_id"].iat[i], pdf["yearmonth"].iat[i], pdf["counts"].iat[i], pdf["overall"].iat[i])
-    scraped, resto, month, counts, overall = newest
-    scraped = pd.Timestamp(scraped)
-    out = []
-    if state.exists:
-        old_ts, old_resto, old_month, old_counted, old_overall = state.get
-        if scraped <= pd.Timestamp(old_ts):
-            return
-        if old_counted:
-            out.append(_contribution(old_resto, old_month, old_overall, -1))
-    counted = bool(counts)
-    if counted:
-        out.append(_contribution(int(resto), month, overall, 1))
-    overall = None if pd.isna(overall) else float(overall)
-    month = None if pd.isna(month) else month
-    state.update((scraped.to_pydatetime(), int(resto), month, counted, overall))
-    if out:
-        yield pd.DataFrame(out, columns=["resto_id", "yearmonth", "reviews", "overall_sum", "overall_n"])
 
-
-def monthly_review_deltas(stream: DataFrame) -> DataFrame:
-    """Signed (restaurant, month) contributions of a stream of raw scrapes."""
-    return scored_scrapes(stream).groupBy("review_id").applyInPandasWithState(
-        newest_scrape_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _fold(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("resto_id", "yearmonth").agg(
-        F.sum("reviews").alias("reviews"), F.sum("overall_sum").alias("overall_sum"), F.sum("overall_n").alias("overall_n")
-    )
+def current_reviews(raw: DataFrame) -> DataFrame:
+    """Each review of raw scrapes as it stands now; rows are spread before they are cleaned, since one file may hold many."""
+    return newest_scrapes(scored_scrapes(raw.repartition("review_id")))
 
 
 def update_monthly_counts(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1):
     """Process every scrape file now in ``source_dir``; resumable from ``state_dir`` after a stop."""
     stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    writer = monthly_review_deltas(stream).writeStream.outputMode("append").foreachBatch(
-        delta_writer(f"{state_dir}/deltas", _fold)
+    writer = current_reviews(stream).writeStream.outputMode("update").foreachBatch(
+        delta_writer(f"{state_dir}/deltas", lambda batch: batch)
     )
     return run_until_caught_up(writer, f"{state_dir}/checkpoint")
 
 
 def monthly_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """``(resto_id, yearmonth, reviews, avg_overall)`` as of the last processed batch."""
-    sums = summed_deltas(spark, f"{state_dir}/deltas", DELTA_SCHEMA, ["resto_id", "yearmonth"], ["reviews", "overall_sum", "overall_n"])
-    return sums.filter(F.col("reviews") > 0).select(
-        "resto_id",
-        "yearmonth",
-        F.col("reviews").cast("long").alias("reviews"),
-        F.when(F.col("overall_n") > 0, F.col("overall_sum") / F.col("overall_n")).alias("avg_overall"),
+    written = spark.read.schema(NEWEST_SCHEMA).parquet(f"{state_dir}/deltas/batch=*")
+    return newest_scrapes(written).filter("counts").groupBy("resto_id", "yearmonth").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("overall").alias("avg_overall")
     )

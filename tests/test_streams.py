@@ -36,3 +36,10 @@ def test_newer_copy_moves_a_review_and_stale_copy_is_ignored(spark):
     review_stream.update_monthly_counts(spark, landing, state)
     second = sorted(tuple(r) for r in review_stream.monthly_counts(spark, state).collect())
     assert second == [(10, "201912", 1, 6.0), (10, "202001", 1, 9.0)]
+
+
+def test_scrapes_of_one_file_are_cleaned_by_many_tasks_without_python(spark):
+    raw = spark.createDataFrame([scrape(1, 10, "b'Lekker'", "3-12-2019", "8,0", TS(2019, 12, 5))], review_stream.RAW_SCHEMA).coalesce(1)
+    plan = review_stream.current_reviews(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("regexp_replace") < plan.index("RepartitionByExpression") and "Python" not in plan
+    assert "regexp_replace" not in plan[plan.index("RepartitionByExpression") :]
