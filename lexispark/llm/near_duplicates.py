@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lexispark.llm.key_filters import may_be_in
 from lexispark.llm.text_arrays import mix, shingle_hashes, word_hashes
 from lexispark.operators.graph import connected_components
-from lexispark.session import materialize
+from lexispark.session import bound_text_batches, materialize
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 # Texts and characters, about, that one block of a large band holds.
@@ -156,6 +156,7 @@ def near_duplicates(
     def keys(texts: pa.Array) -> pa.Array:
         return pa.array(band_keys(texts.to_pylist(), run_words, bands, rows), pa.list_(pa.int64()))
 
+    bound_text_batches(docs.sparkSession)
     digest = F.md5(F.coalesce(F.col(text), F.lit("")))
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), digest.alias("digest"))
     size = F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lexispark.llm.batches import bounded
 from lexispark.llm.word_tokenizer import tokenizer
+from lexispark.session import bound_text_batches
 
 _SCHEMA = pa.schema(
     [
@@ -112,7 +113,7 @@ def pack_documents(
                     offset += n
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _SCHEMA)], schema=_SCHEMA)
 
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", 2_000_000):
             for owner, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
                 done.extend(packer.add(owner, ids + end))
             yield rows(done, number)
@@ -120,5 +121,6 @@ def pack_documents(
             done = []
         yield rows(list(packer.finish()), number)
 
+    bound_text_batches(docs.sparkSession)
     chosen = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return chosen.mapInArrow(packed, _SPARK_SCHEMA)

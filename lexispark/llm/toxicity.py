@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexispark.llm.quality_classifier import bounded_labels
-from lexispark.session import materialize
+from lexispark.session import bound_text_batches, materialize
 
 TOKEN = re.compile(r"\w+(?:['’]\w+)?|[.,;:!?\n\"“”„«»]")
 # What ends a clause: a pause inside a sentence, the sentence's end, or the line's.
@@ -270,6 +270,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     harmless text; repeated rows get equal scores.  Without labels of both kinds
     the score is 0.5.  A column named ``out`` is replaced.
     """
+    bound_text_batches(docs.sparkSession)
     examples = materialize(
         docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
         .join(bounded_labels(labels, max_labelled), "doc_id").select("text", F.col("label").cast("int").alias("label"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
@@ -25,7 +26,7 @@ _STOPS[[ord("."), ord(",")]] = True
 class WordTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer itself does without adding special tokens."""
 
-    def __init__(self, path: str, max_pieces: int = 6_000_000) -> None:
+    def __init__(self, path: str, max_pieces: int = 2_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -67,17 +68,19 @@ class WordTokenizer:
         near = np.minimum(np.searchsorted(self.hashes, distinct), max(0, len(self.hashes) - 1))
         new = np.flatnonzero(self.hashes[near] != distinct) if len(self.hashes) else np.arange(len(distinct))
         if len(new):
-            pieces = [joined[a:b].decode() for a, b in zip(bounds[first[new]].tolist(), bounds[first[new] + 1].tolist())]
-            found = []
-            for k in range(0, len(pieces), 20_000):
-                found += [e.ids for e in self.tokenizer.encode_batch_fast(pieces[k : k + 20_000], add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            sizes, ids = [], [self.ids]
+            for part in np.split(first[new], range(5_000, len(new), 5_000)):
+                pieces = [joined[a:b].decode() for a, b in zip(bounds[part].tolist(), bounds[part + 1].tolist())]
+                found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+                sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+                ids.append(np.fromiter(chain.from_iterable(found), "<u4", int(sizes[-1].sum())))
+            sizes = np.concatenate(sizes)
             hashes = np.concatenate([self.hashes, distinct[new]])
             order = np.argsort(hashes, kind="stable")
             self.hashes = hashes[order]
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])[order]
             self.sizes = np.concatenate([self.sizes, sizes])[order]
-            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), "<u4", int(sizes.sum()))])
+            self.ids = np.concatenate(ids)
         return np.searchsorted(self.hashes, distinct)
 
 
