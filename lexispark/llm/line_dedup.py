@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexispark.llm.batches import groups
-from lexispark.llm.key_filters import may_be_in
+from lexispark.llm.key_filters import key_filter, may_be_in, passes
 from lexispark.llm.text_arrays import located_words, mix, powers, word_hashes
-from lexispark.session import materialize
+from lexispark.session import bound_text_batches, materialize
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 # An edit of one word keeps four fifths of a line from this length on.
@@ -50,8 +50,11 @@ def _joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return words, np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), starts)
 
 
-def edit_keys(lines: list[str]) -> pa.Array:
-    """For each line, keys and roles of the line and of all its variants with one word taken out."""
+def edit_keys(lines: list[str], wanted: np.ndarray | None = None) -> pa.Array:
+    """For each line, keys and roles of the line and of all its variants with one word taken out.
+
+    With a filter of ``wanted`` keys, only those that it may hold.
+    """
     words, line_of = _joined(lines)
     n = np.bincount(line_of, minlength=len(lines))
     last = np.cumsum(n)
@@ -67,6 +70,9 @@ def edit_keys(lines: list[str]) -> pa.Array:
     without = (sums[out] - sums[first[own]] + (sums[last[own]] - sums[out + 1]) * down[1]) * down[first[own]]
     keys[to], roles[to] = mix(without ^ _numbers(size - 1)), SHORTENED
     keys[to + size], roles[to + size] = mix(without ^ mix(place.astype(np.uint64) * _STEP + _numbers(size))), CHANGED
+    if wanted is not None:
+        open_ = passes(wanted, keys)
+        keys, roles, offsets = keys[open_], roles[open_], np.append(0, np.cumsum(open_))[offsets]
     columns = [pa.array(keys.view(np.int64)), pa.array(roles)]
     return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.StructArray.from_arrays(columns, fields=list(_KEYS.value_type)))
 
@@ -117,8 +123,8 @@ def _line_summaries(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([pa.array([], _LINES), *map(line_summaries, groups(texts.to_pylist()))])
 
 
-def _edit_keys(lines: pa.Array) -> pa.Array:
-    return pa.concat_arrays([pa.array([], _KEYS), *map(edit_keys, groups(lines.to_pylist()))])
+def _edit_keys(lines: pa.Array, wanted: np.ndarray | None = None) -> pa.Array:
+    return pa.concat_arrays([pa.array([], _KEYS), *(edit_keys(held, wanted) for held in groups(lines.to_pylist()))])
 
 
 def _one_edit(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -136,19 +142,27 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     Other columns pass through.  Documents that lose no line stay where they
     are read; only the others move, to meet the numbers of their lines.
     """
+    bound_text_batches(docs.sparkSession)
     version = F.xxhash64(F.col(text))
     summaries = F.arrow_udf(_line_summaries, "array<struct<line int, a long, b long, ends array<long>>>")
     lines = materialize(
         docs.select(F.col(doc_id).alias("doc_id"), version.alias("version"), F.explode(summaries(F.col(text))).alias("l"))
         .select(F.struct("doc_id", "version", "l.line").alias("at"), "l.a", "l.b", "l.ends")
     )
-    distinct = materialize(lines.groupBy("a", "b").agg(F.min("at").alias("first"), F.min_by("ends", "a").alias("ends")))
-    near = _near_earlier(docs.select(F.col(doc_id).alias("doc_id"), version.alias("version"), F.col(text).alias("text")), distinct)
+    distinct = materialize(
+        lines.groupBy("a", "b").agg(F.min("at").alias("first"), F.min_by("ends", "a").alias("ends"), (F.count("*") > 1).alias("again"))
+    )
+    near = materialize(
+        _near_earlier(docs.select(F.col(doc_id).alias("doc_id"), version.alias("version"), F.col(text).alias("text")), distinct)
+    )
+    # Most lines occur once and resemble no other; they stay, so neither they nor their places move again.
+    place = F.xxhash64("first.doc_id", "first.version", "first.line")
+    doubtful = distinct.drop("ends").filter(F.col("again") | may_be_in(near.select(place.alias("key")), place))
     judged = materialize(
-        distinct.drop("ends").join(near.withColumn("near", F.lit(True)), "first", "left").select("a", "b", "first", "near")
+        doubtful.join(near.withColumn("near", F.lit(True)), "first", "left").filter("again OR near").select("a", "b", "first", "near")
     )
     removed = materialize(
-        lines.drop("ends").join(judged, ["a", "b"])
+        lines.drop("ends").filter(may_be_in(judged, F.col("a"), "a")).join(judged, ["a", "b"])
         .filter(F.col("near") | (F.col("at") != F.col("first")))
         .groupBy("at.doc_id", "at.version").agg(F.sort_array(F.collect_set("at.line")).alias("removed"))
         .select(F.struct("doc_id", "version").alias("__doc"), F.col("removed").alias("__removed"))
@@ -171,8 +185,7 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     shared = materialize(
         ends.groupBy("end").agg(F.min("first").alias("least"), F.max("first").alias("most")).filter("least != most").select("end")
     )
-    wanted = materialize(ends.join(shared, "end").select("first").distinct())
-    keys_of = F.arrow_udf(_edit_keys, "array<struct<key long, role tinyint>>")
+    wanted = materialize(ends.filter(may_be_in(shared, F.col("end"), "end")).join(shared, "end").select("first").distinct())
     # Only lines with company leave their texts.
     found = texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "words"))
     found = found.filter(may_be_in(wanted.select(F.xxhash64("first.*").alias("key")), F.xxhash64("doc_id", "version", "line")))
@@ -182,16 +195,26 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         .repartitionByRange("at").dropDuplicates(["at"]).sortWithinPartitions("at")
     )
     companions = materialize(companions.withColumn("id", F.monotonically_increasing_id()))
-    keys = companions.select("id", F.explode(keys_of("words")).alias("k")).select("id", "k.key", "k.role")
     met = materialize(
-        keys.groupBy("key").agg(
+        _keys_of(companions).groupBy("key").agg(
             F.min(F.when(F.col("role") != SHORTENED, F.col("id"))).alias("whole"),
             F.min(F.when(F.col("role") != WHOLE, F.col("id"))).alias("cut"),
             F.max("id").alias("most"),
         ).filter("most != least(whole, cut) AND whole IS NOT NULL AND cut IS NOT NULL").select("key", "whole", "cut")
     )
     earlier = F.when(F.col("role") == WHOLE, F.col("cut")).otherwise(F.col("whole"))
-    pairs = keys.join(met, "key").select("id", earlier.alias("earlier")).filter("earlier < id").distinct()
+    pairs = _keys_of(companions, met).join(met, "key").select("id", earlier.alias("earlier")).filter("earlier < id").distinct()
     first = companions.select(F.col("id").alias("earlier"), F.col("words").alias("earlier_words"))
     both = materialize(pairs).join(companions, "id").join(first, "earlier")
     return both.filter(F.arrow_udf(_one_edit, "boolean")("words", "earlier_words")).select(F.col("at").alias("first")).distinct()
+
+
+def _keys_of(lines: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """``(id, key, role)`` for all edit keys of lines ``(id, words)``, or for those that may be among the keys of ``wanted``."""
+    sent = None if wanted is None else lines.sparkSession.sparkContext.broadcast(key_filter(wanted))
+
+    def keys(words: pa.Array) -> pa.Array:
+        return _edit_keys(words, sent and sent.value)
+
+    found = F.arrow_udf(keys, "array<struct<key long, role tinyint>>")("words")
+    return lines.select("id", F.explode(found).alias("k")).select("id", "k.key", "k.role")
