@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexispark.llm.batches import groups
 from lexispark.llm.quality_classifier import bounded_labels
 from lexispark.session import bound_text_batches, materialize
 
@@ -231,10 +232,13 @@ def learn_weights(examples: DataFrame, certainty: float = 3.5, max_stems: int =
     count, the ``max_stems`` surest of them: rare words prove nothing.
     """
 
-    def own(texts: pa.Array) -> pa.Array:
-        words = (set(re.findall(r"\w+", (t or "").lower())) for t in texts.to_pylist())
+    def stems_of(texts: list[str | None]) -> pa.Array:
+        words = (set(re.findall(r"\w+", (t or "").lower())) for t in texts)
         return pa.array([list({s for w in ws for s in stems(w)}) for ws in words], pa.list_(pa.string()))
 
+    def own(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([stems_of([]), *map(stems_of, groups(texts.to_pylist()))])
+
     sizes = {int(r["label"]): r["n"] for r in examples.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return {}

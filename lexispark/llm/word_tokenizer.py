@@ -26,18 +26,29 @@ _STOPS[[ord("."), ord(",")]] = True
 class WordTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer itself does without adding special tokens."""
 
-    def __init__(self, path: str, max_pieces: int = 2_000_000) -> None:
+    def __init__(self, path: str, max_pieces: int = 1 << 20) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.max_pieces = max_pieces
-        self._forget()
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self._forget(max_pieces)
 
-    def _forget(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)  # sorted
-        self.starts = self.sizes = np.zeros(0, np.int64)  # of each hash's ids in self.ids
-        self.ids = np.zeros(0, "<u4")
+    def _forget(self, room: int) -> None:
+        """Start anew with room for so many pieces, in the same arrays if they have the right size.
+
+        Arrays that are made again for every batch would leave a worker with
+        far more memory than it uses.
+        """
+        slots = 1 << (2 * max(room, self.max_pieces) - 1).bit_length()
+        if len(self.hashes) == slots and len(self.ids) == 4 * slots:
+            self.hashes.fill(0)
+        else:
+            self.hashes = np.zeros(slots, np.uint64)  # a piece is in the first free slot from its hash on; 0 is free
+            self.starts, self.sizes = np.zeros(slots, np.int64), np.zeros(slots, np.int32)  # of each piece's ids in self.ids
+            self.ids = np.empty(4 * slots, "<u4")
+        self.n_pieces = self.n_ids = 0
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens; a null text has none."""
@@ -52,7 +63,7 @@ class WordTokenizer:
         cut[1:-1] = (white[1:] & ~white[:-1]) | (_STOPS[raw[1:]] & _LETTERS[raw[:-1]])
         cut[ends] = True
         bounds = np.flatnonzero(cut)
-        hashes = span_hashes(raw, bounds)
+        hashes = np.maximum(span_hashes(raw, bounds), np.uint64(1))
         distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
         at = self._find(distinct, first, bounds, joined)
         starts, sizes = self.starts[at][place], self.sizes[at][place]
@@ -62,26 +73,42 @@ class WordTokenizer:
         return [ids[a:b].tobytes() for a, b in zip(text_ends, text_ends[1:])]
 
     def _find(self, distinct: np.ndarray, first: np.ndarray, bounds: np.ndarray, joined: bytes) -> np.ndarray:
-        """Where each distinct piece stands among the known ones; new pieces are encoded first."""
-        if len(self.hashes) > self.max_pieces:
-            self._forget()
-        near = np.minimum(np.searchsorted(self.hashes, distinct), max(0, len(self.hashes) - 1))
-        new = np.flatnonzero(self.hashes[near] != distinct) if len(self.hashes) else np.arange(len(distinct))
-        if len(new):
-            sizes, ids = [], [self.ids]
-            for part in np.split(first[new], range(5_000, len(new), 5_000)):
-                pieces = [joined[a:b].decode() for a, b in zip(bounds[part].tolist(), bounds[part + 1].tolist())]
-                found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-                sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-                ids.append(np.fromiter(chain.from_iterable(found), "<u4", int(sizes[-1].sum())))
-            sizes = np.concatenate(sizes)
-            hashes = np.concatenate([self.hashes, distinct[new]])
-            order = np.argsort(hashes, kind="stable")
-            self.hashes = hashes[order]
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])[order]
-            self.sizes = np.concatenate([self.sizes, sizes])[order]
-            self.ids = np.concatenate(ids)
-        return np.searchsorted(self.hashes, distinct)
+        """The slot of each distinct piece; new pieces are encoded first."""
+        if self.n_pieces + len(distinct) > self.max_pieces:
+            self._forget(len(distinct))
+        slots = self._slots(distinct)
+        new = np.flatnonzero(self.hashes[slots] == 0)
+        left = new
+        while len(left):  # of new pieces that want the same slot one gets it, and the others look on
+            self.hashes[slots[left]] = distinct[left]
+            left = left[self.hashes[slots[left]] != distinct[left]]
+            slots[left] = self._slots(distinct[left])
+        for part in np.split(new, range(5_000, len(new), 5_000)):
+            pieces = [joined[a:b].decode() for a, b in zip(bounds[first[part]].tolist(), bounds[first[part] + 1].tolist())]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            ends = self.n_ids + np.cumsum(sizes)
+            self._append(np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum())))
+            self.starts[slots[part]], self.sizes[slots[part]] = ends - sizes, sizes
+        self.n_pieces += len(new)
+        return slots
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        """The slot of each hash, or the free one where it belongs."""
+        last = len(self.hashes) - 1
+        slots, left = (hashes & np.uint64(last)).astype(np.int64), np.arange(len(hashes))
+        while len(left):
+            held = self.hashes[slots[left]]
+            left = left[(held != 0) & (held != hashes[left])]
+            slots[left] = (slots[left] + 1) & last
+        return slots
+
+    def _append(self, ids: np.ndarray) -> None:
+        after = self.n_ids + len(ids)
+        if after > len(self.ids):
+            self.ids = np.concatenate([self.ids[: self.n_ids], np.empty(after, "<u4")])
+        self.ids[self.n_ids : after] = ids
+        self.n_ids = after
 
 
 @lru_cache(maxsize=2)
