@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexispark.operators.positions import global_index
@@ -72,10 +72,25 @@ def _add_meetings(met: np.ndarray, first: pa.ListArray, second: pa.ListArray) ->
         np.add.at(met, (np.repeat(own[part], n), other[np.repeat(starts[part], n) + within]), 1)
 
 
-def _counted_pairs(width: int, only_meeting: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts all pairs between two groups of at most ``width`` items, given the items and where they meet."""
+def _listed(met: np.ndarray, one: pa.Table, two: pa.Table, only_meeting: bool) -> Iterator[pa.RecordBatch]:
+    """Every pair of an item of ``one`` and an item of ``two``, with its count in ``met``, a few items at a time."""
+    place1, place2 = one["place"].to_numpy(), two["place"].to_numpy()
+    rows = max(1, _STEP // 8 // len(met))
+    for start in range(0, len(place1), rows):
+        n = met[np.ix_(place1[start : start + rows], place2)]
+        i, j = np.nonzero(n) if only_meeting else np.indices(n.shape).reshape(2, -1)
+        left, right = one.take(pa.array(i + start)), two.take(pa.array(j))
+        columns = [left["item"], right["item"], left["sections"], right["sections"], pa.chunked_array([n[i, j]])]
+        yield from pa.table(columns, ["item1", "item2", "a", "b", "n11"]).combine_chunks().to_batches()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _counted_pairs(width: int, only_meeting: bool, both_orders: bool) -> Callable[[tuple[pa.Scalar, ...], Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts all pairs between two groups of at most ``width`` items, given the items and where they meet.
+
+    With ``both_orders``, the pairs of two different groups come in both orders.
+    """
+
+    def count(groups: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met, named = np.zeros((width, width), np.int64), []
         for batch in batches:
             is_item = pc.is_valid(batch["side"])
@@ -85,14 +100,9 @@ def _counted_pairs(width: int, only_meeting: bool) -> Callable[[Iterator[pa.Reco
                 _add_meetings(met, places["places1"], places["places2"])
         items = pa.Table.from_batches(named).combine_chunks()
         one, two = (items.filter(pc.equal(items["side"], side)).combine_chunks() for side in (1, 2))
-        place1, place2 = one["place"].to_numpy(), two["place"].to_numpy()
-        rows = max(1, _STEP // 8 // width)
-        for start in range(0, len(place1), rows):
-            n = met[np.ix_(place1[start : start + rows], place2)]
-            i, j = np.nonzero(n) if only_meeting else np.indices(n.shape).reshape(2, -1)
-            left, right = one.take(pa.array(i + start)), two.take(pa.array(j))
-            columns = [left["item"], right["item"], left["sections"], right["sections"], pa.chunked_array([n[i, j]])]
-            yield from pa.table(columns, ["item1", "item2", "a", "b", "n11"]).combine_chunks().to_batches()
+        yield from _listed(met, one, two, only_meeting)
+        if both_orders and groups[0] != groups[1]:
+            yield from _listed(met.T, two, one, only_meeting)
 
     return count
 
@@ -105,7 +115,8 @@ def grouped_pairs(pres: DataFrame, items1: DataFrame | None = None, only_meeting
     into groups of at most ``group_items``, and one task counts all pairs of
     two groups in an array.  So what is shuffled grows with the sections,
     not with the square of the number of items, and neither a common item nor
-    a long section makes a task larger than two groups.
+    a long section makes a task larger than two groups.  Without ``items1``
+    the pairs of two groups are counted once for both orders.
     """
     sizes = global_index(pres.groupBy("item").agg(F.count(F.lit(1)).alias("sections")), "item", "number")
     n_items = sizes.count()
@@ -113,24 +124,25 @@ def grouped_pairs(pres: DataFrame, items1: DataFrame | None = None, only_meeting
     groups = max(1, -(-n_items // width))
     items = materialize(sizes.select("item", "sections", F.expr(f"CAST(number DIV {width} AS INT)").alias("group"), F.expr(f"CAST(number % {width} AS INT)").alias("place")))
     chosen = items if items1 is None else items.join(items1.select("item").distinct(), "item", "left_semi")
+    once = items1 is None
 
     def places(of: DataFrame, side: int) -> DataFrame:
-        found = pres.join(of.select("item", "group", "place"), "item").groupBy("feature", "group")
+        found = pres.join(of.select("item", "group", "place"), "item").repartition("feature").groupBy("feature", "group")
         return found.agg(F.collect_list("place").alias(f"places{side}")).withColumnRenamed("group", f"group{side}")
 
-    def named(of: DataFrame, side: int, tile: Column) -> DataFrame:
-        every = of.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-        return every.select(tile.alias("tile"), F.lit(side).alias("side"), "place", "item", "sections")
+    def named(of: DataFrame, side: int) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias(f"group{3 - side}")
+        return of.select(F.col("group").alias(f"group{side}"), every, F.lit(side).alias("side"), "place", "item", "sections")
 
-    meetings = places(chosen, 1).join(places(items, 2), "feature").select((F.col("group1") * groups + F.col("group2")).alias("tile"), "places1", "places2")
-    first = named(chosen, 1, F.col("group") * groups + F.col("other"))
-    second = named(items, 2, F.col("other") * groups + F.col("group"))
+    meetings = places(chosen, 1).join(places(items, 2), "feature").drop("feature")
     item = pres.schema["item"].dataType.simpleString()
     counted = (
-        first.unionByName(second)
+        named(chosen, 1)
+        .unionByName(named(items, 2))
         .unionByName(meetings, allowMissingColumns=True)
-        .groupBy("tile")
-        .applyInArrow(_counted_pairs(width, only_meeting), f"item1 {item}, item2 {item}, a long, b long, n11 long")
+        .filter(F.col("group1") <= F.col("group2") if once else F.lit(True))
+        .groupBy("group1", "group2")
+        .applyInArrow(_counted_pairs(width, only_meeting, both_orders=once), f"item1 {item}, item2 {item}, a long, b long, n11 long")
     )
     return counted.filter(F.col("item1") != F.col("item2"))
 

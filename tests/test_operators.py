@@ -120,6 +120,16 @@ def test_grouped_pairs_match_brute_force_without_shuffling_pairs(spark, only_mee
     assert "Join" not in plan[: plan.index("FlatMapGroupsInArrow")]
 
 
+def test_two_groups_are_counted_once_for_both_orders(spark):
+    rows = [(1, "a"), (1, "b"), (1, None), (2, "a"), (2, "b"), (2, "c"), (3, "c"), (None, "a")]
+    pairs = pr.grouped_pairs(spark.createDataFrame(rows, "feature long, item string"), group_items=1)
+    met = {("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 1}
+    holds = {"a": 3, "b": 2, "c": 2}
+    want = [(*p, holds[p[0]], holds[p[1]], n) for (x, y), n in met.items() for p in ((x, y), (y, x))]
+    assert sorted(map(tuple, pairs.collect())) == sorted(want)
+    assert "(group1" in (plan := pairs._jdf.queryExecution().optimizedPlan().toString()) and " <= group2" in plan
+
+
 def test_pair_counts_and_phi_match_brute_force(spark):
     rng = random.Random(5)
     vocab = list("abcdefg")
