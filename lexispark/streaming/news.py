news_stream_word_counts: pass each copy of an article to Python as one column

Symptom: news_stream_word_counts spends most of its CPU time in Python, in the step that keeps the earliest fetch of each article.
Evidence: Python took 4139 of 5140 task seconds per input GB. Most articles come alone, and pandas takes a fixed time per article for every column: about 1.2 ms for a timestamp, of which there are two, and 2 ms more for sorting a single row.
Fix: A copy of an article is one struct column, and the earliest copy is found without building and sorting a table. Stored state and results keep their form.
Effect: at 1 GB of input CPU 1571 -> 1328 s, shuffle 0.38 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5545 -> 2934 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.75 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1614 -> 1204 s, shuffle 0.38 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -36,29 +36,35 @@ def feed_articles(feeds: DataFrame) -> DataFrame:
     )
 
 
+def _order(fetched_at, feed_id) -> tuple:
+    """Puts earlier fetches first, then lower feed ids; missing values come last."""
+    return (fetched_at is None, fetched_at, feed_id is None, feed_id)
+
+
 def first_fetch_articles(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit an article the first time it is seen, and move it when an earlier fetch turns up."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["fetched_at", "feed_id"], kind="stable")
-    first = rows.iloc[0]
-    first_key = (pd.Timestamp(first["fetched_at"]), int(first["feed_id"]))
-    out = []
+    copies = [copy for rows in batches for copy in rows["copy"]]
+    first = min(copies, key=lambda copy: _order(copy["fetched_at"], copy["feed_id"]))
+    signs = [(1, first["company"])]
     if state.exists:
         old_ts, old_feed, old_company = state.get
-        if first_key >= (pd.Timestamp(old_ts), int(old_feed)):
+        if _order(first["fetched_at"], first["feed_id"]) >= _order(old_ts, old_feed):
             return
-        if old_company != first["company"]:
-            out.append((-1, old_company, first["datetimestamp"], first["text"]))
-            out.append((1, first["company"], first["datetimestamp"], first["text"]))
-    else:
-        out.append((1, first["company"], first["datetimestamp"], first["text"]))
-    state.update((first_key[0].to_pydatetime(), first_key[1], first["company"]))
-    if out:
+        signs = [(-1, old_company), *signs] if old_company != first["company"] else []
+    state.update((first["fetched_at"], first["feed_id"], first["company"]))
+    if signs:
+        out = [(*sign, first["datetimestamp"] or pd.NaT, first["text"]) for sign in signs]
         yield pd.DataFrame(out, columns=["sign", "company", "datetimestamp", "text"])
 
 
 def article_changes(stream: DataFrame) -> DataFrame:
-    """Signed article rows from a stream of feed rows."""
-    return feed_articles(stream).groupBy("id").applyInPandasWithState(
+    """Signed article rows from a stream of feed rows.
+
+    Most articles come alone, and pandas takes a fixed time per article and
+    column, longest for timestamps.  So a copy goes to Python as one struct.
+    """
+    copy = F.struct("fetched_at", "feed_id", "company", "datetimestamp", "text").alias("copy")
+    return feed_articles(stream).select("id", copy).groupBy("id").applyInPandasWithState(
         first_fetch_articles, ARTICLE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 

@@ -1,10 +1,13 @@
-"""The review stream on made-up scrapes: newer copies move a review, stale copies change nothing."""
+"""The streams on made-up scrapes and feeds: which copy of a review or article counts, and what stale copies change."""
 
 from __future__ import annotations
 
 import datetime
+import re
 
 from lexispark.session import new_output_dir
+from lexispark.plans.news import FEED_SCHEMA
+from lexispark.streaming import news as news_stream
 from lexispark.streaming import reviews as review_stream
 
 TS = datetime.datetime
@@ -43,3 +46,37 @@ def test_scrapes_of_one_file_are_cleaned_by_many_tasks_without_python(spark):
     plan = review_stream.current_reviews(raw)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("regexp_replace") < plan.index("RepartitionByExpression") and "Python" not in plan
     assert "regexp_replace" not in plan[plan.index("RepartitionByExpression") :]
+
+
+def feed(feed_id, company, fetched_at, *articles):
+    # Made-up news feeds with made-up articles: (id, heading, time, text).
+    return (feed_id, company, None, fetched_at, list(articles))
+
+
+def test_refetched_articles_count_once_for_the_company_of_their_earliest_fetch(spark):
+    day = datetime.date(2020, 3, 1)
+    one, two = ("a1", None, TS(2020, 3, 1, 23, 30), "Profit rose, profit fell"), ("a2", None, TS(2020, 3, 1, 8), "Sales")
+    undated, silent, nameless = ("a3", None, None, "Lost"), ("a4", None, TS(2020, 3, 1), None), (None, None, TS(2020, 3, 1, 9), "Nameless")
+    landing, state = new_output_dir(spark, "news_landing_test"), new_output_dir(spark, "news_state_test")
+    stop = spark.createDataFrame([("fell",)], "word string")
+
+    def counts_after(*feeds):
+        spark.createDataFrame(feeds, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        news_stream.update_word_counts(spark, landing, stop, state)
+        return {(r.company, r.day, r.word): r.n for r in news_stream.word_counts(spark, state).collect()}
+
+    first = counts_after(
+        feed(5, "Beta", TS(2020, 3, 5), one, undated), feed(4, "Acme", TS(2020, 3, 5), one, silent), feed(6, None, TS(2020, 3, 5), two, nameless)
+    )
+    assert first == {("Acme", day, "profit"): 2, ("Acme", day, "rose"): 1, (None, day, "sales"): 1, (None, day, "nameless"): 1}
+    assert counts_after(feed(7, "Beta", TS(2020, 3, 6), one, two), feed(8, "Acme", TS(2020, 3, 4), one)) == first
+    moved = counts_after(feed(3, "Beta", TS(2020, 3, 4), one, two))
+    assert moved == {("Beta", day, "profit"): 2, ("Beta", day, "rose"): 1, ("Beta", day, "sales"): 1, (None, day, "nameless"): 1}
+
+
+def test_an_article_copy_goes_to_python_as_one_column(spark):
+    folder = new_output_dir(spark, "news_plan_test")
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(folder)
+    changes = news_stream.article_changes(spark.readStream.schema(FEED_SCHEMA).parquet(folder))
+    plan = changes._jdf.queryExecution().analyzed()
+    assert re.sub(r"#\d+", "", plan.children().head().output().mkString(" ")) == "id copy"
