@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 
 from lexispark.operators.positions import global_index
 from lexispark.session import materialize
+from lexispark.sources.tables import bounded_broadcast
+
+# A table with one row per document is sent to every task up to this many
+# documents, a few megabytes; beyond it, the join shuffles.
+_FEW_DOCUMENTS = 100_000
 
 
 def term_counts(tokens: DataFrame, by: Sequence[str], term: str = "word", out: str = "n", above: int | None = None) -> DataFrame:
@@ -28,11 +33,15 @@ def term_counts(tokens: DataFrame, by: Sequence[str], term: str = "word", out: s
 
 
 def term_frequency(counts: DataFrame, doc: Sequence[str], n: str = "n", total: str = "total", tf: str = "tf") -> DataFrame:
-    """Add each document's total and ``tf = n / total``."""
+    """Add each document's total and ``tf = n / total``.
+
+    The totals of few documents are broadcast, so that the counts, which are
+    many times longer, are not shuffled to meet them.
+    """
     doc = list(doc)
     counts = materialize(counts)
     totals = materialize(counts.groupBy(*doc).agg(F.sum(n).alias(total)))
-    return counts.join(totals, on=doc, how="inner").withColumn(tf, F.col(n) / F.col(total))
+    return counts.join(bounded_broadcast(totals, _FEW_DOCUMENTS), on=doc, how="inner").withColumn(tf, F.col(n) / F.col(total))
 
 
 def tf_idf(counts: DataFrame, doc: Sequence[str], term: str, n: str = "n") -> DataFrame:
@@ -99,7 +108,7 @@ def word_ranks(
         return counts.withColumn(out, place).filter(F.col(out) <= top).withColumn(out, F.col(out).cast("long"))
     placed = materialize(global_index(counts.withColumn("__less", -F.col(n)), [*doc, "__less", term], "__place").drop("__less"))
     firsts = materialize(placed.groupBy(F.struct(*doc).alias("__doc")).agg(F.min("__place").alias("__first")))
-    ranked = placed.join(firsts, F.struct(*doc).eqNullSafe(F.col("__doc")))
+    ranked = placed.join(bounded_broadcast(firsts, _FEW_DOCUMENTS), F.struct(*doc).eqNullSafe(F.col("__doc")))
     return ranked.select(*counts.columns, (F.col("__place") - F.col("__first") + 1).alias(out))
 
 
